@@ -103,9 +103,11 @@ def xlsx_load_orders(spark: SparkSession, data_dir: str, today: date = REPORTING
 
 
 def xlsx_load_items_with_stock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the order-item spreadsheets under the stock rule, and report each file's fate."""
-    upload = _load_uploads(spark, data_dir, "order_items", guard_stock=True)
-    return upload.files.select("file_id", "status", "short_product_id", "rows_loaded")
+    """Load item spreadsheets under the stock rule: each is loaded, out_of_stock or invalid."""
+    files = _load_uploads(spark, data_dir, "order_items", guard_stock=True).files
+    status = F.col("status")
+    status = F.when(status.isin("loaded", "out_of_stock"), status).otherwise("invalid")
+    return files.select("file_id", status.alias("status"), "short_product_id", "rows_loaded")
 
 
 def _spread_workbooks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
