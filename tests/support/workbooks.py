@@ -57,9 +57,9 @@ def package(sheet_data: str, strings: str = "", settings: str = "") -> bytes:
         "xl/worksheets/sheet2.xml": sheet(sheet_data),
     }
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w") as archive:
         for name, xml in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), xml)
+            archive.writestr(zipfile.ZipInfo(name), xml, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 

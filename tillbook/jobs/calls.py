@@ -20,6 +20,7 @@ from tillbook.operators.holdings import (
     claim,
     refusals,
 )
+from tillbook.operators.joins import distinct_ids
 from tillbook.operators.rows import add_column_if_missing, last_per_key, union_all
 from tillbook.quality.rules import bad_value
 from tillbook.sources.scratch import materialize
@@ -75,7 +76,7 @@ def judge_calls(calls: DataFrame, customers: DataFrame, orders: DataFrame) -> Da
         _is_delete().alias("removes"),
         F.coalesce(*claims).alias("claims"),
     )
-    refused = refusals(requests, _holdings(customers, orders)).toDF("request_id", "status")
+    refused = refusals(requests, _holdings(calls, customers, orders)).toDF("request_id", "status")
     return materialize(calls.join(refused, "request_id", "left").fillna({"status": "applied"}))
 
 
@@ -131,12 +132,17 @@ def _claims() -> dict[str, list[Column]]:
     }
 
 
-def _holdings(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def _holdings(calls: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """What is held at the start. The orders that no call names count once for their customer."""
     customer, order = resource("customer_id"), resource("order_id")
     lasting, changing = F.lit(UNTIL_REMOVED), F.lit(UNTIL_CHANGED)
+    named = distinct_ids(calls, "order_id")
+    leaving = distinct_ids(calls.where(F.col("request_type") == "delete_customer"), "customer_id")
+    standing = orders.join(leaving, "customer_id", "semi").join(named, "order_id", "anti")
     held = [
         customers.select(customer, lasting, customer),
         resources_of(customers, CONTACTS, customer, changing),
-        orders.select(order, lasting, F.explode(F.array(order, _buyer()))),
+        standing.select("customer_id").distinct().select(_buyer(), lasting, _buyer()),
+        orders.join(named, "order_id").select(order, lasting, F.explode(F.array(order, _buyer()))),
     ]
     return union_all(rows.toDF("owner", "keeps", "resource") for rows in held)

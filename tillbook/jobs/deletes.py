@@ -29,7 +29,7 @@ def delete_inactive_customers(
     customers, orders = warehouse["customers"], warehouse["store_orders"]
     inactive = inactive_customers(customers, orders, today, years, ignore_anonymous_orders)
     inactive = materialize(inactive.select("customer_id", "name"))
-    cascade = Cascade(warehouse, "customers", inactive.select("customer_id"))
+    cascade = Cascade(warehouse, "customers", inactive.select("customer_id"), reused=True)
     warehouse.commit(replace=cascade.new_tables())
     counts = cascade.row_counts(
         orders_deleted="store_orders", items_deleted="order_items", payments_deleted="payments"
@@ -43,11 +43,10 @@ def delete_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     Returns each requested order_id with existed_before, items_deleted, payments_deleted, and
     exists_after, which is looked up in the table as written.
     """
-    report = _delete(
-        warehouse, "store_orders", requests, items_deleted="order_items", payments_deleted="payments"
-    )
+    counts = {"items_deleted": "order_items", "payments_deleted": "payments"}
+    report = _delete(warehouse, "store_orders", requests, **counts)
     existed = (F.col("status") == "deleted").alias("existed_before")
-    report = report.select("order_id", existed, "items_deleted", "payments_deleted")
+    report = report.select("order_id", existed, *counts)
     remaining = warehouse["store_orders"].select("order_id")
     return with_match(report, "order_id", remaining, "exists_after")
 
@@ -99,6 +98,7 @@ def delete_blockers(
 def _delete(warehouse: Warehouse, table: str, requests: DataFrame, **counts: str) -> DataFrame:
     key = RETAIL_TABLES[table].key
     decisions = materialize(judge_deletes(warehouse, table, requests))
-    cascade = Cascade(warehouse, table, decisions.where(F.col("status") == "deleted").select(key))
+    allowed = decisions.where(F.col("status") == "deleted").select(key)
+    cascade = Cascade(warehouse, table, allowed, reused=True)
     warehouse.commit(replace=cascade.new_tables())
     return decisions.join(cascade.row_counts(**counts), key, "left").fillna(0, list(counts))

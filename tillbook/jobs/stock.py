@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.balance import guarded_balance
 from tillbook.operators.joins import patched
 from tillbook.operators.rows import aligned
 from tillbook.quality.rules import with_defaults
@@ -99,16 +98,14 @@ def stock_changes(changes: DataFrame, products: DataFrame, order: str) -> DataFr
     The status is 'unknown' without such a product, 'refused' if stock would turn negative, and
     else 'applied'.
     """
-    has_product = F.isnotnull("product_id")
-    stocked = inventory.with_opening_stock(changes.where(has_product), products)
-    walked = guarded_balance(stocked, "product_id", order, F.col("quantity"), F.col("stock"))
+    walked = inventory.walk_stock(changes, products, order, F.col("quantity"))
     status = F.when(~F.col("listed"), "unknown").when(F.col("applied"), "applied")
     decided = walked.select(
         *changes.columns,
         status.otherwise("refused").alias("status"),
         F.col("balance").alias("stock_after"),
     )
-    without_product = changes.where(~has_product).withColumn("status", F.lit("unknown"))
+    without_product = changes.where(F.isnull("product_id")).withColumn("status", F.lit("unknown"))
     return decided.unionByName(without_product, allowMissingColumns=True)
 
 

@@ -17,16 +17,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators import allocation
-from tillbook.operators.joins import patched, with_match
+from tillbook.operators.joins import patched, reshuffled
 from tillbook.operators.rows import empty_rows, union_all
 from tillbook.quality.sheets import fault, typed_rows
 from tillbook.schema import RETAIL_TABLES, Table
 from tillbook.session import in_parallel
-from tillbook.sources.scratch import materialize, materialize_counted, materialize_measured
+from tillbook.sources.scratch import materialize, materialize_measured
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sources.xlsx_reader import HEADER_ROW, read_workbook_files, sheet_rows, spread
 
@@ -84,36 +84,41 @@ def load_workbooks(
     """
     spark = warehouse.spark
     targets = [RETAIL_TABLES[name].name for name in targets]
-    is_target = F.col("target_table").isin(targets)
+    is_target = F.col("target_table").isin(targets).eqNullSafe(True)
     workbooks, seen = materialize_measured(
         spread(_not_yet_judged(warehouse, workbooks)),
         targets=F.collect_set(F.when(is_target, F.col("target_table"))),
+        misdirected=F.count_if(~is_target),
     )
-    sheets = materialize(sheet_rows(workbooks.select("file_id", "target_table", "content")))
     loaded: dict[str, DataFrame] = {}
 
+    def sheets(condition: Column) -> DataFrame:
+        return sheet_rows(workbooks.where(condition).select("file_id", "content"))
+
     def visible(name: str) -> DataFrame:
         """A table's rows, with `brought_by`: the file from which on they exist, null if stored."""
         rows = warehouse.get(name, empty_rows(spark, RETAIL_TABLES[name].struct))
-        arrivals = loaded[name] if chained and name in loaded else sheets.select("file_id").limit(0)
+        arrivals = workbooks.select("file_id").limit(0)
+        arrivals = loaded.get(name, arrivals) if chained else arrivals
         arrivals = arrivals.withColumnRenamed("file_id", "brought_by")
         return rows.unionByName(arrivals, allowMissingColumns=True)
 
     def judge(name: str) -> tuple[DataFrame, DataFrame]:
         table = RETAIL_TABLES[name]
-        rows = typed_rows(sheets.where(F.col("target_table") == name), table, today)
+        rows = typed_rows(sheets(F.col("target_table") == name), table, today)
         involved = {name, *(field.parent for field in table.foreign_keys)}
         tables = {name: visible(name) for name in involved}
         return _judge_files(materialize(rows), table, tables, guard_stock and name == "order_items")
 
     parents_first = [name for name in RETAIL_TABLES if name in seen["targets"]]
-    verdicts = [_misdirected_files(sheets.where(~is_target))]
+    misdirected = _misdirected_files(sheets(~is_target))
+    verdicts = [materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)]
     for wave in [[name] for name in parents_first] if chained else [parents_first]:
         for name, (files, rows) in in_parallel(spark, judge, wave):
             verdicts.append(files)
             loaded[name] = rows
 
-    upload = Upload(materialize(union_all(verdicts)), loaded)
+    upload = Upload(union_all(verdicts), loaded)
     changes = _records(upload, workbooks)
     changes |= {name: rows.drop("file_id") for name, rows in loaded.items()}
     replace = {}
@@ -148,7 +153,7 @@ def _verdicts(rows: DataFrame) -> DataFrame:
 
 
 def _misdirected_files(sheets: DataFrame) -> DataFrame:
-    no_target = F.concat_ws(" ", F.lit("no table to load:"), "target_table")
+    no_target = F.lit("its table cannot be loaded")
     first_fault = F.coalesce(fault("unreadable", F.col("error")), fault("bad_header", no_target))
     return _verdicts(sheets.where(F.col("row_no") == HEADER_ROW).withColumn("fault", first_fault))
 
@@ -167,7 +172,7 @@ def _judge_files(
     if table.key:
         products = tables["products"] if guard_stock else None
         refusals = _refusals(rows_of_loaded(files), table, tables[table.name], products)
-        files = patched(files, "file_id", refusals.withColumn("rows_loaded", F.lit(0)))
+        files = materialize(patched(files, "file_id", refusals.withColumn("rows_loaded", F.lit(0))))
     return files, rows_of_loaded(files).select(*table.columns, "file_id")
 
 
@@ -200,13 +205,12 @@ def _refusals(
     stock = lines.groupBy(F.col("file_id").alias("seq"), "resource", "product_id").agg(
         F.max("units_so_far").alias("amount"), F.bool_or(F.isnull("quantity")).alias("lifts")
     )
-    stock = stock.join(products, "product_id").withColumnRenamed("stock", "capacity")
-    demands, size = materialize_counted(demands.unionByName(stock.select(demands.columns)))
+    wanted = products.join(rows.groupBy("product_id").agg(F.sum("quantity")), "product_id")
+    scarce = wanted.where(F.col("stock") < F.col("sum(quantity)")).select("product_id", "stock")
+    stock = stock.join(reshuffled(scarce.toDF("product_id", "capacity")), "product_id")
+    unmet = allocation.unmet_demands(demands.unionByName(stock.select(demands.columns)))
+    unmet = unmet.withColumnRenamed("seq", "file_id")
 
-    # With the loaded files known, the stock that each refused file found is a running sum.
-    judged = with_match(demands, "seq", allocation.refused_demands(demands), "refused")
-    found = allocation.with_capacity_left(judged, ~F.col("refused"), size)
-    unmet = found.where(F.col("capacity") < F.col("amount")).withColumnRenamed("seq", "file_id")
     is_short = F.col("units_so_far") > F.col("capacity")
     causes = unmet.join(lines, ["file_id", "resource"], "left").groupBy("file_id")
     causes = causes.agg(

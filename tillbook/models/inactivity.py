@@ -44,7 +44,8 @@ def _description(day: date) -> Column:
     count, first, last = F.count(ordered), F.min(ordered), F.max(ordered)
     pace = count / (F.datediff(last, first) + PACE_PRIOR_DAYS)
     values = [F.log1p(F.datediff(F.lit(day), last) * pace), F.log(pace), F.log(count)]
-    return F.when(count > 0, F.struct([value.alias(name) for value, name in zip(values, _FEATURES)]))
+    features = F.struct([value.alias(name) for value, name in zip(values, _FEATURES)])
+    return F.when(count > 0, features)
 
 
 def _learn(examples: DataFrame) -> Column:

@@ -11,8 +11,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import distinct_ids, with_match
+from tillbook.operators.joins import distinct_ids, reshuffled, with_match
 from tillbook.operators.ordered import with_running
+from tillbook.operators.rows import union_all
 from tillbook.operators.settlement import Rules, settle
 from tillbook.sources.scratch import materialize_counted
 
@@ -33,17 +34,23 @@ def unique_demands(
 ) -> DataFrame:
     """Demands for sole use of the rows' values in `columns`; those in `stored` are taken.
 
-    A request whose rows repeat a value asks for two of it, which can never be served.
+    A request whose rows repeat a value asks for two of it, which can never be served. A value
+    that is neither stored nor wanted twice cannot refuse anyone, and gives no demand.
     """
-    wanted = resources_of(rows, columns, F.col(seq).alias("seq")).groupBy("seq", "resource").count()
-    taken = distinct_ids(resources_of(stored, columns), "resource")
-    return with_match(wanted, "resource", taken, "taken").select(
-        "seq",
-        "resource",
-        F.col("count").alias("amount"),
-        (~F.col("taken")).cast("long").alias("capacity"),
-        F.lit(False).alias("lifts"),
+    wanted = resources_of(rows, columns, F.col(seq).alias("seq"))
+    taken = [
+        stored.join(distinct_ids(rows, name), name, "semi").select(F.lit(None), resource(name))
+        for name in columns
+    ]
+    mentions = union_all(part.toDF(*wanted.columns) for part in (wanted, *taken))
+    is_free = F.bool_and(F.isnotnull("seq"))
+    contested = (
+        mentions.groupBy("resource")
+        .agg(F.count("*").alias("mentions"), is_free.cast("long").alias("capacity"))
+        .where(F.col("mentions") > 1)
     )
+    demands = wanted.join(reshuffled(contested), "resource").groupBy("seq", "resource", "capacity")
+    return demands.agg(F.count("*").alias("amount"), F.lit(False).alias("lifts"))
 
 
 def refused_demands(demands: DataFrame) -> DataFrame:
@@ -51,20 +58,32 @@ def refused_demands(demands: DataFrame) -> DataFrame:
 
     `demands` has one row per request and resource: seq, resource, amount, the resource's opening
     capacity, and `lifts`, true if serving the request also removes the resource's limit. A null
-    amount or capacity always passes.
+    amount or capacity always passes. Resources of which there is enough for all should be left out.
     """
+    return _settled(demands)[-1]
+
+
+def unmet_demands(demands: DataFrame) -> DataFrame:
+    """The demands for which requests are refused, with the `capacity` that was left for them."""
+    claims, size, refused = _settled(demands)
+    judged = with_match(claims, "seq", refused, "refused")
+    found = _with_capacity_left(judged, ~F.col("refused"), size)
+    return found.where(F.col("capacity") < F.col("amount")).select(demands.columns)
+
+
+def _settled(demands: DataFrame) -> tuple[DataFrame, int, DataFrame]:
     claims, size = materialize_counted(demands.withColumn("granted", F.lit(False)))
-    return settle(claims, size, Rules(_assess, _absorb, _walk))
+    return claims, size, settle(claims, size, Rules(_assess, _absorb, _walk), contested=True)
 
 
-def with_capacity_left(demands: DataFrame, served: Column, size: int | None = None) -> DataFrame:
+def _with_capacity_left(demands: DataFrame, served: Column, size: int) -> DataFrame:
     """Lower each demand's capacity by what the earlier ones that satisfy `served` have taken."""
     used = _with_earlier_use(demands, served, size)
     left = F.when(~F.col("lifted"), F.col("capacity") - F.col("used"))
     return used.withColumn("capacity", left).drop("used", "lifted")
 
 
-def _with_earlier_use(demands: DataFrame, counted: Column, size: int | None) -> DataFrame:
+def _with_earlier_use(demands: DataFrame, counted: Column, size: int) -> DataFrame:
     earlier = {
         "used": ("sum", F.when(counted, F.col("amount"))),
         "lifted": ("max", counted & F.col("lifts")),
@@ -83,7 +102,7 @@ def _assess(claims: DataFrame, size: int) -> DataFrame:
 
 
 def _absorb(claims: DataFrame, size: int) -> DataFrame:
-    return with_capacity_left(claims, F.col("granted"), size).where(~F.col("granted"))
+    return _with_capacity_left(claims, F.col("granted"), size).where(~F.col("granted"))
 
 
 def _walk(requests: Iterable[list]) -> Iterator[bool]:

@@ -3,10 +3,11 @@
 This is no running sum: from a balance of 10, the changes -6, -7 and -4 leave 0, because the -7 is
 refused. Each decision depends on all earlier ones, so the changes have to be walked in order.
 
-To keep a hot key out of a single task, the changes are sorted into even slices which are walked
-in parallel. A slice that continues a key needs the balance that the slice before it leaves. That
-is first guessed; each walk also reports for which other opening balances its decisions hold, so
-most guesses are corrected by arithmetic and only the remaining slices are walked again.
+Keys that fit one task are shuffled, sorted and walked in a single pass. The changes of a hot key
+are instead sorted into even slices, which are walked in parallel. A slice that continues a key
+needs the balance that the slice before it leaves. That is first guessed; each walk also reports
+for which other opening balances its decisions hold, so most guesses are corrected by arithmetic
+and only the remaining slices are walked again.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.ordered import SLICE, sliced
+from tillbook.operators.ordered import SLICE, sliced, split_hot_keys
 
 
 class _Run(NamedTuple):
@@ -51,27 +52,33 @@ class _Run(NamedTuple):
 
 
 def guarded_balance(
-    changes: DataFrame, key: str, order: str, change: Column, opening: Column
+    changes: DataFrame, key_counts: DataFrame, order: str, change: Column, opening: Column
 ) -> DataFrame:
     """Add `applied` and `balance`, the key's balance after the row.
 
-    `key` is a non-null id, `order` is unique within it and `opening` is the same for all its
-    rows. Amounts are whole numbers. A null change or opening balance is applied and leaves the
-    balance null, so that every later change of the key is applied too.
+    `key_counts` has the key column, a non-null id in `changes`, and a bound on each key's rows as
+    `count`. `order` is unique within a key and `opening` is the same for all its rows. Amounts are
+    whole numbers. A null change or opening balance is applied and leaves the balance null, so that
+    every later change of the key is applied too.
     """
-    amounts = {"_key": F.col(key), "_change": change.cast("double")}
-    amounts["_opening"] = opening.cast("double")
-    slices = sliced(changes, key, order).withColumns(amounts)
-    carried = _carried_balances(slices)
-    columns = changes.columns
+    key, columns = key_counts.columns[0], changes.columns
+    inputs = {"_key": F.col(key), "_change": change, "_opening": opening}
+    result = StructType(list(changes.schema)).add("applied", "boolean").add("balance", "long")
 
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, attempted, balance in _walk(batches, carried):
-            decided = batch.select(columns).append_column("applied", pa.array(~(attempted < 0)))
-            yield decided.append_column("balance", pa.array(balance, pa.int64(), from_pandas=True))
+    def walked(rows: DataFrame, carried: Mapping[int, float]) -> DataFrame:
+        def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, _, attempted, balance in _walk(batches, carried):
+                added = [pa.array(~(attempted < 0)), pa.array(balance, "int64", from_pandas=True)]
+                yield pa.record_batch(batch.select(columns).columns + added, result.names)
 
-    result = StructType(list(changes.schema)).add("applied", "boolean").add("balance", "long")
-    return slices.mapInArrow(decide, result)
+        return rows.mapInArrow(decide, result)
+
+    small, hot = split_hot_keys(changes, key_counts)
+    small = walked(small.repartition(key).sortWithinPartitions(key, order).withColumns(inputs), {})
+    if hot is None:
+        return small
+    slices = sliced(hot, key, order).withColumns(inputs)
+    return small.unionByName(walked(slices, _carried_balances(slices)))
 
 
 def _carried_balances(slices: DataFrame) -> dict[int, float]:
@@ -130,17 +137,18 @@ def _walk_last_keys(
 def _walk(
     batches: Iterable[pa.RecordBatch], carried: Mapping[int, float]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk one slice; yield each batch with its changes, attempted sums and balances.
+    """Walk one sorted partition; yield each batch with its changes, attempted sums and balances.
 
     Nulls arrive as NaN, which is never below zero and absorbs every later change.
     """
     current, balance = None, math.nan
     for batch in filter(len, batches):
-        keys, changes, openings = (
-            batch[name].to_numpy(zero_copy_only=False) for name in ("_key", "_change", "_opening")
+        keys = batch["_key"].to_numpy()
+        changes, openings = (
+            batch[name].cast("float64").to_numpy(zero_copy_only=False)
+            for name in ("_change", "_opening")
         )
-        number = batch[SLICE][0].as_py()
-        if current is None and number in carried:
+        if current is None and carried and (number := batch[SLICE][0].as_py()) in carried:
             current, balance = keys[0].item(), carried[number]
         attempts, balances = [], []
         for key, change, opening in zip(keys.tolist(), changes.tolist(), openings.tolist()):

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import with_match
 from tillbook.operators.rows import union_all
 from tillbook.schema import RETAIL_TABLES, OnDelete, Table, children_of
+from tillbook.sources.scratch import materialize
 
 
 class Cascade:
     """What deleting the rows `ids` of one table does to all tables.
 
     `ids` is one column of distinct keys that exist in that table. Rows that were orphans before
-    are left alone. Tables that are missing from `tables` are taken to be empty.
+    are left alone. Tables that are missing from `tables` are taken to be empty. If the cascade is
+    `reused` for several results, the keys that it reaches on the way are computed only once.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame], table: str, ids: DataFrame):
+    def __init__(
+        self, tables: Mapping[str, DataFrame], table: str, ids: DataFrame, reused: bool = False
+    ):
         self._tables = {name: tables[name] for name in RETAIL_TABLES if name in tables}
         self._table = RETAIL_TABLES[table]
         self._ids = ids.toDF("target_id")
@@ -25,16 +29,19 @@ class Cascade:
         self._doomed = {table: self._ids.select("target_id", F.col("target_id").alias("doomed_id"))}
         for parent in RETAIL_TABLES:
             for child, column in self._children(parent, OnDelete.CASCADE):
-                rows = self._tables[child.name].join(self._keys(parent, column), column)
-                self._doomed[child.name] = rows.select("target_id", child.key)
+                if any(children_of(child.name, rule) for rule in OnDelete):
+                    keys = self._pointing_rows(parent, child, column).select("target_id", child.key)
+                    self._doomed[child.name] = materialize(keys) if reused else keys
 
     def blockers(self) -> DataFrame:
         """Why ids cannot be deleted: target_id, referenced_id, blocking_table, blocking_rows."""
         nothing = self._ids.select("*", "target_id", F.lit(""), F.lit(0).cast("long")).limit(0)
         found = [
-            self._pointing_rows(parent, child, column).select(
-                "target_id", column, F.lit(child.name), "count"
-            )
+            self._tables[child.name]
+            .groupBy(column)
+            .count()
+            .join(self._keys(parent, column), column)
+            .select("target_id", column, F.lit(child.name), "count")
             for parent, child, column in self._links(OnDelete.BLOCK)
         ]
         names = ("target_id", "referenced_id", "blocking_table", "blocking_rows")
@@ -43,20 +50,15 @@ class Cascade:
     def row_counts(self, **names: str) -> DataFrame:
         """Per id, how many rows it deletes or clears in each table, as `result_column=table`."""
         links = self._links(OnDelete.CASCADE) + self._links(OnDelete.SET_NULL)
-        counts = [
-            self._pointing_rows(parent, child, column).select(
-                "target_id", F.lit(child.name).alias("table_name"), "count"
-            )
+        reached = [
+            self._pointing_rows(parent, child, column).select("target_id", F.lit(child.name))
             for parent, child, column in links
             if child.name in names.values()
         ]
-        own = self._ids.withColumns({"table_name": F.lit(""), "count": F.lit(0)})
-        sums = [
-            F.sum(F.when(F.col("table_name") == table, F.col("count")).otherwise(0)).alias(name)
-            for name, table in names.items()
-        ]
-        by_id = union_all([own, *counts]).groupBy(F.col("target_id").alias(self._table.key))
-        return by_id.agg(*sums)
+        every_id = self._ids.select("target_id", F.lit(""))
+        rows = union_all(part.toDF(self._table.key, "table_name") for part in (every_id, *reached))
+        counts = [F.count_if(F.col("table_name") == names[name]).alias(name) for name in names]
+        return rows.groupBy(self._table.key).agg(*counts)
 
     def new_tables(self) -> dict[str, DataFrame]:
         """The contents of every affected table after the delete. Blockers are not looked at."""
@@ -85,6 +87,4 @@ class Cascade:
         return [(name, *link) for name in self._doomed for link in self._children(name, rule)]
 
     def _pointing_rows(self, parent: str, child: Table, column: str) -> DataFrame:
-        """How many rows of `child` point to each doomed key. Counting first shrinks hot keys."""
-        counts = self._tables[child.name].groupBy(column).count()
-        return counts.join(self._keys(parent, column), column)
+        return self._tables[child.name].join(self._keys(parent, column), column)

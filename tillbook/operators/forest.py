@@ -1,21 +1,22 @@
 """Trees stored as parent links: depths, tops, rings and subtree totals.
 
-All of it works by pointer doubling: each pass joins every node to the ancestor of its ancestor,
-so a chain of depth d takes about log2(d) passes, and no node ever holds a list of its ancestors
-or descendants. The input has one row per `node`, with its `parent`.
+All of it works by pointer jumping. Every node points to some ancestor, and each pass follows
+JUMPS such pointers in a row and stores where they lead. The reach thus grows fivefold with each
+pass: two passes cover 25 levels and nine cover a million. No node ever holds a list of all its
+ancestors or descendants. The input has one row per `node`, with its `parent`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import distinct_ids, reshuffled
-from tillbook.operators.rows import union_all
-from tillbook.sources.scratch import materialize_measured
+from tillbook.sources.scratch import materialize, materialize_measured
 
 TOP = "top"
 MISSING = "missing"
 RING = "ring"
 
+JUMPS = 5
+
 
 def climb(links: DataFrame) -> DataFrame:
     """Follow every node's parents as far as they go. Columns: node, above, depth, ending.
@@ -23,89 +24,97 @@ def climb(links: DataFrame) -> DataFrame:
     `ending` is TOP if the chain ends at a node without a parent, which is then `above`, `depth`
     levels up. It is MISSING if it ends at the id `above`, which is no node, and else RING.
     """
-    has_parent = F.col("parent").isNotNull()
+    has_parent = F.isnotnull("parent")
     state = links.select(
         "node",
         F.coalesce("parent", "node").alias("above"),
         has_parent.cast("long").alias("depth"),
         F.when(~has_parent, TOP).alias("ending"),
     )
-    climbing = F.col("ending").isNull()
-    arrived: list[DataFrame] = []
-    before = None
+    climbing = F.isnull("ending")
+    # A top points to itself, so only a missing node cuts a row of jumps short.
+    advanced = [
+        F.coalesce(*reversed(_along("above"))),
+        F.expr(" + ".join(f"coalesce({depth}, 0)" for depth in _along("depth"))),
+        F.when(F.isnull(_along("above")[-1]), MISSING).otherwise(F.col(_along("ending")[-1])),
+    ]
+    reach = 1
     while True:
-        ancestors = union_all([*arrived, state]).toDF("above", "_above", "_depth", "_ending")
-        hop = state.where(climbing).join(ancestors, "above", "left")
-        arrived.append(state.where(~climbing))
+        jumped = _jumped(state.where(climbing), state).select("node", *advanced)
         state, measured = materialize_measured(
-            hop.select(
-                "node",
-                F.coalesce("_above", "above").alias("above"),
-                (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
-                F.when(F.isnull("_above"), MISSING).otherwise(F.col("_ending")).alias("ending"),
-            ),
+            state.where(~climbing).union(jumped),
             left=F.count_if(climbing),
+            deepest=F.max(F.when(~climbing, F.col("depth"))),
         )
-        # While any chain has an end, the node nearest to it arrives in the next pass.
-        if measured["left"] in (0, before):
-            return union_all([*arrived, state.fillna({"ending": RING})])
-        before = measured["left"]
+        reach *= JUMPS
+        # A longer chain that ends would have a node that arrived at the very limit of the reach.
+        if not measured["left"] or (measured["deepest"] or 0) < reach - 1:
+            return state.fillna({"ending": RING})
 
 
-def ring_members(links: DataFrame) -> DataFrame:
-    """The nodes that lie on a ring, with `ring`, its lowest node. Every parent must be a node.
+def find_rings(links: DataFrame, size: int) -> DataFrame:
+    """For `size` nodes whose chains never end: node, `ring` (its lowest member) and `on_ring`.
 
-    Each pass keeps only the nodes that are still someone's ancestor. That leaves the rings.
+    After as many steps as there are nodes, every chain has reached its ring and gone around it.
+    The nodes at which the chains then stand are exactly the members of the rings.
     """
-    state = links.select("node", F.col("parent").alias("above"), F.col("node").alias("ring"))
-    before = None
-    while True:
-        reached = state.join(distinct_ids(state, "above").toDF("node"), "node", "semi")
-        hop = reached.join(state.toDF("above", "_above", "_ring"), "above")
-        hop, measured = materialize_measured(
-            hop, left=F.count("*"), lowered=F.count_if(F.col("_ring") < F.col("ring"))
-        )
-        state = hop.select("node", "_above", F.least("ring", "_ring")).toDF(*state.columns)
-        if measured["left"] in (0, before) and not measured["lowered"]:
-            return state.select("node", "ring")
-        before = measured["left"]
+    state = links.select("node", F.col("parent").alias("above"), F.col("node").alias("lowest"))
+    advanced = [_along("above")[-1], F.least(*_along("lowest"))]
+    reach = 1
+    while reach < size:
+        state = materialize(_jumped(state, state).select("node", *advanced).toDF(*state.columns))
+        reach *= JUMPS
+    rings = state.join(state.toDF("above", "_next", "ring"), "above")
+    members = state.select("above", F.lit(True)).distinct().toDF("node", "on_ring")
+    found = rings.select("node", "ring").join(members, "node", "left")
+    return found.fillna({"on_ring": False})
 
 
 def subtree_totals(links: DataFrame) -> DataFrame:
     """Per node of ring-free trees: the `size`, summed `weight` and `height` of its subtree.
 
     `links` also carries each node's non-null `weight`. Size and weight include the node itself.
-    After k passes a node has counted the 2^k levels from itself down, and it gets the next 2^k
-    from the nodes exactly 2^k levels below it.
+    A node that has counted `reach` levels from itself down passes its totals to the ancestors one
+    to four times that far above it, so that each level is counted exactly once.
     """
-    weight_type = links.schema["weight"].dataType
     state = links.select(
         "node",
         F.col("parent").alias("above"),
-        F.lit(1).cast("long").alias("size"),
+        F.lit(1).alias("size"),
         "weight",
         F.lit(0).alias("height"),
     )
-    span = 1
+    *passed_to, furthest = _along("above")
+    receivers = F.posexplode(F.array("node", *passed_to)).alias("jumps", "node")
+    reach = 1
     while True:
-        below = state.groupBy(F.col("above").alias("node")).agg(
-            F.sum("size").alias("_size"),
-            F.sum("weight").alias("_weight"),
-            (F.max("height") + span).alias("_height"),
-        )
-        ancestors = state.select(F.col("node").alias("above"), F.col("above").alias("_above"))
-        hop = state.join(reshuffled(below), "node", "left").join(ancestors, "above", "left")
-        weight = F.col("weight") + F.coalesce("_weight", F.lit(0)).cast(weight_type)
-        state, measured = materialize_measured(
-            hop.select(
-                "node",
-                F.col("_above").alias("above"),
-                (F.col("size") + F.coalesce("_size", F.lit(0))).alias("size"),
-                weight.cast(weight_type).alias("weight"),
-                F.greatest("height", "_height").alias("height"),
-            ),
-            left=F.count("above"),
+        shares = _jumped(state, state.select("node", "above"))
+        shares = shares.select("size_0", "weight_0", "height_0", furthest, receivers)
+        merged = shares.where(F.isnotnull("node")).groupBy("node")
+        merged = merged.agg(
+            F.max(F.when(F.col("jumps") == 0, F.col(furthest))).alias("above"),
+            F.sum("size_0").alias("size"),
+            F.sum("weight_0").cast(links.schema["weight"].dataType).alias("weight"),
+            F.max(F.col("height_0") + F.col("jumps") * reach).alias("height"),
         )
+        state, measured = materialize_measured(merged, left=F.count("above"))
         if not measured["left"]:
             return state.drop("above")
-        span *= 2
+        reach *= JUMPS
+
+
+def _along(column: str) -> list[str]:
+    """The names of a column's values along one pass, from the node's own to the furthest."""
+    return [f"{column}_{jump}" for jump in range(JUMPS)]
+
+
+def _jumped(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Put beside each row the `state` of the nodes that its pointer leads to, one after another."""
+
+    def renamed(table: DataFrame, node: str, jump: int) -> DataFrame:
+        return table.toDF(node, *(f"{name}_{jump}" for name in table.columns[1:]))
+
+    rows = renamed(rows, "node", 0)
+    for jump, pointer in enumerate(_along("above")[:-1], start=1):
+        rows = rows.join(renamed(state, pointer, jump), pointer, "left")
+    return rows

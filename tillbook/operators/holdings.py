@@ -54,9 +54,10 @@ def refusals(requests: DataFrame, held: DataFrame) -> DataFrame:
     """
     asked = requests.select("*", F.posexplode("claims").alias("position", "claim"))
     asked = asked.select("seq", "owner", "removes", "position", "claim.*")
-    asked = asked.where(F.isnotnull("resource")).withColumn("granted", F.lit(False))
-    claims = asked.unionByName(_initial_claims(held, asked), allowMissingColumns=True)
-    claims, size = materialize_counted(claims.withColumn("until", F.lit(_END)))
+    asked, asked_size = materialize_counted(asked.where(F.isnotnull("resource")))
+    initial, initial_size = materialize_counted(_initial_claims(held, asked))
+    claims = asked.withColumn("granted", F.lit(False)).unionByName(initial, True)
+    claims, size = claims.withColumn("until", F.lit(_END)), asked_size + initial_size
 
     bare = claims.drop("position", "refusal")
     refused = settle(_with_ends(bare, size), size, Rules(_assess, _with_ends, _walk, "owner"))
@@ -84,8 +85,7 @@ def _with_ends(claims: DataFrame, size: int) -> DataFrame:
         "removal": ("min", F.when(removes, seq)),
         "granted_removal": ("min", F.when(granted & removes, seq)),
     }
-    requests = claims.select("owner", "seq", "granted", "removes").distinct()
-    ends = with_running(requests, "owner", [seq.desc()], later, size).drop("granted", "removes")
+    ends = with_running(claims, "owner", [seq.desc()], later, size, ties=True)
 
     def end(change: str, removal: str) -> Column:
         lasting = F.col("keeps") == UNTIL_REMOVED
@@ -95,7 +95,7 @@ def _with_ends(claims: DataFrame, size: int) -> DataFrame:
         "surely_until": end("change", "removal"),
         "until": end("granted_change", "granted_removal"),
     }
-    return claims.join(ends, ["owner", "seq"]).withColumns(bounds).drop(*later)
+    return ends.withColumns(bounds).drop(*later)
 
 
 def _assess(claims: DataFrame, size: int) -> DataFrame:
@@ -127,13 +127,13 @@ def _assess(claims: DataFrame, size: int) -> DataFrame:
 
 def _first_unmet(claims: DataFrame, size: int) -> DataFrame:
     """With every request decided the holdings are exact, and show why the refused ones failed."""
-    granted = claims.where(~F.col("refused")).withColumn("granted", F.lit(True))
-    holdings = _with_ends(granted, size).where(F.isnotnull("keeps")).drop("surely_until")
-    needs = claims.where(F.col("refused") & F.isnotnull("need"))
-    earlier = {"last_end": ("max", F.when(F.col("granted"), F.col("until")))}
-    rows = with_running(holdings.unionByName(needs), "resource", ["seq", "owner"], earlier, size)
+    refused = F.col("refused")
+    rows = _with_ends(claims.withColumn("granted", ~refused), size)
+    rows = rows.where(F.when(refused, F.col("need")).otherwise(F.col("keeps")).isNotNull())
+    earlier = {"last_end": ("max", F.when(~refused, F.col("until")))}
+    rows = with_running(rows, "resource", ["seq", "owner"], earlier, size)
     is_held = F.coalesce("last_end", F.lit(_START)) > F.col("seq")
-    unmet = rows.where(F.col("refused") & (is_held != (F.col("need") == PRESENT)))
+    unmet = rows.where(refused & (is_held != (F.col("need") == PRESENT)))
     return unmet.groupBy("seq").agg(F.min_by("refusal", "position").alias("refusal"))
 
 

@@ -18,8 +18,9 @@ def reshuffled(aggregate: DataFrame) -> DataFrame:
     """Prepare a table that was just grouped or joined by a key for a join on the same key.
 
     Spark would reuse its partitioning, and could then not split a hot key on the other side.
+    Coalescing to more partitions than there are moves no row, but makes Spark forget it.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.coalesce(2**24)
 
 
 def distinct_ids(rows: DataFrame, column: str) -> DataFrame:

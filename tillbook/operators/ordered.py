@@ -1,8 +1,8 @@
 """Row numbers and running aggregates that never gather a table or a hot key in one task.
 
-A window sends all rows of a key to one task. Here the rows are instead sorted across the cluster
-into slices of even size, so a hot key spans many slices. Each slice is worked on alone, and only
-one summary row per slice boundary is carried from slice to slice.
+A window sends all rows of a key to one task, so keys are counted first and only those that fit go
+that way. The rows of the others are sorted across the cluster into slices of even size. Each slice
+is worked on alone, and only one summary row per key and slice is carried from slice to slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.session import task_rows
-from tillbook.sources.scratch import checkpoint
+from tillbook.sources.scratch import checkpoint, materialize_counted
 
 SLICE = "_slice"
 
@@ -24,6 +24,19 @@ _AGGREGATES = {
 }
 
 
+def split_hot_keys(rows: DataFrame, key_counts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that fit one task, and those of the others if there are any.
+
+    `key_counts` has the key column and `count`, which is at least the number of the key's rows.
+    """
+    key = key_counts.columns[0]
+    too_large = F.isnotnull(key) & (F.col("count") > task_rows(rows.sparkSession))
+    hot_keys, found = materialize_counted(key_counts.where(too_large))
+    if not found:
+        return rows, None
+    return tuple(rows.join(hot_keys, key, how).select(rows.columns) for how in ("anti", "semi"))
+
+
 def sliced(rows: DataFrame, *order: Column | str, **stamps: Column) -> DataFrame:
     """Sort rows into one slice per partition, and add the slice number and any `stamps`.
 
@@ -50,30 +63,34 @@ def with_running(
     order: Sequence[Column | str],
     aggregates: Mapping[str, tuple[str, Column]],
     row_count: int | None = None,
+    ties: bool = False,
 ) -> DataFrame:
     """Add, per name, the "sum", "min" or "max" of a value over the key's earlier rows.
 
-    The result is null for a key's first row. `key` must not be null and `order` must be unique
-    within a key. If `row_count` shows that all rows fit one task, a plain window does the work.
+    The result is null for a key's first row. `key` must not be null. `order` is unique within a
+    key or, with `ties`, a single integer whose equal values do not count as earlier. If
+    `row_count` shows that even all rows would fit one task, the keys are not counted.
     """
 
-    def over_earlier(partition: list[str], by: Sequence[Column | str], values: dict) -> dict:
-        earlier = Window.partitionBy(*partition).orderBy(*by)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name, value).over(earlier) for name, value in values.items()}
-
     def aggregate(name: str, value: Column | str) -> Column:
         return _AGGREGATES[aggregates[name][0]][0](value)
 
+    def over_earlier(partition: list[str], by: Sequence[Column | str], values: dict) -> dict:
+        window = Window.partitionBy(*partition).orderBy(*by)
+        between = window.rangeBetween if ties else window.rowsBetween
+        earlier = between(Window.unboundedPreceding, -1)
+        return {name: aggregate(name, value).over(earlier) for name, value in values.items()}
+
     values = {name: value for name, (_, value) in aggregates.items()}
-    if row_count is not None and row_count <= task_rows(rows.sparkSession):
-        return rows.withColumns(over_earlier([key], order, values))
-
-    slices = sliced(rows, key, *order)
-    # Only a slice's first and last key can reach into another: at most two rows per slice.
-    outer_keys = F.explode(F.array(F.min(key), F.max(key))).alias(key)
-    edges = slices.join(F.broadcast(slices.groupBy(SLICE).agg(outer_keys)), [SLICE, key], "semi")
-    totals = edges.groupBy(SLICE, key).agg(
+    small, hot = rows, None
+    if row_count is None or row_count > task_rows(rows.sparkSession):
+        small, hot = split_hot_keys(rows, rows.groupBy(key).count())
+    small = small.withColumns(over_earlier([key], order, values))
+    if hot is None:
+        return small
+
+    slices = sliced(hot, key, *order)
+    totals = slices.groupBy(SLICE, key).agg(
         *(aggregate(name, value).alias(name) for name, value in values.items())
     )
     before = over_earlier([key], [SLICE], {name: name for name in values})
@@ -83,4 +100,4 @@ def with_running(
         _AGGREGATES[kind][1](F.col(f"_to_{name}"), within[name]).alias(name)
         for name, (kind, _) in aggregates.items()
     ]
-    return slices.join(F.broadcast(carried), [SLICE, key], "left").select(*rows.columns, *merged)
+    return small.unionByName(slices.join(carried, [SLICE, key]).select(*rows.columns, *merged))

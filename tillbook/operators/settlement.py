@@ -15,7 +15,7 @@ from itertools import groupby
 from operator import attrgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import linked_groups
@@ -42,51 +42,57 @@ class Rules:
     party: str = "seq"
 
 
-def settle(claims: DataFrame, size: int, rules: Rules) -> DataFrame:
-    """The `seq` of every refused request, from `size` materialized claims.
+def settle(claims: DataFrame, size: int, rules: Rules, contested: bool = False) -> DataFrame:
+    """The `seq` of every refused request, from `size` claims.
 
-    `seq` identifies and orders the requests. A request passes only if all its claims do.
+    `seq` identifies and orders the requests. A request passes only if all its claims do. Set
+    `contested` if the claims that nobody competes for have been left out already.
     """
     limit = task_rows(claims.sparkSession)
-    refused = [claims.select("seq").limit(0)]
-    while size:
-        assessed = materialize(rules.assess(claims, size))
-        doubted = assessed.where(~F.col("passes").eqNullSafe(True)).groupBy("seq")
-        doubted, measured = materialize_measured(
-            doubted.agg((F.count("passes") > 0).alias("refused")),
-            undecided=F.count_if(~F.col("refused")),
+    verdicts = [claims.select("seq", F.lit(False).alias("refused")).limit(0)]
+    while size > limit or (size and not contested):
+        before, contested = size, True
+        judged, measured = materialize_measured(
+            _judged(claims, size, rules), waiting=F.count_if(~F.col("refused") & ~F.col("granted"))
         )
-        refused.append(doubted.where("refused").select("seq"))
-        if not measured["undecided"]:
+        verdicts.append(judged)
+        if not measured["waiting"]:
+            size = 0
             break
-        before = size
-        claims, size = materialize_counted(_contested(assessed, doubted, size, rules))
-        if size <= limit:
-            verdicts = materialize(_walk(claims, [], rules))
-            refused.append(verdicts.where("refused").select("seq"))
-            break
-        if size > before / 2:
+        claims, size = materialize_counted(_still_contested(judged, size, rules))
+        if size > max(limit, before / 2):
             heads = _chain_heads(claims, rules.party, limit)
-            verdicts = materialize(_walk(heads, ["component"], rules))
-            refused.append(verdicts.where("refused").select("seq"))
-            standing = _without_refused(claims, verdicts)
-            granted = F.col("granted") | F.col("refused").isNotNull()
-            standing = standing.withColumn("granted", granted).drop("refused")
-            claims, size = materialize_counted(rules.absorb(standing, size))
-    return union_all(refused)
+            verdicts.append(materialize(_walk(heads, ["component"], rules)))
+            claims, size = materialize_counted(rules.absorb(_after(verdicts[-1], claims), size))
+    if size:
+        verdicts.append(_walk(claims, [], rules))
+    refused = union_all(rows.where("refused").select("seq") for rows in verdicts)
+    return materialize(refused.distinct())
 
 
-def _without_refused(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return claims.join(verdicts, "seq", "left").where(~F.col("refused").eqNullSafe(True))
+def _judged(claims: DataFrame, size: int, rules: Rules) -> DataFrame:
+    """Assess the claims, and mark those of each request that is now `refused` or `granted`."""
+    request, passes = Window.partitionBy("seq", rules.party), F.col("passes")
+    verdict = {
+        "refused": F.bool_or(passes.eqNullSafe(False)).over(request),
+        "granted": F.bool_and(passes.eqNullSafe(True)).over(request),
+    }
+    return rules.assess(claims, size).withColumns(verdict)
 
 
-def _contested(assessed: DataFrame, doubted: DataFrame, size: int, rules: Rules) -> DataFrame:
+def _still_contested(judged: DataFrame, size: int, rules: Rules) -> DataFrame:
     """The claims on those resources for which some request is still waiting."""
-    standing = _without_refused(assessed, doubted).withColumn("granted", F.isnull("refused"))
+    standing = judged.where(~F.col("refused"))
     awaited = distinct_ids(standing.where(F.isnull("passes")), "resource")
     return rules.absorb(standing.drop("refused", "passes"), size).join(awaited, "resource", "semi")
 
 
+def _after(verdicts: DataFrame, claims: DataFrame) -> DataFrame:
+    """The claims without those of refused requests, and with those of passed ones granted."""
+    standing = claims.join(verdicts, "seq", "left").where(~F.col("refused").eqNullSafe(True))
+    return standing.withColumn("granted", F.col("granted") | F.isnotnull("refused")).drop("refused")
+
+
 def _chain_heads(claims: DataFrame, party: str, limit: int) -> DataFrame:
     """Per `component` of entangled requests, the first `limit` or so claims, in whole requests.
 

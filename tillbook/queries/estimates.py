@@ -47,4 +47,5 @@ def predict_customer_inactivity(
     spark: SparkSession, data_dir: str, cutoff: date = INACTIVITY_CUTOFF
 ) -> DataFrame:
     """For each customer who ordered before `cutoff`, the probability that they then stop."""
-    return inactivity.predict_inactivity(*read(spark, data_dir, "customers", "store_orders"), cutoff)
+    tables = read(spark, data_dir, "customers", "store_orders")
+    return inactivity.predict_inactivity(*tables, cutoff)

@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_revenue, or_zero, total
 from tillbook.operators.balance import guarded_balance
-from tillbook.operators.joins import reshuffled
 from tillbook.operators.rows import first_per_key
 from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES
+from tillbook.sources.scratch import materialize
 
 
-def with_opening_stock(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each row's product's `stock`, and `listed`, whether there is such a product."""
+def walk_stock(rows: DataFrame, products: DataFrame, order: str, change: Column) -> DataFrame:
+    """Apply each row's `change` to its product's stock in turn, unless that would turn negative.
+
+    Adds `listed`, whether there is such a product, `applied`, and `balance`, the stock afterwards.
+    Rows without a product_id are left out.
+    """
+    rows = rows.where(F.isnotnull("product_id"))
     listed = products.select("product_id", "stock", F.lit(True).alias("listed"))
-    return rows.join(listed, "product_id", "left").fillna({"listed": False})
+    stocked = rows.join(listed, "product_id", "left").fillna({"listed": False})
+    sizes = rows.groupBy("product_id").count()
+    return guarded_balance(stocked, sizes, order, change, F.col("stock"))
 
 
 def item_decisions(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -27,17 +34,16 @@ def item_decisions(items: DataFrame, products: DataFrame) -> DataFrame:
     The status is 'accepted', 'refused', or 'invalid' for a bad quantity or price or an unknown
     product. A refused item uses no stock, so a later, smaller one may still pass.
     """
-    has_product = F.isnotnull("product_id")
     valid = _is_sound() & F.col("listed")
-    stocked = with_opening_stock(items.where(has_product), products)
-    walked = _take_stock(stocked, F.when(valid, F.col("quantity")).otherwise(0))
+    taken = F.when(valid, -F.col("quantity")).otherwise(0)
+    walked = walk_stock(items, products, "order_item_id", taken)
     status = F.when(~valid, "invalid").when(F.col("applied"), "accepted").otherwise("refused")
     decided = walked.select(
         *items.columns,
         status.alias("status"),
         F.when(valid, F.col("balance")).alias("stock_after"),
     )
-    without_product = items.where(~has_product).withColumn(
+    without_product = items.where(F.isnull("product_id")).withColumn(
         "status", F.when(_is_sound(), "accepted").otherwise("invalid")
     )
     return decided.unionByName(without_product, allowMissingColumns=True)
@@ -51,8 +57,10 @@ def refused_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     sound = items.where(_is_sound()).select("order_item_id", "product_id", "quantity", "price")
     short = products.join(_demand(sound), "product_id").where(F.col("units") > F.col("stock"))
-    contested = sound.join(reshuffled(short.select("product_id", "stock")), "product_id")
-    refused = _take_stock(contested, F.col("quantity")).where(~F.col("applied"))
+    short = materialize(short.select("product_id", "stock", F.col("lines").alias("count")))
+    contested = sound.join(short.drop("count"), "product_id")
+    walked = guarded_balance(contested, short, "order_item_id", -F.col("quantity"), F.col("stock"))
+    refused = walked.where(~F.col("applied"))
     return refused.select(*sound.columns, F.col("balance").alias("stock_left"))
 
 
@@ -142,7 +150,3 @@ def _demand(items: DataFrame) -> DataFrame:
         F.count("quantity").alias("counted_lines"),
         F.sum("quantity").alias("units"),
     )
-
-
-def _take_stock(items: DataFrame, quantity: Column) -> DataFrame:
-    return guarded_balance(items, "product_id", "order_item_id", -quantity, F.col("stock"))

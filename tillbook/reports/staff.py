@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import years_before
 from tillbook.functions.money import TOTAL
 from tillbook.operators import forest
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counted
 
 
 def top_managers(employees: DataFrame) -> DataFrame:
@@ -54,15 +54,9 @@ def unreachable(employees: DataFrame) -> DataFrame:
     cut_off = cut_off.select("node", F.lit("missing_manager"), "above")
 
     circling = endings.where(F.col("ending") == forest.RING)
-    circling = materialize(links.join(circling, "node", "semi"))
-    rings = forest.ring_members(circling)
-    # Once ring members count as tops, climbing finds the member through whom each chain enters.
-    opened = circling.join(rings, "node", "left").select(
-        "node", F.when(F.isnull("ring"), F.col("parent")).alias("parent")
-    )
-    entries = forest.climb(materialize(opened)).join(rings.toDF("above", "ring"), "above")
-    reason = F.when(F.col("depth") == 0, "in_ring").otherwise("below_ring")
-    found = cut_off.union(entries.select("node", reason, "ring"))
+    rings = forest.find_rings(*materialize_counted(links.join(circling, "node", "semi")))
+    reason = F.when(F.col("on_ring"), "in_ring").otherwise("below_ring")
+    found = cut_off.union(rings.select("node", reason, "ring"))
     return found.toDF("employee_id", "reason", "cause_id")
 
 

@@ -152,12 +152,11 @@ class Warehouse(Mapping[str, DataFrame]):
     def split(self, name: str, rows: DataFrame, keep: Column) -> tuple[Stored, Stored]:
         """Write rows in one pass as those that satisfy `keep` and the others, ready to commit."""
         path = self.new_path(name)
-        side = F.when(keep, "kept").otherwise("other")
-        rows.withColumn("side", side).write.partitionBy("side").parquet(path)
+        rows.withColumn("kept", keep.eqNullSafe(True)).write.partitionBy("kept").parquet(path)
         written = Folder(self.spark, path).names()
         kept, other = (
             Stored.of(rows.schema, *(f"{path}/{entry}" for entry in written if entry == wanted))
-            for wanted in ("side=kept", "side=other")
+            for wanted in ("kept=true", "kept=false")
         )
         return kept, other
 

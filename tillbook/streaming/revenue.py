@@ -48,12 +48,12 @@ def track_monthly_revenue(
         added = revenue_by_store_name_month(warehouse["stores"], orders, batch)
         stored = warehouse.get(MONTHLY, added.limit(0))
         merged = (
-            added.withColumn("touched", F.lit(True))
+            added.withColumn("new", F.lit(True))
             .unionByName(stored, allowMissingColumns=True)
             .groupBy(month)
-            .agg(total("monthly_revenue").alias("monthly_revenue"), F.max("touched").alias("touched"))
+            .agg(total("monthly_revenue").alias("monthly_revenue"), F.max("new").alias("new"))
         )
-        warehouse.commit(upsert={MONTHLY: Upsert(merged.where("touched").drop("touched"), month)})
+        warehouse.commit(upsert={MONTHLY: Upsert(merged.where("new").drop("new"), month)})
 
     lines = items.select("order_id", "quantity", "price")
     return start(warehouse, MONTHLY, lines, apply, every)

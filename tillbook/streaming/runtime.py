@@ -22,7 +22,7 @@ def read_table_stream(spark: SparkSession, path: str, table: str, **options: obj
 def read_workbook_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
     """The XLSX files that land at or below `path`: their path as file_id, and their content.
 
-    Spark gives no row for a file without a single byte, so such a file is neither loaded nor logged.
+    Spark gives no row for a file without a single byte, so that is neither loaded nor logged.
     """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter=XLSX_NAMES, **options)
