@@ -20,7 +20,7 @@ from tillbook.operators.holdings import (
     claim,
     refusals,
 )
-from tillbook.operators.joins import distinct_ids
+from tillbook.operators.joins import distinct_ids, reshuffled
 from tillbook.operators.rows import add_column_if_missing, last_per_key, union_all
 from tillbook.quality.rules import bad_value
 from tillbook.sources.scratch import materialize
@@ -40,10 +40,9 @@ def replay_customer_calls(warehouse: Warehouse, requests: DataFrame) -> DataFram
     calls = materialize(with_customer_faults(requests))
     decisions = judge_calls(calls, warehouse["customers"], warehouse["store_orders"])
     customers, last_id = customers_after(warehouse, decisions)
-    refused = customer_jobs.rejected(decisions, F.col("status") != "applied")
     warehouse.commit(
         replace={"customers": customers},
-        append={customer_jobs.REJECTED: refused},
+        append=customer_jobs.quarantine(warehouse, decisions, "unknown", "has_orders"),
         counters={customer_jobs.ID_COUNTER: last_id},
     )
     return decisions.select("request_id", "request_type", "status")
@@ -138,7 +137,8 @@ def _holdings(calls: DataFrame, customers: DataFrame, orders: DataFrame) -> Data
     lasting, changing = F.lit(UNTIL_REMOVED), F.lit(UNTIL_CHANGED)
     named = distinct_ids(calls, "order_id")
     leaving = distinct_ids(calls.where(F.col("request_type") == "delete_customer"), "customer_id")
-    standing = orders.join(leaving, "customer_id", "semi").join(named, "order_id", "anti")
+    standing = reshuffled(orders.join(leaving, "customer_id", "semi"))
+    standing = standing.join(named, "order_id", "anti")
     held = [
         customers.select(customer, lasting, customer),
         resources_of(customers, CONTACTS, customer, changing),

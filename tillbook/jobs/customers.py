@@ -3,7 +3,7 @@
 Requests have one row per request_id, which is also the order in which they count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.allocation import refused_demands, resources_of, unique_demands
@@ -41,9 +41,8 @@ def insert_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         .otherwise("duplicate")
     )
     decisions = judged.join(holders, "customer_id", "left").withColumn("status", status)
-    warehouse.commit(
-        append={"customers": inserted.select(CUSTOMERS.columns), REJECTED: rejected(decisions)}
-    )
+    new_customers = {"customers": inserted.select(CUSTOMERS.columns)}
+    warehouse.commit(append=new_customers | quarantine(warehouse, decisions))
     return decisions.select("request_id", "customer_id", "status")
 
 
@@ -59,7 +58,7 @@ def add_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     decisions = added.unionByName(judged.where(~F.col("passed")), allowMissingColumns=True)
     decisions = decisions.withColumn("status", status.otherwise("duplicate"))
     warehouse.commit(
-        append={"customers": added.select(CUSTOMERS.columns), REJECTED: rejected(decisions)},
+        append={"customers": added.select(CUSTOMERS.columns)} | quarantine(warehouse, decisions),
         counters={ID_COUNTER: last_id},
     )
     return decisions.select("request_id", "status", "customer_id")
@@ -72,7 +71,7 @@ def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     applied = decisions.where(F.col("status") == "applied").select(CUSTOMERS.columns)
     warehouse.commit(
         replace={"customers": patched(customers, "customer_id", applied)},
-        append={REJECTED: rejected(decisions)},
+        append=quarantine(warehouse, decisions),
     )
     return decisions.select("request_id", "customer_id", "status")
 
@@ -153,11 +152,11 @@ def with_new_ids(
     return numbered(additions, "request_id", "customer_id", after)
 
 
-def rejected(decisions: DataFrame, is_refused: Column | None = None) -> DataFrame:
-    """The refused requests, by default the invalid and duplicate ones, for the quarantine table."""
-    if is_refused is None:
-        is_refused = F.col("status").isin("invalid", "duplicate")
-    return decisions.where(is_refused).select("request_id", *CUSTOMERS.columns, "status", "reason")
+def quarantine(warehouse: Warehouse, decisions: DataFrame, *also: str) -> dict[str, DataFrame]:
+    """What to append to set requests aside, once each: invalid, duplicate and `also` those."""
+    refused = decisions.where(F.col("status").isin("invalid", "duplicate", *also))
+    refused = refused.select("request_id", *CUSTOMERS.columns, "status", "reason")
+    return {REJECTED: warehouse.new_rows(REJECTED, refused, "request_id")}
 
 
 def _first_come(requests: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:

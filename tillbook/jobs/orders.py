@@ -11,6 +11,7 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
 ORDERS = RETAIL_TABLES["store_orders"]
+REJECTED = "rejected_order_requests"
 
 
 def insert_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -30,11 +31,10 @@ def insert_orders(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 
     sound = checked.where(F.isnull("reason")).select(*ORDERS.columns, "request_id")
     first = first_per_key(sound, ["order_id"], "request_id")
-    new = warehouse.write("store_orders", first.join(warehouse["store_orders"], "order_id", "anti"))
+    new = warehouse.write("store_orders", warehouse.new_rows("store_orders", first, "order_id"))
     refused = checked.where(F.isnotnull("reason")).select(*requests.columns, "reason")
-    warehouse.commit(
-        append={"store_orders": new.only(ORDERS.columns), "rejected_order_requests": refused}
-    )
+    refused = warehouse.new_rows(REJECTED, refused, "request_id")
+    warehouse.commit(append={"store_orders": new.only(ORDERS.columns), REJECTED: refused})
     return new.read(warehouse.spark)
 
 

@@ -39,9 +39,7 @@ def remove_orders(warehouse: Warehouse, requests: DataFrame) -> None:
     if ADDED not in warehouse:
         return
     entries = warehouse[ADDED].join(distinct_ids(requests, "order_id"), "order_id", "semi")
-    if REMOVED in warehouse:
-        entries = entries.join(warehouse[REMOVED], "order_id", "anti")
-    _book(warehouse, REMOVED, entries, sign=-1)
+    _book(warehouse, REMOVED, warehouse.new_rows(REMOVED, entries, "order_id"), sign=-1)
 
 
 def monthly_revenue(warehouse: Warehouse) -> DataFrame:

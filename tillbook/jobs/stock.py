@@ -13,6 +13,8 @@ from tillbook.sources.warehouse import Warehouse
 
 ITEMS = RETAIL_TABLES["order_items"]
 SHIPMENTS = RETAIL_TABLES["shipments"]
+REJECTED_REQUESTS = "rejected_stock_requests"
+REJECTED_ITEMS = "rejected_item_records"
 
 
 def correct_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -20,9 +22,10 @@ def correct_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     products = warehouse["products"]
     requests = requests.select("request_id", "product_id", "quantity")
     decisions = materialize(stock_changes(requests, products, "request_id"))
+    refused = decisions.where(F.col("status") != "applied")
     warehouse.commit(
         replace={"products": patched(products, "product_id", final_stock(decisions, "request_id"))},
-        append={"rejected_stock_requests": decisions.where(F.col("status") != "applied")},
+        append={REJECTED_REQUESTS: warehouse.new_rows(REJECTED_REQUESTS, refused, "request_id")},
     )
     return decisions.drop("quantity")
 
@@ -65,7 +68,7 @@ def load_items_each(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     stock = final_stock(accepted.read(spark), "order_item_id")
     warehouse.commit(
         replace={"products": patched(products, "product_id", stock)},
-        append={"order_items": accepted.only(ITEMS.columns), "rejected_order_items": refused},
+        append={"order_items": accepted.only(ITEMS.columns), REJECTED_ITEMS: refused},
     )
     decided = accepted.read(spark).unionByName(refused.read(spark))
     return decided.select("order_item_id", "product_id", "status", "stock_after")

@@ -136,9 +136,7 @@ def _not_yet_judged(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
         "digest": F.sha2(F.coalesce("content", F.lit(b"")), 256),
     }
     files = workbooks.select("file_id", "target_table", "content").withColumns(identity)
-    if LOG not in warehouse:
-        return files
-    return files.join(warehouse[LOG], [*identity, "target_table"], "anti")
+    return warehouse.new_rows(LOG, files, *identity, "target_table")
 
 
 def _verdicts(rows: DataFrame) -> DataFrame:

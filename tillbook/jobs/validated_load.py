@@ -89,7 +89,8 @@ def _judge_values_and_keys(table: Table, rows: DataFrame) -> DataFrame:
 
     is_suspect = F.col(table.key).eqNullSafe(F.col("suspect"))
     singles = rows.join(suspects, is_suspect, "anti").withColumns(verdict)
-    versions = materialize(rows.join(suspects, is_suspect, "semi").groupBy(table.columns).count())
+    copies = reshuffled(rows.join(suspects, is_suspect, "semi"))
+    versions = materialize(copies.groupBy(table.columns).count())
     repeats = versions.where(F.col("count") > 1).withColumns(
         {"outcome": F.lit("repeat"), "row_count": F.col("count") - 1}
     )

@@ -49,7 +49,8 @@ def unique_demands(
         .agg(F.count("*").alias("mentions"), is_free.cast("long").alias("capacity"))
         .where(F.col("mentions") > 1)
     )
-    demands = wanted.join(reshuffled(contested), "resource").groupBy("seq", "resource", "capacity")
+    demands = reshuffled(wanted.join(reshuffled(contested), "resource"))
+    demands = demands.groupBy("seq", "resource", "capacity")
     return demands.agg(F.count("*").alias("amount"), F.lit(False).alias("lifts"))
 
 

@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.ordered import SLICE, sliced, split_hot_keys
 
+# The balance with which a slice takes over a key, by slice number and key.
+_Carried = Mapping[tuple[int, int], float]
+
 
 class _Run(NamedTuple):
     """What walking one slice's changes of one key gave. NaN stands for a null balance."""
@@ -52,20 +55,27 @@ class _Run(NamedTuple):
 
 
 def guarded_balance(
-    changes: DataFrame, key_counts: DataFrame, order: str, change: Column, opening: Column
+    changes: DataFrame,
+    accounts: DataFrame,
+    order: str,
+    change: Column,
+    how: str = "left",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `applied` and `balance`, the key's balance after the row.
+    """Join changes to their accounts, and add `applied` and `balance`, the balance afterwards.
 
-    `key_counts` has the key column, a non-null id in `changes`, and a bound on each key's rows as
-    `count`. `order` is unique within a key and `opening` is the same for all its rows. Amounts are
-    whole numbers. A null change or opening balance is applied and leaves the balance null, so that
-    every later change of the key is applied too.
+    `accounts` has the key as its first column, which must not be null in `changes`, and the
+    `opening` balance. `order` is unique within a key, and amounts are whole numbers. A null change
+    or opening balance is applied and leaves the balance null, so that every later change of the
+    key is applied too. Pass `key_counts` if the changes have been counted by key already.
     """
-    key, columns = key_counts.columns[0], changes.columns
-    inputs = {"_key": F.col(key), "_change": change, "_opening": opening}
-    result = StructType(list(changes.schema)).add("applied", "boolean").add("balance", "long")
+    key = accounts.columns[0]
+    inputs = {"_key": F.col(key), "_change": change}
+    result = changes.join(accounts, key, how).schema
+    columns = result.fieldNames()
+    result = StructType(list(result)).add("applied", "boolean").add("balance", "long")
 
-    def walked(rows: DataFrame, carried: Mapping[int, float]) -> DataFrame:
+    def walked(rows: DataFrame, carried: _Carried) -> DataFrame:
         def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, _, attempted, balance in _walk(batches, carried):
                 added = [pa.array(~(attempted < 0)), pa.array(balance, "int64", from_pandas=True)]
@@ -73,40 +83,43 @@ def guarded_balance(
 
         return rows.mapInArrow(decide, result)
 
+    if key_counts is None:
+        key_counts = changes.groupBy(key).count()
     small, hot = split_hot_keys(changes, key_counts)
-    small = walked(small.repartition(key).sortWithinPartitions(key, order).withColumns(inputs), {})
+    small = small.join(accounts, key, how).repartition(key).sortWithinPartitions(key, order)
+    small = walked(small.withColumns(inputs), {})
     if hot is None:
         return small
-    slices = sliced(hot, key, order).withColumns(inputs)
+    slices = sliced(hot.join(accounts, key, how), key, order).withColumns(inputs)
     return small.unionByName(walked(slices, _carried_balances(slices)))
 
 
-def _carried_balances(slices: DataFrame) -> dict[int, float]:
-    """The opening balance of each slice that continues the last key of the slice before it."""
+def _carried_balances(slices: DataFrame) -> _Carried:
+    """The opening balances of the keys that slices take over from the slice before them."""
     spans = sorted(slices.groupBy(SLICE).agg(F.min("_key"), F.max("_key")).collect())
-    handovers = {
-        number: (last_key, following)
+    handovers = [
+        (number, following, last_key)
         for (number, _, last_key), (following, first_key, _) in pairwise(spans)
         if last_key == first_key
-    }
-    carried: dict[int, float] = {}
+    ]
+    carried: dict[tuple[int, int], float] = {}
     runs: dict[int, _Run] = {}
-    unsure = list(handovers)
+    unsure = {number: key for number, _, key in handovers}
     while unsure:
-        runs |= _walk_last_keys(slices, {n: handovers[n][0] for n in unsure}, dict(carried))
-        unsure = []
-        for number, (_, following) in handovers.items():
-            opening = carried.get(number, runs[number].opening)
+        runs |= _walk_last_keys(slices, unsure, dict(carried))
+        unsure = {}
+        for number, following, key in handovers:
+            opening = carried.get((number, key), runs[number].opening)
             closing = runs[number].closing_from(opening)
             if closing is None:
-                unsure.append(number)
+                unsure[number] = key
                 closing = runs[number].likely_closing_from(opening)
-            carried[following] = closing
+            carried[following, key] = closing
     return carried
 
 
 def _walk_last_keys(
-    slices: DataFrame, last_keys: Mapping[int, int], carried: Mapping[int, float]
+    slices: DataFrame, last_keys: Mapping[int, int], carried: _Carried
 ) -> dict[int, _Run]:
     """Walk the last key of the given slices, and collect one summary for each slice."""
 
@@ -129,13 +142,13 @@ def _walk_last_keys(
     # One row per slice, so its size is bounded by the number of partitions.
     wanted = pa.table({SLICE: list(last_keys), "_key": list(last_keys.values())})
     wanted = F.broadcast(slices.sparkSession.createDataFrame(wanted))
-    rows = slices.select(SLICE, "_key", "_change", "_opening").join(wanted, [SLICE, "_key"], "semi")
+    rows = slices.select(SLICE, "_key", "_change", "opening").join(wanted, [SLICE, "_key"], "semi")
     summaries = rows.mapInArrow(summarize, "slice long, run array<double>").collect()
     return {number: _Run(*run) for number, run in summaries}
 
 
 def _walk(
-    batches: Iterable[pa.RecordBatch], carried: Mapping[int, float]
+    batches: Iterable[pa.RecordBatch], carried: _Carried
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Walk one sorted partition; yield each batch with its changes, attempted sums and balances.
 
@@ -146,14 +159,13 @@ def _walk(
         keys = batch["_key"].to_numpy()
         changes, openings = (
             batch[name].cast("float64").to_numpy(zero_copy_only=False)
-            for name in ("_change", "_opening")
+            for name in ("_change", "opening")
         )
-        if current is None and carried and (number := batch[SLICE][0].as_py()) in carried:
-            current, balance = keys[0].item(), carried[number]
+        number = batch[SLICE][0].as_py() if carried else None
         attempts, balances = [], []
         for key, change, opening in zip(keys.tolist(), changes.tolist(), openings.tolist()):
             if key != current:
-                current, balance = key, opening
+                current, balance = key, carried.get((number, key), opening)
             attempt = balance + change
             if not attempt < 0:
                 balance = attempt

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import with_match
+from tillbook.operators.joins import reshuffled, with_match
 from tillbook.operators.rows import union_all
 from tillbook.schema import RETAIL_TABLES, OnDelete, Table, children_of
 from tillbook.sources.scratch import materialize
@@ -24,7 +24,7 @@ class Cascade:
     ):
         self._tables = {name: tables[name] for name in RETAIL_TABLES if name in tables}
         self._table = RETAIL_TABLES[table]
-        self._ids = ids.toDF("target_id")
+        self._ids = reshuffled(ids.toDF("target_id"))
         # Per table, the keys that go, each with the requested id that takes it along.
         self._doomed = {table: self._ids.select("target_id", F.col("target_id").alias("doomed_id"))}
         for parent in RETAIL_TABLES:

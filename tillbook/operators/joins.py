@@ -1,9 +1,10 @@
 """Joins in the shapes in which Spark splits a hot key over many tasks.
 
 Adaptive execution splits a skewed partition only on the preserved side of an inner, left, semi
-or anti join, and only if both inputs come straight from a shuffle. So the large, possibly skewed
-table always stands on the left, and no join here is a full outer join. Whether the right side is
-broadcast is left to Spark, which checks its size.
+or anti join, only if both inputs come straight from a shuffle, and by default only if the next
+step does not build on the join's partitioning. So throughout the library the large, possibly
+skewed table stands on the left, and `reshuffled` separates the join from neighbours on the same
+key. Whether the right side is broadcast is left to Spark, which checks its size.
 """
 
 from itertools import pairwise
@@ -14,13 +15,13 @@ from pyspark.sql import functions as F
 from tillbook.functions.conversion import cast_or_fail
 
 
-def reshuffled(aggregate: DataFrame) -> DataFrame:
-    """Prepare a table that was just grouped or joined by a key for a join on the same key.
+def reshuffled(rows: DataFrame) -> DataFrame:
+    """Make the next join or grouping shuffle for itself, not reuse the partitioning of `rows`.
 
-    Spark would reuse its partitioning, and could then not split a hot key on the other side.
-    Coalescing to more partitions than there are moves no row, but makes Spark forget it.
+    Coalescing to more partitions than there are moves no row, and costs nothing if the next step
+    is a broadcast.
     """
-    return aggregate.coalesce(2**24)
+    return rows.coalesce(2**24)
 
 
 def distinct_ids(rows: DataFrame, column: str) -> DataFrame:

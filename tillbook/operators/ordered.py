@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import reshuffled
 from tillbook.session import task_rows
 from tillbook.sources.scratch import checkpoint, materialize_counted
 
@@ -34,7 +35,8 @@ def split_hot_keys(rows: DataFrame, key_counts: DataFrame) -> tuple[DataFrame, D
     hot_keys, found = materialize_counted(key_counts.where(too_large))
     if not found:
         return rows, None
-    return tuple(rows.join(hot_keys, key, how).select(rows.columns) for how in ("anti", "semi"))
+    small, hot = (rows.join(hot_keys, key, how).select(rows.columns) for how in ("anti", "semi"))
+    return reshuffled(small), reshuffled(hot)
 
 
 def sliced(rows: DataFrame, *order: Column | str, **stamps: Column) -> DataFrame:

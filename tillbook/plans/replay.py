@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs import calls, customers, deletes, employees, orders, stock, updates, uploads
 from tillbook.operators.cascade import Cascade
-from tillbook.operators.joins import patched, reshuffled, with_match
+from tillbook.operators.joins import patched, with_match
 from tillbook.operators.rows import union_all
 from tillbook.schema import RETAIL_TABLES
 from tillbook.session import in_parallel
@@ -54,8 +54,7 @@ def replay_all(
 
 def _replay_requests(warehouse: Warehouse, feed: DataFrame) -> None:
     """Apply all new requests in one commit, and append their status to `request_log`."""
-    if LOG in warehouse:
-        feed = feed.join(warehouse[LOG], "request_id", "anti")
+    feed = warehouse.new_rows(LOG, feed, "request_id")
     lives = dict(
         in_parallel(warehouse.spark, lambda name: _lives(warehouse, name, feed), _DELETE_REQUESTS)
     )
@@ -144,7 +143,7 @@ def _orders_after(warehouse: Warehouse, decisions: DataFrame) -> dict[str, DataF
     """Items and payments go with their order, even if a later call reuses its id."""
     kind = F.col("request_type")
     applied = decisions.where((F.col("status") == "applied") & kind.isin(*calls.ORDER_CALLS))
-    deleted = reshuffled(applied.where(kind == "delete_order").select("order_id").distinct())
+    deleted = applied.where(kind == "delete_order").select("order_id").distinct()
     tables = Cascade(warehouse, "store_orders", deleted).new_tables()
     tables["store_orders"] = calls.rows_after(warehouse["store_orders"], "order_id", applied)
     return tables

@@ -32,7 +32,8 @@ def primary_key_violations(tables: Tables) -> DataFrame:
             continue
         faulty = reshuffled(faulty_keys(rows, table.key).select(F.col(table.key).alias("row_key")))
         copies = rows.join(faulty, F.col(table.key).eqNullSafe(F.col("row_key")), "semi")
-        versions = copies.groupBy(rows.columns).count().groupBy(F.col(table.key).alias("row_key"))
+        versions = reshuffled(copies).groupBy(rows.columns).count()
+        versions = versions.groupBy(F.col(table.key).alias("row_key"))
         counts = versions.agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
         reports.append(
             counts.select(
@@ -131,7 +132,8 @@ def _failure_counts(table: Table, rows: DataFrame, tables: Tables) -> Iterator[D
 
     def counted_once(columns: list[str], findings: list[DataFrame]) -> DataFrame:
         """Rows with equal values fail alike, so a group found twice is the same rows."""
-        return union_all(found.groupBy(columns).count() for found in findings).distinct()
+        groups = (reshuffled(found).groupBy(columns).count() for found in findings)
+        return union_all(groups).distinct()
 
     in_row = {"not_null": missing_values, "range": values_out_of_range, "length": texts_too_long}
     broken = {rule: conditions(table.fields).values() for rule, conditions in in_row.items()}

@@ -10,7 +10,7 @@ from tillbook.jobs.validated_load import validated_load
 from tillbook.operators.rows import empty_rows, union_all
 from tillbook.queries import REPORTING_DATE, trial_warehouse
 from tillbook.queries.lookups import ROW_COUNTS_SQL
-from tillbook.reports.lookups import row_counts
+from tillbook.reports import lookups
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources import xlsx_reader
 from tillbook.sources.tables import read_table, read_tables
@@ -27,7 +27,7 @@ def create_retail_tables(
     loading.create_tables(warehouse)
     loading.append_rows(warehouse, read_tables(spark, data_dir))
     loading.create_tables(warehouse)
-    return row_counts(warehouse)
+    return lookups.row_counts(warehouse)
 
 
 CREATE_RETAIL_TABLES_SQL = f"""

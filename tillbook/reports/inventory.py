@@ -21,11 +21,10 @@ def walk_stock(rows: DataFrame, products: DataFrame, order: str, change: Column)
     Adds `listed`, whether there is such a product, `applied`, and `balance`, the stock afterwards.
     Rows without a product_id are left out.
     """
-    rows = rows.where(F.isnotnull("product_id"))
-    listed = products.select("product_id", "stock", F.lit(True).alias("listed"))
-    stocked = rows.join(listed, "product_id", "left").fillna({"listed": False})
-    sizes = rows.groupBy("product_id").count()
-    return guarded_balance(stocked, sizes, order, change, F.col("stock"))
+    accounts = products.select("product_id", "stock", F.lit(True))
+    accounts = accounts.toDF("product_id", "opening", "listed")
+    walked = guarded_balance(rows.where(F.isnotnull("product_id")), accounts, order, change)
+    return walked.fillna({"listed": False})
 
 
 def item_decisions(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -57,9 +56,9 @@ def refused_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     sound = items.where(_is_sound()).select("order_item_id", "product_id", "quantity", "price")
     short = products.join(_demand(sound), "product_id").where(F.col("units") > F.col("stock"))
-    short = materialize(short.select("product_id", "stock", F.col("lines").alias("count")))
-    contested = sound.join(short.drop("count"), "product_id")
-    walked = guarded_balance(contested, short, "order_item_id", -F.col("quantity"), F.col("stock"))
+    short = short.select("product_id", "stock", "lines").toDF("product_id", "opening", "count")
+    short, taken = materialize(short), -F.col("quantity")
+    walked = guarded_balance(sound, short.drop("count"), "order_item_id", taken, "inner", short)
     refused = walked.where(~F.col("applied"))
     return refused.select(*sound.columns, F.col("balance").alias("stock_left"))
 

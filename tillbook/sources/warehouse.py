@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import reshuffled
 from tillbook.operators.rows import aligned, empty_rows, last_per_key
 from tillbook.schema import TABLES
 from tillbook.session import in_parallel
@@ -60,7 +61,7 @@ class Stored:
         changes = spark.read.schema(marked).parquet(*self.upserts)
         latest = last_per_key(changes, self.key, "_version").where(~F.col("_removed"))
         untouched = rows.join(changes, self.key, "left_anti")
-        return latest.select(rows.columns).unionByName(untouched)
+        return reshuffled(latest.select(rows.columns).unionByName(untouched))
 
 
 @dataclass(frozen=True)
@@ -126,6 +127,21 @@ class Warehouse(Mapping[str, DataFrame]):
         """The last value committed for an id counter, 0 at first."""
         return self._counters.get(name, 0)
 
+    def new_rows(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """The rows whose key is not in the table `name`; all of them if there is no such table."""
+        if name not in self:
+            return rows
+        return rows.join(self[name], list(key), "anti").select(rows.columns)
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that this version does not need, while no job is running."""
+        used = {path for table in self._tables.values() for path in table.paths + table.upserts}
+        used |= {path.partition("/kept=")[0] for path in used}
+        tables = Folder(self.spark, f"{self.location}/tables")
+        folders = [Folder(self.spark, f"{tables.path}/{name}") for name in tables.names()]
+        written = [f"{folder.path}/{name}" for folder in folders for name in folder.names()]
+        return [path for path in written if path not in used]
+
     def create(self, schemas: Mapping[str, StructType]) -> None:
         """Create empty tables. One that exists keeps its columns and rows."""
         absent = {name: Stored.of(struct) for name, struct in schemas.items() if name not in self}

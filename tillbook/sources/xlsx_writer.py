@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, TemporaryFolder
 
 MAX_SHEET_ROWS = 1_048_576
 DEFAULT_ROWS_PER_FILE = 250_000
@@ -63,12 +63,17 @@ def write_xlsx(
 
     lines = rows.select([rows[n].cast("string") for n in range(len(headers))]).toDF(*headers)
     lines = lines.mapInArrow(pack, "line binary").select(F.col("line").cast("string"))
-    lines.write.option("maxRecordsPerFile", 1).text(path, compression="none", lineSep="\n")
-
-    folder = Folder(rows.sparkSession, path)
-    parts = [name for name in folder.names() if name.startswith("part-") and folder.size(name)]
+    spark = rows.sparkSession
+    folder = Folder(spark, path)
+    if folder.exists():
+        raise FileExistsError(f"{folder.path} exists already")
+    draft = TemporaryFolder(spark, path)
+    written = Folder(spark, f"{draft.path}/lines")
+    lines.write.option("maxRecordsPerFile", 1).text(written.path, compression="none", lineSep="\n")
+    parts = [name for name in written.names() if name.startswith("part-") and written.size(name)]
     for number, name in enumerate(sorted(parts, key=_part_position)):
-        folder.rename(name, f"part-{number:07d}.xlsx")
+        folder.rename(f"{written.path}/{name}", f"part-{number:07d}.xlsx")
+    draft.discard()
 
 
 def _part_position(name: str) -> tuple[int, int]:

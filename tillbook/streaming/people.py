@@ -23,7 +23,7 @@ def audit_deletions(
 
     def apply(batch: DataFrame) -> None:
         entries = leavers(warehouse["employees"], batch).withColumnRenamed("request_id", "audit_id")
-        new = entries.join(warehouse[AUDIT.name], "employee_id", "anti")
+        new = warehouse.new_rows(AUDIT.name, entries, "employee_id")
         warehouse.commit(append={AUDIT.name: new.select(AUDIT.columns)})
 
     warehouse.create({AUDIT.name: AUDIT.struct})
@@ -44,8 +44,7 @@ def update_customers(
 
     def apply(batch: DataFrame) -> None:
         customers, requests = warehouse["customers"], requests_of(batch, "update_customer")
-        if UPDATE_LOG in warehouse:
-            requests = requests.join(warehouse[UPDATE_LOG], "request_id", "anti")
+        requests = warehouse.new_rows(UPDATE_LOG, requests, "request_id")
         current = customers.select("customer_id", *CONTACTS)
         holders = current.unionByName(warehouse.get(PAST_CONTACTS, current.limit(0)))
         decisions = customer_jobs.judge_updates(requests, customers, holders)
@@ -58,9 +57,7 @@ def update_customers(
             append={
                 UPDATE_LOG: decisions.select("request_id", "customer_id", "status"),
                 PAST_CONTACTS: asked.unionByName(given_up).distinct(),
-                customer_jobs.REJECTED: customer_jobs.rejected(
-                    decisions, ~F.col("status").isin("applied", "superseded")
-                ),
+                **customer_jobs.quarantine(warehouse, decisions, "unknown"),
             },
         )
 
