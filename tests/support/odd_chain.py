@@ -28,16 +28,17 @@ SIZES = {
     "monthly_sales": 6,
 }
 NEVER_NULL = {"name", "location", "role", "category", "order_date"}
+ESCAPED_IN_SHEETS = ("return\r\nfeed\r", "_x0041_")
 NAMES = [
     *("Ada", "ada", " Ada ", "", "NULL", "007", "=1+1", "#1", "é", "é", "😀 <&>"),
-    *('Say "hi", back\\slash', "two\nlines", "return\r\nfeed\r", "_x0041_", "x" * 256),
+    *('Say "hi", back\\slash', "two\nlines", *ESCAPED_IN_SHEETS, "x" * 256),
 ]
 TEXTS = {
     "category": ["Electronics", "Electronics", "electronics", "Electronics ", "Garden"],
     "month": ["Jan", "Feb", "Mar", "jan", "Feb ", ""],
     "payment_method": ["Card", "Cash", "", "c" * 50, "c" * 51],
-    "email": [f"user{number}@example.com" for number in range(80)] + [""],
-    "phone": [f"555-01{number:02}" for number in range(80)] + ["", "5" * 20, "5" * 21],
+    "email": [f"user{number}@example.com" for number in range(150)] + [""],
+    "phone": [f"555-0{number:03}" for number in range(150)] + ["", "5" * 20, "5" * 21],
 }
 DAYS = [
     *(date(2020, 2, 29), date(2020, 6, 29), date(2020, 6, 30), date(2021, 3, 1)),
@@ -49,7 +50,7 @@ DATE_TEXTS = ["2025-06-01", " 2024-02-29 "] * 8 + ["2025-02-29", "2025-6-1", "20
 AMOUNT_TEXTS = ["10", "+1.005", "-0.004", " 7.5 "] * 4 + ["-1", "99999999.995", "1e2", "1.", ""]
 
 
-def write_odd_chain(folder: Path, seed: int, requests: int = 400, files: int = 80) -> str:
+def write_odd_chain(folder: Path, seed: int, requests: int = 400, files: int = 150) -> str:
     chain = _Chain(random.Random(seed))
     tables = {name: chain.table(name) for name in RETAIL_TABLES}
     tables["change_requests"] = chain.with_repeats([chain.request(n) for n in range(requests)])
@@ -66,10 +67,10 @@ class _Chain:
     def __init__(self, rng: random.Random):
         self.rng = rng
 
-    def some_id(self, table: str) -> int:
+    def some_id(self, table: str, unknown: int = 3) -> int:
         """One id gets a third of all mentions, and some are unknown."""
         is_hot = self.rng.random() < 1 / 3
-        return _id(1 if is_hot else self.rng.randrange(SIZES[table] + 3))
+        return _id(1 if is_hot else self.rng.randrange(SIZES[table] + unknown))
 
     def value(self, table: str, field: Field, null_share: float = 0.06) -> object:
         may_be_null = field.name not in NEVER_NULL and not (table == "shipments" and field.required)
@@ -112,7 +113,8 @@ class _Chain:
         }
         for name in list(SIZES)[:6]:
             is_null = self.rng.random() < 0.04
-            values[RETAIL_TABLES[name].key] = None if is_null else self.some_id(name)
+            unknown = 20 if name in ("customers", "store_orders") else 3
+            values[RETAIL_TABLES[name].key] = None if is_null else self.some_id(name, unknown)
         used = ("requested_at", *REQUEST_ARGUMENTS.get(kind, ()))
         return {"request_id": 3 * number - 50, "request_type": kind} | {n: values[n] for n in used}
 
@@ -121,9 +123,11 @@ class _Chain:
         table = RETAIL_TABLES[name]
         rows = []
         for _ in range(self.rng.randrange(4)):
-            row = self.row(name, 0.03) | {table.key: _id(SIZES[name] - 2 + self.rng.randrange(25))}
+            row = self.row(name, 0.03) | {table.key: _id(SIZES[name] - 2 + self.rng.randrange(45))}
             row |= {n: abs(row[n]) or 1 for n in ("quantity", "price") if row.get(n) is not None}
-            rows.append({n: "Bo" if v in NAMES[13:15] else v for n, v in row.items()})
+            if name == "order_items" and self.rng.random() < 0.7:
+                row |= {"order_id": None, "quantity": row["quantity"] and row["quantity"] * 3}
+            rows.append({n: "Bo" if v in ESCAPED_IN_SHEETS else v for n, v in row.items()})
         columns = [column for column in table.columns if self.rng.random() < 0.97]
         self.rng.shuffle(columns)
         header = [self.rng.choice([label, label.upper(), f" {label} "]) for label in columns]

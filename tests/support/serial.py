@@ -1,9 +1,8 @@
 """Brute-force versions of the jobs: plain Python that takes one row, request or file at a time."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
-from copy import deepcopy
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -120,13 +119,17 @@ class Database:
         self.tables = {}
         for name, table in RETAIL_TABLES.items():
             key = None if name in ("payments", "shipments") else table.key
-            rows = deepcopy(tables.get(name, []))
+            rows = map(dict, tables.get(name, []))
             self.tables[name] = {row[key] if key else object(): row for row in rows}
         self.audit: list[tuple] = []
         self._contacts = Counter()
         for row in self.tables["customers"].values():
             self._contacts.update([("email", row["email"]), ("phone", row["phone"])])
         self._orders_of = Counter(row["customer_id"] for row in self.rows("store_orders"))
+        self._parts_of_order = defaultdict(list)
+        for name in ("order_items", "payments"):
+            for key, row in self.tables[name].items():
+                self._parts_of_order[row["order_id"]].append((name, key))
 
     def rows(self, table: str) -> list[dict]:
         return list(self.tables[table].values())
@@ -174,8 +177,8 @@ class Database:
 
     def delete_order(self, request: dict) -> None:
         self._orders_of[self._take("store_orders", request)["customer_id"]] -= 1
-        self._remove("order_items", "order_id", {request["order_id"]})
-        self._remove("payments", "order_id", {request["order_id"]})
+        for table, key in self._parts_of_order.pop(request["order_id"], []):
+            self.tables[table].pop(key, None)
 
     def add_stock(self, request: dict) -> str | None:
         product = self._named("products", request)
@@ -233,7 +236,7 @@ class Database:
             else:
                 key = RETAIL_TABLES[name].key
                 self.tables[name] |= {row[key] if key else object(): row for row in rows}
-                fates[file["file_id"]] = ("loaded", None, deepcopy(rows))
+                fates[file["file_id"]] = ("loaded", None, [dict(row) for row in rows])
         return fates
 
     def _sheet_rows(self, file: dict, is_target: bool, today: date) -> list[dict]:

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.frames import frame, listed, run_sql
+from tests.support.frames import assert_rows, frame, listed, run_sql
 from tillbook.models import forecasts, inactivity
 from tillbook.queries import estimates, read
 from tillbook.queries.estimates import FORECAST_START, INACTIVITY_CUTOFF
@@ -27,27 +27,27 @@ def total_error(forecast: dict, actual: dict, keys) -> float:
     return sum(abs(float(forecast.get(key) or 0) - float(actual.get(key) or 0)) for key in keys)
 
 
-def test_active_customers_are_close_to_the_exact_counts(spark, sample_data):
+def test_active_customers_are_close_to_the_exact_counts(spark, data_dir):
     sql = """
     SELECT store_id, year(order_date), count(DISTINCT customer_id)
     FROM store_orders SEMI JOIN stores USING (store_id) WHERE customer_id IS NOT NULL
     GROUP BY GROUPING SETS ((1, 2), (2))
     """
-    exact = by_key(run_sql(sample_data, sql))
-    estimated = by_key(estimates.approx_active_customers(spark, sample_data))
+    exact = by_key(run_sql(data_dir, sql))
+    estimated = by_key(estimates.approx_active_customers(spark, data_dir))
     assert estimated.keys() == exact.keys()
     errors = [(abs(estimated[key] - count), count) for key, count in exact.items()]
     assert all(error <= max(0.15 * count, 5) for error, count in errors)
     assert sum(error <= max(0.05 * count, 2) for error, count in errors) >= 0.95 * len(errors)
 
 
-def test_quantiles_are_real_totals_near_their_rank(spark, sample_data):
+def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
     sql = """
     SELECT store_id, list(total_amount ORDER BY total_amount)
     FROM store_orders SEMI JOIN stores USING (store_id) WHERE total_amount IS NOT NULL GROUP BY 1
     """
-    totals = dict(listed(run_sql(sample_data, sql)))
-    result = listed(estimates.approx_order_value_quantiles(spark, sample_data))
+    totals = dict(listed(run_sql(data_dir, sql)))
+    result = listed(estimates.approx_order_value_quantiles(spark, data_dir))
     assert {row[:2] for row in result} == {(store, len(totals[store])) for store in totals}
     for store, count, *quantiles in result:
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
@@ -55,13 +55,13 @@ def test_quantiles_are_real_totals_near_their_rank(spark, sample_data):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.001 * count + 1
 
 
-def test_top_products_are_exact_while_the_counters_suffice(spark, sample_data):
+def test_top_products_are_exact_while_the_counters_suffice(spark, data_dir):
     sql = """
     SELECT product_id, sum(quantity) FROM order_items WHERE product_id IS NOT NULL AND quantity > 0
     GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 50
     """
-    expected = listed(run_sql(sample_data, sql))
-    assert listed(estimates.approx_top_products(spark, sample_data)) == expected
+    expected = listed(run_sql(data_dir, sql))
+    assert listed(estimates.approx_top_products(spark, data_dir)) == expected
 
 
 def test_top_products_keep_their_bound_with_few_counters(spark):
@@ -147,3 +147,19 @@ def test_a_forecast_continues_trend_and_season_and_is_zero_without_history(spark
     forecast = forecasts.forecast_store_revenue(stores, orders, items, FORECAST_START, months=2)
     values = [value for *_, value in sorted(listed(forecast))]
     assert values == pytest.approx([revenue(48), revenue(49), 0, 0], rel=1e-3)
+
+
+def test_models_give_everyone_a_usable_figure_on_odd_rows(spark, odd_data):
+    buyers = f"""
+    SELECT customer_id FROM customers
+    SEMI JOIN (FROM store_orders WHERE order_date < '{INACTIVITY_CUTOFF}') USING (customer_id)
+    """
+    expectations = [
+        (estimates.forecast_store_revenue, "SELECT store_id FROM stores, range(6)", math.inf),
+        (estimates.forecast_product_demand, "SELECT product_id FROM products", math.inf),
+        (estimates.predict_customer_inactivity, buyers, 1),
+    ]
+    for model, subjects, limit in expectations:
+        rows = model(spark, odd_data).collect()
+        assert_rows([row[:1] for row in rows], run_sql(odd_data, subjects))
+        assert all(0 <= row[-1] <= limit and math.isfinite(row[-1]) for row in rows)

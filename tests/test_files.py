@@ -11,7 +11,9 @@ from tests.support.frames import assert_rows, frame, listed, tiny_tasks
 from tests.support.odd_chain import NAMES
 from tests.support.workbooks import cells_of, package, workbook
 from tillbook.jobs.exports import CUSTOMER_SPENDING, read_export, write_export
-from tillbook.sources.xlsx_reader import sheet_cells, unreadable_workbooks
+from tillbook.jobs.uploads import UNREADABLE, inspect_workbooks
+from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.xlsx_reader import sheet_rows, typed_cells
 from tillbook.sources.xlsx_writer import MAX_SHEET_ROWS, write_xlsx
 
 AWKWARD = [*NAMES, "\\", '"', '""', "\r", "a\rb", "\t", "\x00\x1f", "﻿", "\xa0", "Customer Name"]
@@ -42,7 +44,7 @@ def test_every_kind_of_cell(spark):
     </row>"""
     in_1904 = package('<row><c s="1"><v>1</v></c></row>', settings='<workbookPr date1904="1"/>')
     assert_rows(
-        sheet_cells(files_of(spark, package(rows, strings), in_1904)),
+        typed_cells(sheet_rows(files_of(spark, package(rows, strings), in_1904))),
         [
             (0, 2, 1, "Rich ", None, None),
             (0, 2, 2, "", None, None),
@@ -66,9 +68,10 @@ def test_broken_files_are_listed_and_give_no_cells(spark):
     cell = "<row><c><v>1</v></c></row>"
     broken = [None, b"", b"id\n1\n", good[:-30], good[:300] + bytes(len(good) - 900) + good[-600:]]
     broken += [package(cell + "<row>"), package(cell + '<row><c t="s"><v>5</v></c></row>')]
-    files = files_of(spark, good, *broken)
-    assert {row[0] for row in listed(sheet_cells(files))} == {0}
-    assert {row[0] for row in listed(unreadable_workbooks(files))} == set(range(1, len(broken) + 1))
+    warehouse = Warehouse.scratch(spark)
+    cells = inspect_workbooks(warehouse, files_of(spark, good, *broken))
+    assert {row[0] for row in listed(cells)} == {0}
+    assert {row[0] for row in listed(warehouse[UNREADABLE])} == set(range(1, len(broken) + 1))
 
 
 def test_csv_files_keep_text_and_order_for_other_readers(spark, tmp_path):

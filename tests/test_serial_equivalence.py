@@ -10,6 +10,7 @@ from tests.support.workbooks import cells_of
 from tillbook.jobs import calls, customers, uploads
 from tillbook.jobs.validated_load import validated_load
 from tillbook.plans.replay import replay_all
+from tillbook.quality.sheets import FAULTS
 from tillbook.queries import REPORTING_DATE, changes, loading, read, trial_warehouse
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources.tables import read_requests, read_table, read_tables
@@ -18,11 +19,6 @@ from tillbook.sources.warehouse import Warehouse
 CUSTOMER_CALLS = ("add_customer", "update_customer", "delete_customer")
 
 
-@pytest.fixture(params=["sample_data", "odd_data"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def replayed(data_dir: str, *request_types: str) -> tuple[serial.Database, list[tuple[dict, str]]]:
     tables = read_folder(data_dir)
     database = serial.Database(tables)
@@ -37,13 +33,15 @@ def loaded_files(data_dir: str, table: str, **options) -> dict:
 
 
 def assert_same_customers(warehouse: Warehouse, database: serial.Database) -> None:
-    """Generated ids are free, as long as they are the highest and rise with their requests."""
+    """The values of generated ids are free, as long as they rise with their requests."""
     stored = sorted(listed(warehouse["customers"]), key=lambda row: row[0])
-    expected = listed(database.rows("customers"))
-    named = sorted((row for row in expected if isinstance(row[0], int)), key=lambda row: row[0])
+    expected, named = listed(database.rows("customers")), database.tables["customers"]
+    assert_rows(
+        [row for row in stored if row[0] in named],
+        [row for row in expected if isinstance(row[0], int)],
+    )
     added = [row[1:] for row in expected if isinstance(row[0], str)]
-    assert stored[: len(named)] == named
-    assert [row[1:] for row in stored[len(named) :]] == added
+    assert [row[1:] for row in stored if row[0] not in named] == added
     assert len({row[0] for row in stored}) == len(stored)
 
 
@@ -166,6 +164,13 @@ def replayed_fully(data_dir: str) -> tuple[serial.Database, list[tuple]]:
     return database, fates
 
 
+def test_the_odd_chain_provokes_every_fate(odd_data):
+    assert {fate for *_, fate in replayed_fully(odd_data)[1]} == {
+        *("applied", "answered", "unknown", "invalid", "orphan", "skipped", "duplicate"),
+        *("has_orders", "blocked", "refused", "loaded", "out_of_stock", *FAULTS),
+    }
+
+
 def test_replaying_everything_gives_each_change_its_serial_fate(spark, sample_data):
     assert_rows(changes.replay_all_changes(spark, sample_data), replayed_fully(sample_data)[1])
 

@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import with_match
-from tillbook.operators.rows import aligned, first_per_key, union_all
+from tillbook.operators.rows import aligned, first_per_key, tally, union_all
 from tillbook.quality.rules import with_defaults
 from tillbook.schema import AUDIT_TABLES, RETAIL_TABLES, TABLES
 from tillbook.session import in_parallel
@@ -49,39 +48,27 @@ def load_if_absent(
 
     Each table is committed on its own, parents first, so a load that stopped can simply run
     again. If a key may repeat among the offered rows, `first_by` names the column whose lowest
-    value wins; the others are not counted.
+    value wins.
     """
 
-    def write_new_rows(name: str) -> tuple[Stored, dict[str, int]]:
+    def write_new_rows(name: str) -> Stored:
         table, rows = RETAIL_TABLES[name], tables[name]
         if not table.key:
             raise ValueError(f"{name} has no key by which to tell stored rows")
         if first_by:
             rows = first_per_key(rows, [table.key], first_by)
             rows = rows if first_by in table.columns else rows.drop(first_by)
-        stored = warehouse.get(name, rows.limit(0)).select(table.key)
-        counts = Observation()
-        offered = with_match(rows, table.key, stored, "stored").observe(
-            counts,
-            F.count_if(~F.col("stored")).alias("inserted"),
-            F.count_if("stored").alias("skipped"),
-        )
-        new_rows = _conformed(name, offered.where(~F.col("stored")).drop("stored"))
-        return warehouse.write(name, new_rows), counts.get
+        return warehouse.write(name, _conformed(name, warehouse.new_rows(name, rows, table.key)))
 
     parents_first = sorted(tables, key=list(RETAIL_TABLES).index)
-    report = []
-    for name, (written, counts) in in_parallel(warehouse.spark, write_new_rows, parents_first):
+    tallies = []
+    for name, written in in_parallel(warehouse.spark, write_new_rows, parents_first):
         warehouse.commit(append={name: written}, final=name == parents_first[-1])
-        report.append(
-            warehouse[name].agg(
-                F.lit(name).alias("table_name"),
-                F.lit(counts["inserted"]).cast("long").alias("inserted"),
-                F.lit(counts["skipped"]).cast("long").alias("skipped"),
-                F.count("*").alias("rows_after"),
-            )
-        )
-    return union_all(report)
+        inserted = written.read(warehouse.spark)
+        counts = tally(offered=tables[name], inserted=inserted, rows_after=warehouse[name])
+        tallies.append(counts.withColumn("table_name", F.lit(name)))
+    skipped = (F.col("offered") - F.col("inserted")).alias("skipped")
+    return union_all(tallies).select("table_name", "inserted", skipped, "rows_after")
 
 
 def _conformed(name: str, rows: DataFrame, today: date | None = None) -> DataFrame:

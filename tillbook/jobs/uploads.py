@@ -1,38 +1,29 @@
-"""Loading spreadsheets into the retail tables, each file wholly or not at all.
-
-Files count in the order of their file_id, which may be a number or a path. A file gets the first
-status that applies:
-
-unreadable    it is no complete XLSX file
-bad_header    its table is no target, or a column is unknown or repeated
-bad_type      a cell does not convert to its column's type
-bad_value     a key or required value is missing, or a range or length is broken
-orphan        a foreign key names no row
-duplicate     a key or unique value repeats, is stored, or came with an earlier loaded file
-out_of_stock  under the stock rule, an item finds less stock than its quantity
-loaded        none of these
-"""
-
-from collections.abc import Iterable, Mapping, Sequence
+"""Loading spreadsheets into the retail tables. `quality.files` says when a file is refused."""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.operators import allocation
-from tillbook.operators.joins import patched, reshuffled
+from tillbook.operators.joins import patched
 from tillbook.operators.rows import empty_rows, union_all
-from tillbook.quality.sheets import fault, typed_rows
-from tillbook.schema import RETAIL_TABLES, Table
+from tillbook.quality.files import judge_files, judge_misdirected_files, loaded_rows
+from tillbook.quality.sheets import typed_rows
+from tillbook.schema import RETAIL_TABLES, load_waves
 from tillbook.session import in_parallel
+from tillbook.sources import xlsx_reader
 from tillbook.sources.scratch import materialize, materialize_measured
 from tillbook.sources.warehouse import Warehouse
-from tillbook.sources.xlsx_reader import HEADER_ROW, read_workbook_files, sheet_rows, spread
 
 LOG = "upload_log"
 ORIGINS = "upload_origins"
 REJECTED = "rejected_workbooks"
+UNREADABLE = "unreadable_workbooks"
+
+_ORIGIN = StructType().add("target_table", "string").add("row_key", "long").add("file", "string")
 
 
 @dataclass(frozen=True)
@@ -47,6 +38,17 @@ class Upload:
     rows: Mapping[str, DataFrame]
 
 
+def inspect_workbooks(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
+    """Show the typed cells of each file's first sheet, whatever its columns, without loading it.
+
+    Files that cannot be read give no cells; they are listed in the table `unreadable_workbooks`.
+    """
+    rows = xlsx_reader.sheet_rows(xlsx_reader.spread(workbooks.select("file_id", "content")))
+    readable, unreadable = warehouse.split(UNREADABLE, rows, F.isnull("error"))
+    warehouse.commit(replace={UNREADABLE: unreadable.only(["file_id", "error"])})
+    return xlsx_reader.typed_cells(readable.read(warehouse.spark))
+
+
 def load_folder(
     warehouse: Warehouse,
     path: str,
@@ -59,16 +61,17 @@ def load_folder(
 
     They go into `table`, or if that is not given, into the table that their folder is named after.
     """
-    files = read_workbook_files(warehouse.spark, path)
+    files = xlsx_reader.read_workbook_files(warehouse.spark, path)
     target = F.lit(table) if table else F.element_at(F.split("path", "/"), -2)
     workbooks = files.select("path", target, "content").toDF("file_id", "target_table", "content")
+    targets = [table] if table else targets
     return load_workbooks(warehouse, workbooks, targets, today, guard_stock).files
 
 
 def load_workbooks(
     warehouse: Warehouse,
     workbooks: DataFrame,
-    targets: Iterable[str] = tuple(RETAIL_TABLES),
+    targets: Sequence[str] = tuple(RETAIL_TABLES),
     today: date | None = None,
     guard_stock: bool = False,
     chained: bool = False,
@@ -82,51 +85,38 @@ def load_workbooks(
     passed over, so a rerun adds nothing. `upload_origins` says which file brought each key, and
     `rejected_workbooks` keeps the refused files with their reason.
     """
-    spark = warehouse.spark
-    targets = [RETAIL_TABLES[name].name for name in targets]
-    is_target = F.col("target_table").isin(targets).eqNullSafe(True)
+    if unknown := sorted(set(targets) - RETAIL_TABLES.keys()):
+        raise ValueError(f"no retail table: {', '.join(unknown)}")
+    is_target = F.col("target_table").isin(list(targets)).eqNullSafe(True)
     workbooks, seen = materialize_measured(
-        spread(_not_yet_judged(warehouse, workbooks)),
-        targets=F.collect_set(F.when(is_target, F.col("target_table"))),
+        xlsx_reader.spread(_not_yet_judged(warehouse, workbooks)),
+        tables=F.collect_set(F.when(is_target, F.col("target_table"))),
         misdirected=F.count_if(~is_target),
     )
-    loaded: dict[str, DataFrame] = {}
-
-    def sheets(condition: Column) -> DataFrame:
-        return sheet_rows(workbooks.where(condition).select("file_id", "content"))
-
-    def visible(name: str) -> DataFrame:
-        """A table's rows, with `brought_by`: the file from which on they exist, null if stored."""
-        rows = warehouse.get(name, empty_rows(spark, RETAIL_TABLES[name].struct))
-        arrivals = workbooks.select("file_id").limit(0)
-        arrivals = loaded.get(name, arrivals) if chained else arrivals
-        arrivals = arrivals.withColumnRenamed("file_id", "brought_by")
-        return rows.unionByName(arrivals, allowMissingColumns=True)
+    misdirected = judge_misdirected_files(_sheets(workbooks, ~is_target))
+    verdicts = [materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)]
+    tables = {
+        name: warehouse[name] if name in warehouse else empty_rows(warehouse.spark, table.struct)
+        for name, table in RETAIL_TABLES.items()
+        if any(name in (target, *RETAIL_TABLES[target].parents) for target in seen["tables"])
+    }
 
     def judge(name: str) -> tuple[DataFrame, DataFrame]:
-        table = RETAIL_TABLES[name]
-        rows = typed_rows(sheets(F.col("target_table") == name), table, today)
-        involved = {name, *(field.parent for field in table.foreign_keys)}
-        tables = {name: visible(name) for name in involved}
-        return _judge_files(materialize(rows), table, tables, guard_stock and name == "order_items")
-
-    parents_first = [name for name in RETAIL_TABLES if name in seen["targets"]]
-    misdirected = _misdirected_files(sheets(~is_target))
-    verdicts = [materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)]
-    for wave in [[name] for name in parents_first] if chained else [parents_first]:
-        for name, (files, rows) in in_parallel(spark, judge, wave):
+        sheets = _sheets(workbooks, F.col("target_table") == name)
+        rows = materialize(typed_rows(sheets, RETAIL_TABLES[name], today))
+        files = judge_files(rows, RETAIL_TABLES[name], tables, guard_stock)
+        return files, loaded_rows(rows, files).drop("row_no")
+
+    loaded = {}
+    for wave in load_waves(seen["tables"]) if chained else [seen["tables"]]:
+        for name, (files, rows) in in_parallel(warehouse.spark, judge, wave):
             verdicts.append(files)
             loaded[name] = rows
+            if chained:
+                tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
 
     upload = Upload(union_all(verdicts), loaded)
-    changes = _records(upload, workbooks)
-    changes |= {name: rows.drop("file_id") for name, rows in loaded.items()}
-    replace = {}
-    if guard_stock and "order_items" in loaded:
-        products = warehouse["products"]
-        products = products.unionByName(changes.pop("products", products.limit(0)))
-        replace["products"] = _after_selling(products, loaded["order_items"])
-    warehouse.commit(replace=replace, append=changes)
+    _store(warehouse, upload, workbooks, guard_stock)
     return upload
 
 
@@ -139,103 +129,33 @@ def _not_yet_judged(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
     return warehouse.new_rows(LOG, files, *identity, "target_table")
 
 
-def _verdicts(rows: DataFrame) -> DataFrame:
-    """One row per file, 'loaded' unless one of its rows has a fault."""
-    worst = F.min("fault")
-    return rows.groupBy("file_id").agg(
-        F.coalesce(worst["status"], F.lit("loaded")).alias("status"),
-        worst["reason"].alias("reason"),
-        F.lit(None).cast("long").alias("short_product_id"),
-        F.when(worst.isNull(), F.count("*") - 1).otherwise(0).alias("rows_loaded"),
-    )
+def _sheets(workbooks: DataFrame, condition: Column) -> DataFrame:
+    return xlsx_reader.sheet_rows(workbooks.where(condition).select("file_id", "content"))
 
 
-def _misdirected_files(sheets: DataFrame) -> DataFrame:
-    no_target = F.lit("its table cannot be loaded")
-    first_fault = F.coalesce(fault("unreadable", F.col("error")), fault("bad_header", no_target))
-    return _verdicts(sheets.where(F.col("row_no") == HEADER_ROW).withColumn("fault", first_fault))
-
-
-def _judge_files(
-    rows: DataFrame, table: Table, tables: Mapping[str, DataFrame], guard_stock: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The verdict on each file for one table, and the rows of the files that load."""
-
-    def rows_of_loaded(files: DataFrame) -> DataFrame:
-        data = rows.where(F.col("row_no") > HEADER_ROW)
-        return data.join(files.where(F.col("status") == "loaded"), "file_id", "semi")
-
-    faults = [rows.select("file_id", "fault"), *_orphans(rows, table, tables)]
-    files = materialize(_verdicts(union_all(faults)))
-    if table.key:
-        products = tables["products"] if guard_stock else None
-        refusals = _refusals(rows_of_loaded(files), table, tables[table.name], products)
-        files = materialize(patched(files, "file_id", refusals.withColumn("rows_loaded", F.lit(0))))
-    return files, rows_of_loaded(files).select(*table.columns, "file_id")
-
-
-def _orphans(rows: DataFrame, table: Table, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    found = []
-    for field in table.foreign_keys:
-        parents = tables[field.parent].select(RETAIL_TABLES[field.parent].key, "brought_by")
-        in_time = F.isnull("brought_by") | (F.col("brought_by") < F.col("file_id"))
-        matches = (F.col(field.name) == F.col("parent_id")) & in_time
-        missing = rows.where(F.isnotnull(field.name))
-        missing = missing.join(parents.toDF("parent_id", "brought_by"), matches, "anti")
-        if field.parent == table.name:
-            same_file = rows.select("file_id", F.col(table.key).alias(field.name))
-            missing = missing.join(same_file, same_file.columns, "anti")
-        reason = F.lit(f"{field.name} is unknown")
-        found.append(missing.select("file_id", fault("orphan", reason).alias("fault")))
-    return found
-
-
-def _refusals(
-    rows: DataFrame, table: Table, stored: DataFrame, products: DataFrame | None
-) -> DataFrame:
-    """The sound files that lose a key or a unique value, or stock if `products` is given."""
-    demands = allocation.unique_demands(rows, "file_id", [table.key, *table.unique_columns], stored)
-    duplicate = {"status": F.lit("duplicate"), "reason": F.lit("a key or unique value is taken")}
-    if products is None:
-        return allocation.refused_demands(demands).toDF("file_id").withColumns(duplicate)
-
-    lines = _with_units_so_far(rows)
-    stock = lines.groupBy(F.col("file_id").alias("seq"), "resource", "product_id").agg(
-        F.max("units_so_far").alias("amount"), F.bool_or(F.isnull("quantity")).alias("lifts")
-    )
-    wanted = products.join(rows.groupBy("product_id").agg(F.sum("quantity")), "product_id")
-    scarce = wanted.where(F.col("stock") < F.col("sum(quantity)")).select("product_id", "stock")
-    stock = stock.join(reshuffled(scarce.toDF("product_id", "capacity")), "product_id")
-    unmet = allocation.unmet_demands(demands.unionByName(stock.select(demands.columns)))
-    unmet = unmet.withColumnRenamed("seq", "file_id")
-
-    is_short = F.col("units_so_far") > F.col("capacity")
-    causes = unmet.join(lines, ["file_id", "resource"], "left").groupBy("file_id")
-    causes = causes.agg(
-        F.bool_and(F.isnotnull("product_id")).alias("only_stock"),
-        F.min_by("product_id", F.when(is_short, F.col("row_no"))).alias("first_short"),
-    )
-    out_of_stock = {
-        "status": F.lit("out_of_stock"),
-        "reason": F.format_string("not enough stock of product %d", "first_short"),
-        "short_product_id": F.col("first_short"),
+def _store(warehouse: Warehouse, upload: Upload, workbooks: DataFrame, guard_stock: bool) -> None:
+    judged = workbooks.join(upload.files, "file_id").drop("file_id")
+    refused = judged.where(F.col("status") != "loaded")
+    append = {name: rows.drop("file_id") for name, rows in upload.rows.items()} | {
+        LOG: judged.drop("content"),
+        REJECTED: refused.select("file", "target_table", "status", "reason", "content"),
+        ORIGINS: union_all([empty_rows(warehouse.spark, _ORIGIN), *_origins(upload)]),
     }
-    return causes.select(
-        "file_id",
-        *(
-            F.when(F.col("only_stock"), value).otherwise(duplicate.get(name)).alias(name)
-            for name, value in out_of_stock.items()
-        ),
-    )
+    replace = {}
+    if guard_stock and "order_items" in append:
+        nothing = empty_rows(warehouse.spark, RETAIL_TABLES["products"].struct)
+        products = warehouse.get("products", nothing).unionByName(append.pop("products", nothing))
+        replace["products"] = _after_selling(products, append["order_items"])
+    warehouse.commit(replace=replace, append=append)
 
 
-def _with_units_so_far(items: DataFrame) -> DataFrame:
-    """Add the units of its product that a file has taken down to each row; null after a null."""
-    down_to_here = Window.partitionBy("file_id", "product_id").orderBy("row_no")
-    tracked = F.bool_and(F.isnotnull("quantity")).over(down_to_here)
-    units = F.when(tracked, F.sum("quantity").over(down_to_here))
-    details = {"units_so_far": units, "resource": allocation.resource("product_id", "stock")}
-    return items.where(F.isnotnull("product_id")).withColumns(details)
+def _origins(upload: Upload) -> list[DataFrame]:
+    file = F.col("file_id").cast("string")
+    return [
+        rows.select(F.lit(name), RETAIL_TABLES[name].key, file).toDF(*_ORIGIN.names)
+        for name, rows in upload.rows.items()
+        if RETAIL_TABLES[name].key
+    ]
 
 
 def _after_selling(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -244,22 +164,3 @@ def _after_selling(products: DataFrame, items: DataFrame) -> DataFrame:
     left = (F.col("stock") - F.col("units")).alias("stock")
     stock = products.join(sold, "product_id").select("product_id", left)
     return patched(products, "product_id", stock)
-
-
-def _records(upload: Upload, workbooks: DataFrame) -> dict[str, DataFrame]:
-    """The rows to append to the log, the quarantine and the table of origins."""
-    judged = workbooks.join(upload.files, "file_id").drop("file_id")
-    refused = judged.where(F.col("status") != "loaded")
-    records = {
-        LOG: judged.drop("content"),
-        REJECTED: refused.select("file", "target_table", "status", "reason", "content"),
-    }
-    no_origins = judged.select("target_table", "rows_loaded", "file").limit(0)
-    origins = [
-        rows.select(F.lit(name), RETAIL_TABLES[name].key, F.col("file_id").cast("string"))
-        for name, rows in upload.rows.items()
-        if RETAIL_TABLES[name].key
-    ]
-    columns = ("target_table", "row_key", "file")
-    records[ORIGINS] = union_all(rows.toDF(*columns) for rows in [no_origins, *origins])
-    return records

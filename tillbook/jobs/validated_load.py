@@ -1,6 +1,6 @@
 """Loading raw tables so that every declared rule holds in the warehouse."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tillbook.operators.joins import reshuffled, with_match
 from tillbook.operators.rows import union_all
 from tillbook.quality.checks import faulty_keys
 from tillbook.quality.rules import bad_value
-from tillbook.schema import RETAIL_TABLES, Table
+from tillbook.schema import RETAIL_TABLES, Table, load_waves
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, materialize_counted
 from tillbook.sources.warehouse import Stored, Warehouse
@@ -38,10 +38,10 @@ def validated_load(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Dat
         table = RETAIL_TABLES[name]
         rows = _judge_values_and_keys(table, tables[name].select(table.columns))
         rows = _judge_contacts(table, rows)
-        parents = {parent: written[parent].read(spark) for parent in _parents(name)}
+        parents = {parent: written[parent].read(spark) for parent in table.parents}
         return warehouse.split(name, _judge_parents(table, rows, parents), F.isnull("outcome"))
 
-    for wave in _waves():
+    for wave in load_waves(RETAIL_TABLES):
         for name, (clean, rejected) in in_parallel(spark, sort_out, wave):
             written[name] = clean.only(RETAIL_TABLES[name].columns)
             written[f"rejected_{name}"] = rejected
@@ -55,21 +55,6 @@ def validated_load(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Dat
     return counted.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
 
 
-def _parents(name: str) -> set[str]:
-    return {field.parent for field in RETAIL_TABLES[name].foreign_keys} - {name}
-
-
-def _waves() -> Iterator[set[str]]:
-    """Groups of tables to load side by side: parents as they become ready, then all the rest."""
-    waiting = set().union(*map(_parents, RETAIL_TABLES))
-    childless = RETAIL_TABLES.keys() - waiting
-    while waiting:
-        ready = {name for name in waiting if not _parents(name) & waiting}
-        yield ready
-        waiting -= ready
-    yield childless
-
-
 def _failing(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
     """Give `outcome` to the rows that meet the condition and have none yet."""
     return rows.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))

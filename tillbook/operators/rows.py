@@ -21,6 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def tally(**tables: DataFrame) -> DataFrame:
+    """One row with the number of rows of each table, under its name."""
+    tagged = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return tagged.agg(*(F.count_if(F.col("name") == name).alias(name) for name in tables))
+
+
 def aligned(rows: DataFrame, struct: StructType) -> DataFrame:
     """Rows in the columns and types of `struct`, matched by name whatever the case.
 

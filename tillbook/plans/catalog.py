@@ -131,6 +131,7 @@ JOBS = {
     "initial_load": _change(_initial_load),
     "validated_load": _change(_validated_load),
     "load_items": _change(_load_items),
+    "inspect_xlsx": _change(uploads.inspect_workbooks, "workbooks"),
     "load_xlsx": _change(uploads.load_folder),
     "cluster_products": _change(layouts.cluster_products_by_name),
     "cluster_orders": _change(layouts.cluster_orders_by_customer),

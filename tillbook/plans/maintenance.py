@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.jobs import deletes, employees, stock, updates
 from tillbook.operators.diff import changed_cells
-from tillbook.operators.rows import add_column_if_missing, union_all
+from tillbook.operators.rows import add_column_if_missing, tally, union_all
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources.tables import requests_of
 from tillbook.sources.warehouse import Warehouse
@@ -76,19 +76,11 @@ def run_deletes(
     counts = []
     for step_no, (tables, (before, after)) in enumerate(zip(covered, states), start=1):
         for table in tables:
-            old = before.get(table, after[table].limit(0)).select(F.lit(True).alias("old"))
-            both = old.union(after[table].select(F.lit(False)))
-            rows_before, rows_after = F.count_if("old"), F.count_if(~F.col("old"))
-            counts.append(
-                both.agg(
-                    F.lit(step_no).alias("step_no"),
-                    F.lit(table).alias("table_name"),
-                    rows_before.alias("rows_before"),
-                    (rows_before - rows_after).alias("rows_deleted"),
-                    rows_after.alias("rows_after"),
-                )
-            )
-    return union_all(counts)
+            old, new = before.get(table, after[table].limit(0)), after[table]
+            step = {"step_no": F.lit(step_no), "table_name": F.lit(table)}
+            counts.append(tally(rows_before=old, rows_after=new).withColumns(step))
+    deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
+    return union_all(counts).select("step_no", "table_name", "rows_before", deleted, "rows_after")
 
 
 def _run_steps(

@@ -12,7 +12,6 @@ from tillbook.queries import REPORTING_DATE, trial_warehouse
 from tillbook.queries.lookups import ROW_COUNTS_SQL
 from tillbook.reports import lookups
 from tillbook.schema import RETAIL_TABLES
-from tillbook.sources import xlsx_reader
 from tillbook.sources.tables import read_table, read_tables
 from tillbook.sources.warehouse import Warehouse
 
@@ -86,13 +85,15 @@ LAYOUT_ORDERS_BY_CUSTOMER_DATE_SQL = "SELECT * FROM store_orders"
 
 def xlsx_read_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cells of every upload's first sheet, to inspect files before loading them."""
-    return xlsx_reader.sheet_cells(_spread_workbooks(spark, data_dir, "file_id"))
+    workbooks = read_table(spark, data_dir, "workbooks")
+    return uploads.inspect_workbooks(Warehouse.scratch(spark), workbooks)
 
 
 def xlsx_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that are no complete workbook, each with its error."""
-    workbooks = _spread_workbooks(spark, data_dir, "file_id", "file_name")
-    return xlsx_reader.unreadable_workbooks(workbooks)
+    warehouse = Warehouse.scratch(spark)
+    uploads.inspect_workbooks(warehouse, read_table(spark, data_dir, "workbooks"))
+    return warehouse[uploads.UNREADABLE]
 
 
 def xlsx_load_orders(spark: SparkSession, data_dir: str, today: date = REPORTING_DATE) -> DataFrame:
@@ -110,11 +111,6 @@ def xlsx_load_items_with_stock_guard(spark: SparkSession, data_dir: str) -> Data
     return files.select("file_id", status.alias("status"), "short_product_id", "rows_loaded")
 
 
-def _spread_workbooks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    workbooks = read_table(spark, data_dir, "workbooks").select(*columns, "content")
-    return xlsx_reader.spread(workbooks)
-
-
 def _load_uploads(spark: SparkSession, data_dir: str, table: str, **options) -> uploads.Upload:
     parents = [field.parent for field in RETAIL_TABLES[table].foreign_keys]
     warehouse = trial_warehouse(spark, data_dir, table, *parents)

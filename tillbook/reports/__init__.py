@@ -1 +1 @@
-"""Read-only reports: lazy functions from the retail tables to a result."""
+"""Read-only reports: functions from the retail tables to a result."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MONTH_LABELS, in_month, month_label
 from tillbook.functions.money import TOTAL, line_revenue, or_zero, total
+from tillbook.operators.joins import id_range
 
 
 def top_selling_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -41,8 +42,9 @@ def monthly_sales_report(
     stores: DataFrame, orders: DataFrame, items: DataFrame, year: int, month: int
 ) -> DataFrame:
     """Item revenue per store name in one month, highest first."""
+    orders = orders.where(in_month("order_date", year, month))
     # The month keeps few orders, so joining first discards most items before they are summed.
-    lines = items.join(orders.where(in_month("order_date", year, month)), "order_id")
+    lines = items.where(id_range(orders, "order_id")).join(orders, "order_id")
     by_store = lines.groupBy("store_id").agg(total(line_revenue()).alias("revenue"))
     return _by_name(by_store, stores, "store", "monthly_revenue").orderBy(
         F.desc_nulls_first("monthly_revenue"), "store_name"

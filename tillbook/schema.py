@@ -4,6 +4,7 @@ Parquet enforces none of these rules. They are declared here once, and the check
 deletes all derive their work from this declaration.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
 
@@ -75,6 +76,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> set[str]:
+        """The other tables that this one points to."""
+        return {field.parent for field in self.foreign_keys} - {self.name}
+
 
 def _key(name: str) -> Field:
     return Field(name, LongType(), key=True)
@@ -218,3 +224,15 @@ def children_of(parent: str, on_delete: OnDelete) -> list[tuple[Table, str]]:
         for field in table.foreign_keys
         if field.parent == parent and field.on_delete is on_delete
     ]
+
+
+def load_waves(names: Iterable[str]) -> Iterator[list[str]]:
+    """Groups of tables to load side by side: parents as they become ready, then all the rest."""
+    names = set(names)
+    waiting = {parent for name in names for parent in RETAIL_TABLES[name].parents} & names
+    childless = names - waiting
+    while waiting:
+        ready = {name for name in waiting if not RETAIL_TABLES[name].parents & waiting}
+        yield sorted(ready)
+        waiting -= ready
+    yield sorted(childless)

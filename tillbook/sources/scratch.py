@@ -12,8 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.sources.folder import TemporaryFolder
 
@@ -63,16 +62,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and take aggregates over them in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    """Materialize rows, and take the named aggregates over what was written."""
+    stored = materialize(rows)
+    return stored, dict(zip(measures, stored.agg(*measures.values()).collect()[0]))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize rows and count them in the same pass."""
-    stored, measured = materialize_measured(rows, count=F.count("*"))
-    return stored, measured["count"]
+    """Materialize rows, and count them from the files' footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -124,10 +124,8 @@ def cell_date(cell: Column) -> Column:
     return F.when(in_calendar, F.date_add(F.lit(_DAY_ZERO), F.floor(cell["day"]).cast("int")))
 
 
-def sheet_cells(workbooks: DataFrame) -> DataFrame:
-    """One row per filled cell: row_no, column_no and its text_value, number_value or date_value."""
-    kept = [*workbooks.drop("content").columns, "row_no"]
-    cells = sheet_rows(workbooks).select(*kept, F.explode("cells").alias("cell"))
+def typed_cells(rows: DataFrame) -> DataFrame:
+    """Sheet rows as one row per cell, with column_no and text_value, number_value or date_value."""
     cell = F.col("cell")
     values = {
         "column_no": cell["column_no"],
@@ -135,12 +133,8 @@ def sheet_cells(workbooks: DataFrame) -> DataFrame:
         "number_value": F.when(cell_date(cell).isNull(), cell["number"].try_cast("double")),
         "date_value": cell_date(cell),
     }
-    return cells.withColumns(values).drop("cell")
-
-
-def unreadable_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The files that are no complete workbook, each with the `error` that reading it gave."""
-    return sheet_rows(workbooks).where(F.isnotnull("error")).drop("row_no", "header", "cells")
+    cells = rows.withColumn("cell", F.explode("cells")).withColumns(values)
+    return cells.drop("header", "cells", "error", "cell")
 
 
 def read_xlsx(spark: SparkSession, path: str, struct: StructType) -> DataFrame:

@@ -1,5 +1,8 @@
 """Cleaning arriving payments, and matching them to arriving orders."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,7 +68,8 @@ def track_open_orders(
     any time after it. A payment record that is delivered again counts once. A paid order leaves
     the table, and a refund brings it back.
     """
-    paid = payments.where(F.isnotnull("order_id")).distinct().select("order_id", "amount")
+    records = payments.where(F.isnotnull("order_id")).mapInArrow(_thin_out, payments.schema)
+    paid = records.distinct().select("order_id", "amount")
     owed = orders.select("order_id", "total_amount")
     total_amount, paid_total = F.max("total_amount"), F.coalesce(F.sum("amount"), F.lit(0))
     balances = owed.unionByName(paid, allowMissingColumns=True).groupBy("order_id")
@@ -81,3 +85,10 @@ def track_open_orders(
         warehouse.commit(upsert={OPEN_ORDERS: change})
 
     return start(warehouse, OPEN_ORDERS, balances, apply, every, output_mode="update")
+
+
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies before the shuffle, which a stream's `distinct` would all send to one task."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
