@@ -48,11 +48,19 @@ def test_refreshing_twice_does_not_double_and_truncating_keeps_columns(spark):
     assert warehouse["monthly_sales"].isEmpty()
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark):
+    warehouse, figures = Warehouse.scratch(spark), frame(spark, "monthly_sales", [(1, "Jan")])
+    for _ in range(3):
+        loading.append_rows(warehouse, {"monthly_sales": figures})
+    loading.compact(warehouse, ["monthly_sales"])
+    assert [len(rows) for rows in stored_files(warehouse["monthly_sales"])] == [3]
+
+
 def test_loading_skips_stored_keys_and_lets_the_first_offer_win(spark):
     warehouse = stocked_warehouse(spark, stores=[(1, "stored")])
     offers = [(1, "ignored", 1), (2, "second", 3), (2, "first", 2)]
     offered = {"stores": frame(spark, "store_id long, name string, line int", offers)}
-    assert listed(loading.load_if_absent(warehouse, offered, "line")) == [("stores", 1, 1, 2)]
+    assert listed(loading.load_if_absent(warehouse, offered, "line")) == [("stores", 1, 2, 2)]
     assert_rows(warehouse["stores"].select("store_id", "name"), [(1, "stored"), (2, "first")])
 
 

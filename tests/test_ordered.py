@@ -4,14 +4,15 @@ import math
 import random
 from itertools import accumulate, groupby
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support.frames import assert_rows, configured, frame, listed, tiny_tasks
 from tests.support.serial import guarded_sums
-from tillbook.operators.balance import _Run, guarded_balance
+from tillbook.operators.balance import _guarded_sums, _Run, guarded_balance
 from tillbook.operators.ordered import numbered, with_running
 
 
@@ -99,6 +100,7 @@ def test_a_hot_key_is_walked_in_slices_with_the_serial_result(spark, opening, am
     assert len({task for turn, *_, task in rows if keys[turn] == 2}) >= 5
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-9, 9), min_size=1), st.integers(-5, 30), st.integers(-5, 30))
 def test_a_walk_predicts_other_openings_exactly_or_not_at_all(changes, walked_from, asked_for):
     steps = guarded_sums(walked_from, changes)
@@ -114,3 +116,18 @@ def test_a_walk_predicts_other_openings_exactly_or_not_at_all(changes, walked_fr
     )
     assert run.closing_from(walked_from) == before[-1]
     assert run.closing_from(asked_for) in (None, guarded_sums(asked_for, changes)[-1][1])
+
+
+AMOUNTS = st.one_of(st.integers(-9, 9), st.sampled_from([None, 2**31 - 1, -(2**31)]))
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(AMOUNTS, st.lists(AMOUNTS, min_size=1)), min_size=1))
+def test_summing_many_keys_at_once_equals_walking_each(accounts):
+    openings, runs = zip(*accounts)
+    changes = np.array([change for run in runs for change in run], dtype=float)
+    starts = np.cumsum([0, *map(len, runs[:-1])])
+    attempts, found = _guarded_sums(changes, starts, np.array(openings, dtype=float))
+    applied, expected = zip(*(step for account in accounts for step in guarded_sums(*account)))
+    np.testing.assert_array_equal(found, np.array(expected, dtype=float))
+    np.testing.assert_array_equal(~(attempts < 0), applied)

@@ -1,5 +1,6 @@
 """Runs of several jobs: checking them first, stopping, resuming, and the command line."""
 
+import inspect
 from decimal import Decimal
 
 import pytest
@@ -120,3 +121,22 @@ def test_the_command_line_lists_every_job(capsys):
     assert "export_monthly_revenue path=... [file_format=...]" in listing
     with pytest.raises(ValueError, match="must follow a job name"):
         parse_calls(["year=2024"])
+
+
+def test_the_command_line_explains_an_unknown_job(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["--warehouse", str(tmp_path), "lower_prices"])
+    assert "unknown job 'lower_prices'" in capsys.readouterr().err
+    assert list(tmp_path.iterdir()) == []
+
+
+def test_every_job_gets_its_tables_in_the_order_of_its_parameters():
+    table_of = {
+        "orders": "store_orders",
+        "items": "order_items",
+        "feed": "change_requests",
+        "figures": "monthly_sales",
+    }
+    for job in JOBS.values():
+        for parameter, source in zip(inspect.signature(job.function).parameters, job.inputs):
+            assert callable(source) or source == table_of.get(parameter, parameter)

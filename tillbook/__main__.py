@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Sequence
 
 from tillbook.plans.catalog import JOBS
-from tillbook.plans.runner import run_jobs
+from tillbook.plans.runner import check_calls, run_jobs
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
 
@@ -48,11 +48,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if not (arguments.warehouse and arguments.jobs):
         parser.error("give --warehouse and at least one job")
+    try:
+        calls = check_calls(parse_calls(arguments.jobs))
+    except ValueError as error:
+        parser.error(f"{error}; see --list")
 
     run = arguments.run or f"run-{uuid.uuid4().hex[:8]}"
     print(f"Starting {run}")
     warehouse = Warehouse(build_session(), arguments.warehouse)
-    for name, report in run_jobs(warehouse, run, parse_calls(arguments.jobs)).items():
+    for name, report in run_jobs(warehouse, run, calls).items():
         print(f"{name}, stored as report_{name}:")
         report.show(arguments.show)
 

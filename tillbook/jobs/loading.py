@@ -41,6 +41,11 @@ def truncate(warehouse: Warehouse, table: str) -> None:
     warehouse.commit(replace={table: Stored.of(warehouse[table].schema)})
 
 
+def compact(warehouse: Warehouse, tables: Sequence[str]) -> None:
+    """Rewrite tables that many small appends or upserts have scattered, in files of even size."""
+    warehouse.commit(replace={name: warehouse[name].hint("rebalance") for name in tables})
+
+
 def load_if_absent(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], first_by: str | None = None
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def load_if_absent(
 
     Each table is committed on its own, parents first, so a load that stopped can simply run
     again. If a key may repeat among the offered rows, `first_by` names the column whose lowest
-    value wins.
+    value wins; the other rows of that key count as skipped.
     """
 
     def write_new_rows(name: str) -> Stored:

@@ -21,6 +21,9 @@ CURVE_HALF_LIFE = 36
 STORE_HALF_LIFE = 12
 PRODUCT_HALF_LIFE = 36
 
+# Rare bulk orders lift a product's mean demand above its typical demand by about this many units.
+MEAN_OVER_MEDIAN = 0.5
+
 
 def forecast_store_revenue(
     stores: DataFrame, orders: DataFrame, items: DataFrame, start: date, months: int = 6
@@ -46,7 +49,8 @@ def forecast_product_demand(
     sales = _sales_before(start, orders, items.where(F.col("quantity") > 0))
     sales = sales.withColumn("amount", F.col("quantity"))
     shares, curve = _fit(sales, "product_id", months, PRODUCT_HALF_LIFE)
-    units = F.greatest(F.col("share") * sum(curve), F.lit(0.0)).alias("forecast_units")
+    typical = F.col("share") * sum(curve) - MEAN_OVER_MEDIAN
+    units = F.greatest(typical, F.lit(0.0)).alias("forecast_units")
     return products.join(shares, "product_id", "left").select("product_id", units)
 
 

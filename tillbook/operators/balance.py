@@ -12,7 +12,7 @@ and only the remaining slices are walked again.
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -150,25 +150,52 @@ def _walk_last_keys(
 def _walk(
     batches: Iterable[pa.RecordBatch], carried: _Carried
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Walk one sorted partition; yield each batch with its changes, attempted sums and balances.
-
-    Nulls arrive as NaN, which is never below zero and absorbs every later change.
-    """
-    current, balance = None, math.nan
+    """Walk one sorted partition; yield each batch with its changes, attempted sums and balances."""
+    last_key, last_balance = None, math.nan
     for batch in filter(len, batches):
         keys = batch["_key"].to_numpy()
         changes, openings = (
             batch[name].cast("float64").to_numpy(zero_copy_only=False)
             for name in ("_change", "opening")
         )
-        number = batch[SLICE][0].as_py() if carried else None
-        attempts, balances = [], []
-        for key, change, opening in zip(keys.tolist(), changes.tolist(), openings.tolist()):
-            if key != current:
-                current, balance = key, carried.get((number, key), opening)
-            attempt = balance + change
-            if not attempt < 0:
-                balance = attempt
-            attempts.append(attempt)
-            balances.append(balance)
-        yield batch, changes, np.array(attempts), np.array(balances)
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        openings, first_key = openings[starts], keys[0].item()
+        if first_key == last_key:
+            openings[0] = last_balance
+        elif carried:
+            openings[0] = carried.get((batch[SLICE][0].as_py(), first_key), openings[0])
+        attempts, balances = _guarded_sums(changes, starts, openings)
+        last_key, last_balance = keys[-1].item(), balances[-1]
+        yield batch, changes, attempts, balances
+
+
+def _guarded_sums(
+    changes: np.ndarray, starts: np.ndarray, openings: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The attempted sum and the balance at each row, for keys that begin at `starts`.
+
+    Up to a key's first refusal both are a plain running sum, so only the rows from there on are
+    taken one by one. Nulls are NaN, which is never below zero and absorbs every later change.
+    """
+    ends = np.append(starts[1:], len(changes))
+    key_of = np.repeat(np.arange(len(starts)), ends - starts)
+
+    def within_key(values: np.ndarray) -> np.ndarray:
+        sums = np.cumsum(values)
+        return sums - (sums - values)[starts][key_of]
+
+    attempts = openings[key_of] + within_key(np.nan_to_num(changes))
+    attempts[within_key(np.isnan(changes)) > 0] = math.nan
+    balances = attempts.copy()
+
+    short = np.flatnonzero(attempts < 0)
+    for first in short[np.unique(key_of[short], return_index=True)[1]]:
+        rest = slice(first, ends[key_of[first]])
+        left = (attempts[first] - changes[first]).item()
+        steps = np.array(list(accumulate(changes[rest].tolist(), _guarded_add, initial=left)))
+        attempts[rest], balances[rest] = steps[:-1] + changes[rest], steps[1:]
+    return attempts, balances
+
+
+def _guarded_add(balance: float, change: float) -> float:
+    return balance if balance + change < 0 else balance + change

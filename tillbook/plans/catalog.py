@@ -128,6 +128,7 @@ JOBS = {
     "append": _change(_append),
     "refresh": _change(_refresh),
     "truncate": _change(loading.truncate),
+    "compact": _change(loading.compact),
     "initial_load": _change(_initial_load),
     "validated_load": _change(_validated_load),
     "load_items": _change(_load_items),

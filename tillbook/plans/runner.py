@@ -31,7 +31,7 @@ def run_jobs(warehouse: Warehouse, run: str, calls: Sequence[Call]) -> dict[str,
     jobs do not run. Starting the same `run` again skips the jobs that it has finished. A job's
     report is stored as the table `report_<job>`.
     """
-    checked = [_checked(*((call, {}) if isinstance(call, str) else call)) for call in calls]
+    checked = check_calls(calls)
     for position, (name, options) in enumerate(checked, start=1):
         with scratch_scope(warehouse.spark):
             warehouse.once(f"{run}/{position} {name}", partial(_run, warehouse, name, options))
@@ -39,6 +39,11 @@ def run_jobs(warehouse: Warehouse, run: str, calls: Sequence[Call]) -> dict[str,
     return {name: warehouse[table] for name, table in tables.items() if table in warehouse}
 
 
+def check_calls(calls: Sequence[Call]) -> list[tuple[str, dict[str, object]]]:
+    """Each job's name and typed options; a ValueError if any of them will not do."""
+    return [_checked(call, {}) if isinstance(call, str) else _checked(*call) for call in calls]
+
+
 def _run(warehouse: Warehouse, name: str, options: Mapping[str, object]) -> None:
     report = JOBS[name].run(warehouse, **options)
     if report is not None:

@@ -70,10 +70,11 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=XLSX_NAMES).load(path)
     read = files.select(F.input_file_name().alias("path"), "content")
-    # Spark lists files without a single byte, but gives no row for them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.join(files.select(F.input_file_name().alias("path")), "path", "anti")
-    return read.unionByName(empty, allowMissingColumns=True)
+    # Spark's own listing has the files without a single byte, for which it gives no row. Fetching
+    # it as one string saves a call into the JVM for every file.
+    paths = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"path": paths.split(" ")})).where("path != ''")
+    return listed.join(read.hint("merge"), "path", "left")
 
 
 def spread(workbooks: DataFrame) -> DataFrame:

@@ -1,8 +1,5 @@
 """Cleaning arriving payments, and matching them to arriving orders."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +9,12 @@ from tillbook.operators.joins import id_range, with_match
 from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources.warehouse import Upsert, Warehouse
-from tillbook.streaming.runtime import start
+from tillbook.streaming.runtime import start, stored_rows_of
 
 PAYMENTS = RETAIL_TABLES["payments"]
 REJECTED = "rejected_payment_records"
 OPEN_ORDERS = "open_orders"
+LEDGER = "order_ledger"
 
 
 def load_payments(
@@ -42,15 +40,10 @@ def load_payments(
         reason = F.coalesce(bad_value(PAYMENTS), unknown).alias("reason")
         checked = with_match(batch, "order_id", orders, "known").select(*batch.columns, reason)
 
-        arrived = checked.where(F.isnull("reason")).withColumn("arrived", F.lit(True))
-        stored = warehouse.get("payments", batch.limit(0)).where(id_range(batch, "payment_id"))
-        best = (
-            arrived.unionByName(stored, allowMissingColumns=True)
-            .groupBy("payment_id")
-            .agg(F.min(preference).alias("best"), F.max("arrived").alias("arrived"))
-            .where("arrived")
-            .select("payment_id", "best.*")
-        )
+        valid = checked.where(F.isnull("reason")).drop("reason")
+        versions = valid.unionByName(stored_rows_of(warehouse, "payments", batch, "payment_id"))
+        best = versions.groupBy("payment_id").agg(F.min(preference).alias("best"))
+        best = best.select("payment_id", "best.*")
         warehouse.commit(
             upsert={"payments": Upsert(best.select(PAYMENTS.columns), ["payment_id"])},
             append={REJECTED: checked.where(F.isnotnull("reason"))},
@@ -64,31 +57,31 @@ def track_open_orders(
 ) -> StreamingQuery:
     """Keep the orders that are not fully paid in `open_orders`, with their open_amount.
 
-    Both streams feed one running aggregate per order, so a payment may come before its order or
-    any time after it. A payment record that is delivered again counts once. A paid order leaves
-    the table, and a refund brings it back.
+    Both streams are entered in the table `order_ledger`, and each batch adds up the entries of the
+    orders that it touches. So a payment may come before its order or any time after it, with no
+    state in memory. A payment record that is delivered again counts once. A paid order leaves the
+    table, and a refund brings it back.
     """
-    records = payments.where(F.isnotnull("order_id")).mapInArrow(_thin_out, payments.schema)
-    paid = records.distinct().select("order_id", "amount")
-    owed = orders.select("order_id", "total_amount")
     total_amount, paid_total = F.max("total_amount"), F.coalesce(F.sum("amount"), F.lit(0))
-    balances = owed.unionByName(paid, allowMissingColumns=True).groupBy("order_id")
-    balances = balances.agg(
-        total_amount.alias("total_amount"),
-        paid_total.cast(TOTAL).alias("paid_total"),
-        (total_amount - paid_total).cast(TOTAL).alias("open_amount"),
-    )
-
-    def apply(changed: DataFrame) -> None:
-        billed = changed.where(F.isnotnull("total_amount"))
-        change = Upsert(billed, ["order_id"], remove=F.col("open_amount") <= 0)
-        warehouse.commit(upsert={OPEN_ORDERS: change})
-
-    return start(warehouse, OPEN_ORDERS, balances, apply, every, output_mode="update")
 
+    def apply(batch: DataFrame) -> None:
+        entries = batch.unionByName(stored_rows_of(warehouse, LEDGER, batch, "order_id"))
+        balances = entries.distinct().groupBy("order_id")
+        balances = balances.agg(
+            total_amount.alias("total_amount"),
+            paid_total.cast(TOTAL).alias("paid_total"),
+            (total_amount - paid_total).cast(TOTAL).alias("open_amount"),
+        )
+        # Most orders are paid at once. Only those that were open need their removal written.
+        was_open = stored_rows_of(warehouse, OPEN_ORDERS, batch, "order_id").select("order_id")
+        is_paid = F.col("open_amount") <= 0
+        changed = with_match(balances, "order_id", was_open, "was_open")
+        changed = changed.where(F.col("was_open") | ~is_paid).drop("was_open")
+        warehouse.commit(
+            append={LEDGER: batch},
+            upsert={OPEN_ORDERS: Upsert(changed, ["order_id"], remove=is_paid)},
+        )
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop copies before the shuffle, which a stream's `distinct` would all send to one task."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+    owed = orders.select("order_id", "total_amount")
+    entries = owed.unionByName(payments, allowMissingColumns=True).where(F.isnotnull("order_id"))
+    return start(warehouse, OPEN_ORDERS, entries, apply, every)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.operators.joins import distinct_ids, id_range, reshuffled
 from tillbook.schema import TABLES
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.warehouse import Warehouse
@@ -29,6 +30,17 @@ def read_workbook_stream(spark: SparkSession, path: str, **options: object) -> D
     return reader.load(path).select("path", "content").toDF("file_id", "content")
 
 
+def stored_rows_of(warehouse: Warehouse, table: str, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table that share their `key` with the batch; none if there is no such table.
+
+    The scan skips the files outside the batch's id range, and only the matches go any further.
+    """
+    if table not in warehouse:
+        return batch.limit(0)
+    in_range = warehouse[table].where(id_range(batch, key))
+    return reshuffled(in_range.join(distinct_ids(batch, key), key, "semi"))
+
+
 def start(
     warehouse: Warehouse,
     name: str,
