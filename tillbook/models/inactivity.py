@@ -55,8 +55,9 @@ def _learn(examples: DataFrame) -> Column:
     stays small for any number of customers, and fitting it in a fixed order is reproducible.
     """
     cells = [(F.round(F.col(name) * 4) / 4).alias(name) for name in _FEATURES]
+    counts = examples.groupBy(*cells, "label").count()
     grid, seen = materialize_measured(
-        examples.groupBy(*cells, "label").count().repartition(1).sort(*_FEATURES, "label"),
+        counts.repartition(1).sortWithinPartitions(*_FEATURES, "label"),
         inactive=F.sum(F.col("label") * F.col("count")),
         customers=F.sum("count"),
     )

@@ -1,7 +1,6 @@
 """Shaping, combining and picking rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,12 @@ def empty_rows(spark: SparkSession, struct: StructType) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    first, *others = frames
+    if not others:
+        return first
+    # Spark analyses each union anew, so halving keeps the work for many tables near linear.
+    half = len(others) // 2
+    return union_all([first, *others[:half]]).unionByName(union_all(others[half:]))
 
 
 def tally(**tables: DataFrame) -> DataFrame:
