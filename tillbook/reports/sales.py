@@ -143,31 +143,27 @@ def top_products_per_store(
 def category_revenue_rollup(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per category and year, per category, and in total.
 
-    An order has one year, so once items are summed per order, counting rows counts distinct
-    orders and no distinct aggregate is needed. Orders span categories, so each item is summed a
-    second time under no category, for the total.
+    Items are first summed per order and category. An order has one year, so counting those rows
+    counts distinct orders, and counting only each order's first row does so for the total.
     """
     lines = items.join(products.select("product_id", "category"), "product_id")
-    per_order = lines.groupingSets(
-        [["order_id", "category"], ["order_id"]], "order_id", "category"
-    ).agg(
-        (F.grouping("category") == 1).alias("overall"),
-        F.sum("quantity").alias("units_sold"),
-        F.sum(line_revenue()).alias("revenue"),
+    per_order = lines.groupBy("order_id", "category").agg(
+        F.sum("quantity").alias("units_sold"), F.sum(line_revenue()).alias("revenue")
     )
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
     dated = per_order.join(orders.select("order_id", *year_and_month()), "order_id")
-    levels = dated.groupingSets(
-        [["overall", "category", "year"], ["overall", "category"]], "overall", "category", "year"
-    ).agg(
-        (F.grouping("year") == 1).alias("all_years"),
-        F.count("*").alias("order_count"),
-        F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units_sold"),
-        or_zero(total("revenue")).alias("revenue"),
-    )
-    overall, all_years = F.col("overall"), F.col("all_years")
+    overall, all_years = F.grouping("category") == 1, F.grouping("year") == 1
     level = F.when(overall, "total").when(all_years, "category").otherwise("category_year")
-    return levels.where(all_years | ~overall).select(
-        level.alias("level"), "category", "year", "order_count", "units_sold", "revenue"
+    return (
+        dated.withColumn("is_first", is_first)
+        .rollup("category", "year")
+        .agg(
+            level.alias("level"),
+            F.when(overall, F.count_if("is_first")).otherwise(F.count("*")).alias("order_count"),
+            F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units_sold"),
+            or_zero(total("revenue")).alias("revenue"),
+        )
+        .select("level", "category", "year", "order_count", "units_sold", "revenue")
     )
 
 
