@@ -122,7 +122,7 @@ def test_items_load_together_only_if_all_fit_but_alone_as_far_as_stock_goes(spar
     warehouse = stocked_warehouse(spark, products=products(rake=10))
     assert listed(stock.load_items_together(warehouse, items)) == [(1, 1, 7, 4)]
     assert warehouse.version == 1
-    stock.load_items_each(warehouse, items)
+    assert [stock.load_items_each(warehouse, items).count() for _ in range(2)] == [5, 3]
     assert (ids(warehouse["order_items"]), stock_of(warehouse)) == ([0, 2], {1: 0})
     assert ids(warehouse[stock.REJECTED_ITEMS]) == [1, 3, 4]
 

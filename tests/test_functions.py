@@ -121,3 +121,26 @@ def test_parents_are_declared_before_their_children():
     names = list(RETAIL_TABLES)
     for position, table in enumerate(RETAIL_TABLES.values()):
         assert all(field.parent in names[: position + 1] for field in table.foreign_keys)
+
+
+def test_declared_value_rules():
+    fields = {f"{name}.{f.name}": f for name, table in RETAIL_TABLES.items() for f in table.fields}
+    short = {name: f.max_length for name, f in fields.items() if f.max_length not in (None, 255)}
+    assert short == {
+        "employees.role": 100,
+        "products.category": 100,
+        "payments.payment_method": 50,
+        "customers.phone": 20,
+        "suppliers.phone": 20,
+    }
+    assert {name: f.minimum for name, f in fields.items() if f.minimum is not None} == {
+        "employees.salary": 0,
+        "products.price": 0,
+        "products.stock": 0,
+        "store_orders.total_amount": 0,
+        "order_items.quantity": 1,
+        "order_items.price": 0,
+        "payments.amount": 0,
+    }
+    unique = {name for name, f in fields.items() if f.unique}
+    assert unique == {"customers.email", "customers.phone", "suppliers.phone"}

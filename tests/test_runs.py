@@ -99,6 +99,17 @@ def test_a_failed_job_stops_the_run_and_a_restart_skips_finished_ones(spark):
     assert listed(reports["raise_prices"]) == [(1, "TV", 220, 440)]
 
 
+def test_a_stop_before_the_report_neither_repeats_the_job_nor_shows_an_old_one(spark, monkeypatch):
+    warehouse = stocked_warehouse(spark, products=[TELEVISION])
+    run_jobs(warehouse, "May", ["raise_prices"])
+    commit = warehouse.commit
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "commit", lambda **changes: stop(commit(**changes)))
+        run_jobs(warehouse, "June", ["raise_prices"])
+    assert run_jobs(warehouse, "June", ["raise_prices"]) == {}
+    assert price_in(warehouse) == 121
+
+
 def test_the_command_line_runs_jobs_with_typed_options(spark, odd_data, tmp_path, capsys):
     main(
         [

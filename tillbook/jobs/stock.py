@@ -60,15 +60,19 @@ def restock(warehouse: Warehouse, shipments: DataFrame) -> DataFrame:
 def load_items_each(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     """Store the items that the stock rule accepts, reduce stock, and set the others aside.
 
-    Returns every item's order_item_id, product_id, status and stock_after.
+    Items that are stored already are passed over, so a rerun takes no stock twice. Returns every
+    other item's order_item_id, product_id, status and stock_after.
     """
     spark, products = warehouse.spark, warehouse["products"]
-    decisions = inventory.item_decisions(aligned(items, ITEMS.struct), products)
+    decisions = inventory.item_decisions(_new_items(warehouse, items), products)
     accepted, refused = warehouse.split("order_items", decisions, F.col("status") == "accepted")
     stock = final_stock(accepted.read(spark), "order_item_id")
+    set_aside = refused
+    if REJECTED_ITEMS in warehouse:
+        set_aside = warehouse.new_rows(REJECTED_ITEMS, refused.read(spark), ITEMS.key)
     warehouse.commit(
         replace={"products": patched(products, "product_id", stock)},
-        append={"order_items": accepted.only(ITEMS.columns), REJECTED_ITEMS: refused},
+        append={"order_items": accepted.only(ITEMS.columns), REJECTED_ITEMS: set_aside},
     )
     decided = accepted.read(spark).unionByName(refused.read(spark))
     return decided.select("order_item_id", "product_id", "status", "stock_after")
@@ -79,7 +83,7 @@ def load_items_together(warehouse: Warehouse, items: DataFrame) -> DataFrame:
 
     Returns each product's first shortfall. If there is any, nothing was changed.
     """
-    shortfalls = inventory.first_shortfalls(items, warehouse["products"])
+    shortfalls = inventory.first_shortfalls(_new_items(warehouse, items), warehouse["products"])
     shortfalls, found = materialize_counted(shortfalls)
     if not found:
         load_items_each(warehouse, items)
@@ -116,3 +120,7 @@ def final_stock(decisions: DataFrame, order: str) -> DataFrame:
     """The product_id and last `stock` of each product with an applied or accepted decision."""
     effective = decisions.where(F.col("status").isin("applied", "accepted"))
     return effective.groupBy("product_id").agg(F.max_by("stock_after", order).alias("stock"))
+
+
+def _new_items(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    return warehouse.new_rows(ITEMS.name, aligned(items, ITEMS.struct), ITEMS.key)

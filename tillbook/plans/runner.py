@@ -29,14 +29,17 @@ def run_jobs(warehouse: Warehouse, run: str, calls: Sequence[Call]) -> dict[str,
 
     All names and options are checked before anything changes. A job that fails raises, and later
     jobs do not run. Starting the same `run` again skips the jobs that it has finished. A job's
-    report is stored as the table `report_<job>`.
+    report is stored as the table `report_<job>` after its changes; a stop in between loses only it.
     """
-    checked = check_calls(calls)
-    for position, (name, options) in enumerate(checked, start=1):
+    reports = {}
+    for position, (name, options) in enumerate(check_calls(calls), start=1):
+        step, table = f"{run}/{position} {name}", f"report_{name}"
         with scratch_scope(warehouse.spark):
-            warehouse.once(f"{run}/{position} {name}", partial(_run, warehouse, name, options))
-    tables = {name: f"report_{name}" for name, _ in checked}
-    return {name: warehouse[table] for name, table in tables.items() if table in warehouse}
+            version = warehouse.once(step, partial(_run, warehouse, name, options, table))
+        left = warehouse.as_of(version)
+        if left.counter(table) == version:
+            reports[name] = left[table]
+    return reports
 
 
 def check_calls(calls: Sequence[Call]) -> list[tuple[str, dict[str, object]]]:
@@ -44,10 +47,11 @@ def check_calls(calls: Sequence[Call]) -> list[tuple[str, dict[str, object]]]:
     return [_checked(call, {}) if isinstance(call, str) else _checked(*call) for call in calls]
 
 
-def _run(warehouse: Warehouse, name: str, options: Mapping[str, object]) -> None:
+def _run(warehouse: Warehouse, name: str, options: Mapping[str, object], table: str) -> None:
     report = JOBS[name].run(warehouse, **options)
     if report is not None:
-        warehouse.commit(replace={f"report_{name}": report})
+        # The counter says which version wrote the report, so an older one is never taken for it.
+        warehouse.commit(replace={table: report}, counters={table: warehouse.version + 1})
 
 
 def _checked(name: str, options: Mapping[str, object]) -> tuple[str, dict[str, object]]:

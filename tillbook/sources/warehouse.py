@@ -124,7 +124,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return Warehouse(self.spark, self.location, version)
 
     def counter(self, name: str) -> int:
-        """The last value committed for an id counter, 0 at first."""
+        """The last value committed for a counter, such as that of generated ids; 0 at first."""
         return self._counters.get(name, 0)
 
     def new_rows(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
