@@ -106,7 +106,7 @@ def _chain_heads(claims: DataFrame, party: str, limit: int) -> DataFrame:
     groups = linked_groups(claims, party, "resource").toDF(party, "component")
     places = queued.groupBy(place).count().join(groups, party, "left")
     places = with_running(
-        places.withColumn("component", F.coalesce("component", party)),
+        materialize(places.withColumn("component", F.coalesce("component", party))),
         "component",
         ["turn", granted.desc(), party],
         {"ahead": ("sum", F.col("count"))},
