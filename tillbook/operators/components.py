@@ -1,12 +1,10 @@
-"""Groups of rows that are linked through shared values, by chains of any length."""
+"""Groups of nodes that are linked by chains of any length."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.forest import climb
 from tillbook.operators.joins import reshuffled
-from tillbook.session import task_rows
 from tillbook.sources.scratch import materialize, materialize_counted
 
 
@@ -18,36 +16,29 @@ def linked_groups(holdings: DataFrame, node: str, value: str) -> DataFrame:
     """
     holders = holdings.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("_last"))
     shared = reshuffled(holders.where(F.col("low") < F.col("_last")))
-    edges = holdings.join(shared, value).select("low", F.col(node).alias("high"))
-    return materialize(_components(edges))
+    return connected_components(holdings.join(shared, value).select("low", node))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """Merge every node into its lowest neighbour until the edges that are left fit one task."""
-    edges, size = materialize_counted(edges.where(F.col("low") < F.col("high")).distinct())
-    if size <= task_rows(edges.sparkSession):
-        return edges.groupBy().applyInPandas(_label, edges.toDF("node", "component").schema)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label the ends of `edges`, two columns of ids: `node` and `component`, the lowest node.
+
+    Each pass merges every node into its lowest neighbour, until no edge is left. Any two passes
+    at least halve the nodes that still have an edge. Loops and edges with a null end are ignored.
+    """
+    edges, size = _distinct_edges(edges)
+    if not size:
+        return edges.toDF("node", "component")
 
     ends = edges.select("high", "low").union(edges.select("low", F.lit(None)))
     links = ends.groupBy("high").agg(F.min("low")).toDF("node", "parent")
     tops = climb(materialize(links)).select("node", "above")
     merged = edges.join(tops.toDF("low", "_one"), "low").join(tops.toDF("high", "_other"), "high")
-    merged = merged.select(F.least("_one", "_other"), F.greatest("_one", "_other"))
-    labels = materialize(_components(merged.toDF("low", "high"))).toDF("above", "component")
+    labels = connected_components(merged.select("_one", "_other")).toDF("above", "component")
     component = F.coalesce("component", "above").alias("component")
-    return tops.join(labels, "above", "left").select("node", component)
-
-
-def _label(edges: pd.DataFrame) -> pd.DataFrame:
-    parent = {}
+    return materialize(tops.join(labels, "above", "left").select("node", component))
 
-    def top(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for low, high in zip(edges["low"].tolist(), edges["high"].tolist()):
-        first, second = sorted((top(low), top(high)))
-        parent[second] = first
-    return pd.DataFrame({"node": list(parent), "component": [top(node) for node in parent]})
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    ends = ("one", "other")
+    ordered = edges.toDF(*ends).select(F.least(*ends), F.greatest(*ends)).toDF("low", "high")
+    return materialize_counted(ordered.where(F.col("low") < F.col("high")).distinct())
