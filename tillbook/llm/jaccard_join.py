@@ -120,9 +120,10 @@ class _GroupedJoin:
         self._texts = materialize(suspects.withColumn("text", ascii_lower(F.col("text"))))
 
     def documents(self) -> DataFrame:
-        """Every document's doc_id, n_shingles and variant."""
+        """Every document's doc_id, n_shingles and variant. One without shingles is its own."""
         joined = self._sets.join(self._variants.select("digest", "variant"), "digest")
-        return joined.select("doc_id", F.col("size").alias("n_shingles"), "variant")
+        variant = F.when(F.col("size") > 0, F.col("variant")).otherwise(F.col("doc_id"))
+        return joined.select("doc_id", F.col("size").alias("n_shingles"), variant.alias("variant"))
 
     def likely_pairs(self) -> DataFrame:
         """Each member with its head, and each head with the leader of most of its tokens."""
@@ -191,9 +192,14 @@ class _GroupedJoin:
         def find_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             batch = by_tile_and_size(batch)
             labels, units = batch["label"].to_numpy(), batch.select(["unit", "blocks"])
-            found = candidate_pairs(batch, threshold, lambda a, b: labels[a] != labels[b])
-            for one, other, _ in found:
-                yield pa.record_batch(units.take(one).columns + units.take(other).columns, names)
+            asks = batch["asks"].to_numpy(zero_copy_only=False)
+
+            def wanted(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+                return (asks[one] != asks[other]) & (labels[one] != labels[other])
+
+            for one, other, _ in candidate_pairs(batch, threshold, wanted):
+                low, high = np.where(labels[one] < labels[other], (one, other), (other, one))
+                yield pa.record_batch(units.take(low).columns + units.take(high).columns, names)
 
         return map_tiles(tiles, find_pairs, ", ".join(f"{name} long" for name in names)).distinct()
 
