@@ -94,22 +94,25 @@ def encode(
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    # Plain arrays, so that executors need not import this package to unpickle them.
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((vars(vocabulary.index), vocabulary.spellings))
     added = StructType.fromDDL(_ENCODED)
     alternatives_type = to_arrow_type(added["alternatives"].dataType)
     carry = list(carry)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays, spellings = shared.value
         for batch in text_batches(batches, 2**21):
             texts = batch["text"].cast(pa.string())
-            found = _Segmentation(shared.value.index, texts)
+            found = _Segmentation(PieceIndex(**arrays), texts)
             ids = pack_lists(found.ids, found.id_offsets, texts.is_null())
             columns = [
                 ids,
                 pa.array(np.diff(found.id_offsets)),
                 pa.array(found.scores / SCORE_UNIT),
                 pa.array(list(found.alternatives(n_best - 1)), alternatives_type),
-                pc.equal(_spelt(ids, shared.value.spellings), texts).fill_null(True),
+                pc.equal(_spelt(ids, spellings), texts).fill_null(True),
             ]
             yield pa.record_batch(batch.select(carry).columns + columns, carry + added.names)
 
