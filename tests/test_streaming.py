@@ -8,14 +8,15 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.frames import arrow_table, assert_rows, listed, stocked_warehouse
+from tests.support.frames import arrow_table, assert_rows, frame, listed, stocked_warehouse
 from tests.support.workbooks import workbook
 from tillbook.jobs import customers, uploads
 from tillbook.schema import TABLES
+from tillbook.sources.stored import FOLDERS_PER_TIER, Partitioning
 from tillbook.sources.tables import REQUEST_ARGUMENTS
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import payments, people, revenue, stock
-from tillbook.streaming.runtime import read_table_stream, read_workbook_stream
+from tillbook.streaming.runtime import read_table_stream
 
 JUNE, JULY = date(2025, 6, 1), date(2025, 7, 1)
 
@@ -84,6 +85,14 @@ def test_a_resent_shipment_counts_once_even_if_it_would_pass_now(landing):
     assert_rows(stock.restock_summary(warehouse), [(1, 2, 1, 12), (2, 0, 0, None)])
 
 
+def test_streamed_stock_may_outgrow_an_int(landing):
+    far = 7 * Partitioning("id").span
+    products = [{"product_id": 1, "stock": 3}, {"product_id": far, "stock": 5}]
+    stream = landing(stock.restock, ["shipments"], products=products)
+    warehouse = stream.deliver([(1, 1, 2_000_000_000), (2, 1, 2_000_000_000)])
+    assert_rows(stock.restock_summary(warehouse), [(1, 2, 0, 4_000_000_003), (far, 0, 0, 5)])
+
+
 def test_daily_revenue_takes_late_orders_after_a_mistyped_date(landing):
     stream = landing(revenue.track_daily_revenue, ["store_orders"], stores=[(1,)])
     stream.deliver([(1, None, 1, JUNE, Decimal(5)), (2, None, 1, date(2052, 6, 1))])
@@ -142,7 +151,7 @@ def test_each_deleted_employee_is_logged_once(landing):
     )
 
 
-def test_contacts_stay_reserved_across_batches_and_repeats_change_nothing(landing):
+def test_contacts_stay_reserved_across_batches_and_repeats_change_nothing(spark, landing):
     stored = [(1, "Al", "a", "1", "X"), (2, "Bo", "b", "2", "X")]
     stream = landing(people.update_customers, ["change_requests"], customers=stored)
 
@@ -158,6 +167,10 @@ def test_contacts_stay_reserved_across_batches_and_repeats_change_nothing(landin
     )
     assert_rows(warehouse[customers.REJECTED].select("request_id"), zip([3, 4, 5, 6]))
 
+    warehouse.commit(append={"customers": frame(spark, "customers", [(3, "Cy", "z", "9", "X")])})
+    log = stream.deliver([update(7, 2, "z", "2"), update(8, 3, "y", "9")])[people.UPDATE_LOG]
+    assert_rows(log.where("request_id > 6"), [(7, 2, "duplicate"), (8, 3, "applied")])
+
 
 def test_each_landed_workbook_is_loaded_once(spark, tmp_path):
     location = stocked_warehouse(spark, customers=[(1, "Al", "a", "1", "X")]).location
@@ -168,13 +181,53 @@ def test_each_landed_workbook_is_loaded_once(spark, tmp_path):
     for files in deliveries:
         for name, rows in files.items():
             (tmp_path / name).write_bytes(workbook(TABLES["customers"].columns, *rows))
-        warehouse, landed = Warehouse(spark, location), read_workbook_stream(spark, str(tmp_path))
-        people.load_workbook_stream(warehouse, landed).awaitTermination()
+        warehouse = Warehouse(spark, location)
+        people.load_workbook_stream(warehouse, str(tmp_path)).awaitTermination()
     assert_rows(warehouse["customers"].select("name"), [("Al",), ("Bo",), ("Cy",)])
     fates = warehouse[uploads.LOG].orderBy("file").select("status")
     assert listed(fates) == [("loaded",), ("duplicate",)] * 2
 
 
+def test_empty_files_are_quarantined_even_if_nothing_else_arrives(spark, tmp_path):
+    warehouse = stocked_warehouse(spark, customers=[])
+    good = workbook(TABLES["customers"].columns, [1, "Al", "a", "1", "X"])
+    for files in ({"1 é.xlsx": b""}, {"2 é.xlsx": good, "3.xlsx": b""}):
+        for name, content in files.items():
+            (tmp_path / name).write_bytes(content)
+        people.load_workbook_stream(warehouse, str(tmp_path)).awaitTermination()
+        assert warehouse[uploads.LOG].count() == len(list(tmp_path.iterdir()))
+    assert listed(warehouse[uploads.REJECTED].select("status")) == [("unreadable",)] * 2
+    assert warehouse["customers"].count() == 1
+
+
+def test_forty_batches_with_late_rows_touch_only_their_own_partitions(spark, tmp_path, monkeypatch):
+    span, batches = Partitioning("id").span, range(2, 42)
+    warehouse = stocked_warehouse(spark, store_orders=[(n * span,) for n in range(42)])
+    for n in batches:
+        on_time, late, invalid = (n * span, n * span), (n, 0), (None, 0)
+        rows = [(*ids, Decimal(1), "Card", JUNE) for ids in (on_time, late, invalid)]
+        pq.write_table(arrow_table(TABLES["payments"].struct, rows), tmp_path / f"{n}.parquet")
+
+    files_read, near = [], warehouse.near
+
+    def recording(*arguments):
+        rows = near(*arguments)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(warehouse, "near", recording)
+    arriving = read_table_stream(spark, str(tmp_path), "payments", maxFilesPerTrigger=1)
+    payments.load_payments(warehouse, arriving).awaitTermination()
+
+    states = [warehouse.as_of(warehouse.version - back) for back in range(len(batches))]
+    files = [set(state["payments"].inputFiles()) for state in states]
+    assert max(files_read) == 2 and len(files[0]) == 41
+    assert all(len(new - old) == 2 and len(old - new) == 1 for new, old in zip(files, files[1:]))
+    log_folders = {Path(file).parent for file in warehouse[payments.REJECTED].inputFiles()}
+    assert len(log_folders) < 2 * FOLDERS_PER_TIER
+    assert (warehouse["payments"].count(), warehouse[payments.REJECTED].count()) == (80, 40)
+
+
 def test_a_stream_can_keep_running(spark, tmp_path):
     warehouse = stocked_warehouse(spark, stores=[(1,)])
     orders = read_table_stream(spark, str(tmp_path), "store_orders")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support.frames import assert_rows, frame, listed
 from tillbook.sources import scratch
-from tillbook.sources import warehouse as warehouse_module
+from tillbook.sources.stored import FOLDERS_PER_TIER, Partitioning
 from tillbook.sources.warehouse import Upsert, Warehouse
 
 PAIRS = "id long, label string"
+BY_ID = Partitioning("id", span=1, partitions=4)
 
 
 @pytest.fixture
@@ -54,18 +55,34 @@ def test_appending_matches_columns_by_name(spark, warehouse):
         warehouse.commit(append={"pairs": frame(spark, "colour string", [])})
 
 
-def test_upserts_overwrite_remove_and_are_folded_in(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_overwrite_and_remove(spark, warehouse):
     expected = {1: "a", 2: "b"}
     for changes in ({2: "x", 3: "c"}, {1: None, 3: "y"}, {1: "back", 2: None}, {9: None}):
         rows = frame(spark, PAIRS, changes.items())
-        warehouse.commit(upsert={"pairs": Upsert(rows, ["id"], remove=F.isnull("label"))})
+        warehouse.commit(upsert={"pairs": Upsert(rows, ["id"], F.isnull("label"), BY_ID)})
         expected = {key: label for key, label in (expected | changes).items() if label}
         assert_rows(reopened(warehouse)["pairs"], expected.items())
     warehouse.commit(append={"pairs": frame(spark, PAIRS, [(2, "again")])})
     assert_rows(warehouse["pairs"], [*expected.items(), (2, "again")])
 
 
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, warehouse):
+    pairs = frame(spark, PAIRS, [(key, "x") for key in (None, -1, *range(8))])
+    warehouse.commit(replace={"pairs": warehouse.write("pairs", pairs, BY_ID)})
+    nearby = reopened(warehouse).near("pairs", frame(spark, PAIRS, [(3,), (3,)]), "id")
+    assert_rows(nearby.select("id"), [(-1,), (3,), (7,)])
+    assert_rows(warehouse["pairs"], pairs)
+
+
+def test_appended_folders_are_merged_but_the_first_is_left_alone(spark, warehouse):
+    first = set(warehouse["pairs"].inputFiles())
+    for number in range(3, 3 + 2 * FOLDERS_PER_TIER + 1):
+        warehouse.commit(append={"pairs": frame(spark, PAIRS, [(number, "x")])})
+    files = set(reopened(warehouse)["pairs"].inputFiles())
+    assert first < files and len(files - first) == 3
+    assert_rows(warehouse["pairs"].select("id"), zip(range(1, number + 1)))
+
+
 def test_split_gives_an_empty_side_its_columns(spark, warehouse):
     kept, other = warehouse.split("pairs", warehouse["pairs"], F.col("id") > 0)
     assert (kept.read(spark).count(), other.read(spark).count()) == (2, 0)

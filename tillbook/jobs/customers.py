@@ -6,7 +6,7 @@ Requests have one row per request_id, which is also the order in which they coun
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.allocation import refused_demands, resources_of, unique_demands
+from tillbook.operators.allocation import refused_demands, resource, resources_of, unique_demands
 from tillbook.operators.joins import distinct_ids, patched, reshuffled, with_match
 from tillbook.operators.ordered import numbered
 from tillbook.operators.rows import union_all
@@ -67,7 +67,13 @@ def add_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def update_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Overwrite customers' details. Returns request_id, customer_id and `judge_updates`' status."""
     customers = warehouse["customers"]
-    decisions = judge_updates(requests, customers, customers)
+    held = union_all(
+        customers.join(distinct_ids(requests, name), name, "semi").select(
+            "customer_id", resource(name).alias("resource")
+        )
+        for name in CONTACTS
+    )
+    decisions = judge_updates(requests, customers, held)
     applied = decisions.where(F.col("status") == "applied").select(CUSTOMERS.columns)
     warehouse.commit(
         replace={"customers": patched(customers, "customer_id", applied)},
@@ -91,25 +97,25 @@ def delete_customers_without_orders(warehouse: Warehouse, requests: DataFrame) -
     return decisions
 
 
-def judge_updates(requests: DataFrame, customers: DataFrame, holders: DataFrame) -> DataFrame:
+def judge_updates(requests: DataFrame, customers: DataFrame, held: DataFrame) -> DataFrame:
     """Add the `status` of each update request, and the `reason` if it is invalid.
 
     unknown     there is no such customer
     invalid     a value is missing or too long
-    duplicate   another customer has the email or phone in `holders`, or asked for it earlier
+    duplicate   another customer holds the email or phone, or asked for it earlier
     superseded  a later request of the same customer also got this far
     applied     none of these
 
-    Contacts that an update gives up are not handed on within the batch, so the result is unique
-    whichever of its requests take effect.
+    `held` has the customer_id and `resource` of each holder of a requested contact. Contacts that
+    an update gives up are not handed on within the batch, so the result is unique whichever of its
+    requests take effect.
     """
     requests = with_match(requests, "customer_id", customers.select("customer_id"), "known")
     requests = materialize(requests.withColumn("reason", bad_value(CUSTOMERS, CUSTOMER_DETAILS)))
     is_sound = F.col("known") & F.isnull("reason")
 
     asked = resources_of(requests.where(is_sound), CONTACTS, "customer_id", "request_id")
-    held = resources_of(holders, CONTACTS, "customer_id", F.lit(-(2**63)).alias("request_id"))
-    held = held.join(distinct_ids(asked, "resource"), "resource", "semi")
+    held = held.withColumn("request_id", F.lit(-(2**63)))
     # A contact is contested from the moment that a second customer turns up with it. Spark keeps
     # only the first two rows of a contact in each task before it shuffles them for the window.
     contested = (
@@ -152,10 +158,15 @@ def with_new_ids(
     return numbered(additions, "request_id", "customer_id", after)
 
 
-def quarantine(warehouse: Warehouse, decisions: DataFrame, *also: str) -> dict[str, DataFrame]:
-    """What to append to set requests aside, once each: invalid, duplicate and `also` those."""
+def refused_requests(decisions: DataFrame, *also: str) -> DataFrame:
+    """The requests to set aside, with their details: invalid, duplicate and `also` those."""
     refused = decisions.where(F.col("status").isin("invalid", "duplicate", *also))
-    refused = refused.select("request_id", *CUSTOMERS.columns, "status", "reason")
+    return refused.select("request_id", *CUSTOMERS.columns, "status", "reason")
+
+
+def quarantine(warehouse: Warehouse, decisions: DataFrame, *also: str) -> dict[str, DataFrame]:
+    """What to append to set the `refused_requests` aside, once each."""
+    refused = refused_requests(decisions, *also)
     return {REJECTED: warehouse.new_rows(REJECTED, refused, "request_id")}
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.operators.cascade import Cascade
 from tillbook.operators.ordered import numbered
 from tillbook.schema import AUDIT_TABLES
-from tillbook.sources.warehouse import Stored, Warehouse
+from tillbook.sources.stored import Stored
+from tillbook.sources.warehouse import Warehouse
 
 AUDIT = AUDIT_TABLES["employee_audit"]
 AUDIT_COUNTER = "audit_id"

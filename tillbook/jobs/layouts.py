@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.warehouse import Stored, Warehouse
+from tillbook.sources.stored import Stored
+from tillbook.sources.warehouse import Warehouse
+
+# A bucket of this many orders fills roughly one Parquet block.
+ORDERS_PER_BUCKET = 8_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 2**16
 
 
 def cluster_products_by_name(warehouse: Warehouse, files: int | None = None) -> DataFrame:
@@ -23,12 +29,12 @@ def cluster_orders_by_customer(
 ) -> DataFrame:
     """Rewrite the orders bucketed by customer and sorted by date, as a named catalog table.
 
-    A lookup of one customer opens one bucket, and a join by customer needs no shuffle. There is
-    one bucket per core unless `buckets` is given. Tasks get ranges of the bucket order, not whole
-    buckets, so a customer with a large share of the orders is written by many tasks.
+    A lookup of one customer opens one bucket, and a join by customer needs no shuffle. Unless it is
+    given, the number of `buckets` follows that of the orders. Tasks get ranges of the bucket order,
+    not whole buckets, so a customer with a large share of the orders is written by many tasks.
     """
     spark, orders = warehouse.spark, warehouse["store_orders"]
-    buckets = buckets or spark.sparkContext.defaultParallelism
+    buckets = buckets or bucket_count(orders.count())
     bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
     path = warehouse.new_path("store_orders")
     if spark.catalog.tableExists(table_name):
@@ -43,3 +49,9 @@ def cluster_orders_by_customer(
     )
     warehouse.commit(replace={"store_orders": Stored.of(orders.schema, path)})
     return spark.table(table_name)
+
+
+def bucket_count(orders: int) -> int:
+    """A power of two, so that tables of different sizes still line up in a join."""
+    needed = 1 << (max(orders - 1, 0) // ORDERS_PER_BUCKET).bit_length()
+    return min(max(needed, MIN_BUCKETS), MAX_BUCKETS)

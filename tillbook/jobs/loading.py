@@ -10,7 +10,8 @@ from tillbook.operators.rows import aligned, first_per_key, tally, union_all
 from tillbook.quality.rules import with_defaults
 from tillbook.schema import AUDIT_TABLES, RETAIL_TABLES, TABLES
 from tillbook.session import in_parallel
-from tillbook.sources.warehouse import Stored, Warehouse
+from tillbook.sources.stored import Partitioning, Stored
+from tillbook.sources.warehouse import Warehouse
 
 BASE_TABLES = ("stores", "employees", "suppliers", "customers", "products", "store_orders")
 
@@ -42,10 +43,18 @@ def truncate(warehouse: Warehouse, table: str) -> None:
 
 
 def compact(warehouse: Warehouse, tables: Sequence[str]) -> None:
-    """Rewrite tables that many small appends or upserts have scattered, in files of even size."""
+    """Rewrite tables that many small appends have scattered, in files of even size."""
     warehouse.commit(replace={name: warehouse[name].hint("rebalance") for name in tables})
 
 
+def partition(warehouse: Warehouse, table: str, key: str, span: int, partitions: int) -> None:
+    """Rewrite a table in ranges of `span` keys, to size the partitions that streams work on."""
+    if min(span, partitions) < 1:
+        raise ValueError("span and partitions must be at least 1")
+    by = Partitioning(key, span, partitions)
+    warehouse.commit(replace={table: warehouse.write(table, warehouse[table], by)})
+
+
 def load_if_absent(
     warehouse: Warehouse, tables: Mapping[str, DataFrame], first_by: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import line_revenue, total
 from tillbook.operators.joins import distinct_ids, id_batches, id_range
 from tillbook.reports.sales import year_and_month
+from tillbook.sources.stored import Partitioning
 from tillbook.sources.warehouse import Upsert, Warehouse
 
 REVENUE = "monthly_revenue"
@@ -77,5 +78,5 @@ def _book(
         F.sum("priced_count").alias("priced_count"),
         F.when(F.sum("priced_count") > 0, total("monthly_revenue")).alias("monthly_revenue"),
     )
-    change = Upsert(merged, _MONTH, remove=F.col("item_count") == 0)
+    change = Upsert(merged, _MONTH, F.col("item_count") == 0, Partitioning("year", span=1))
     warehouse.commit(append={ledger: written}, upsert={REVENUE: change}, final=final)

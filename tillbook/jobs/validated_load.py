@@ -13,7 +13,8 @@ from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES, Table, load_waves
 from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, materialize_counted
-from tillbook.sources.warehouse import Stored, Warehouse
+from tillbook.sources.stored import Stored
+from tillbook.sources.warehouse import Warehouse
 
 
 def validated_load(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> DataFrame:

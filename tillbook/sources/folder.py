@@ -1,14 +1,19 @@
 """Listing, renaming and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+# The parts and markers that this process has added, by path and modification time.
+_own_files: set[tuple[str, int]] = set()
+
 
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,6 +30,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def partitions(self) -> dict[int, str]:
+        """The paths of the sub-folders that Spark names `<column>=<number>`, in numeric order."""
+        found = {int(name.partition("=")[2]): name for name in self.names() if "=" in name}
+        return {number: f"{self.path}/{found[number]}" for number in sorted(found)}
+
     def size(self, name: str) -> int:
         """The length of a file in bytes."""
         return self._files.getFileStatus(self._entry(name)).getLen()
@@ -53,6 +63,41 @@ class Folder:
         if not self._files.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
+    def add_parts(self, write: Callable[[str], None], prefix: str, extension: str) -> None:
+        """Add the files that `write` puts at a given path, as `<prefix>-<number>.<extension>`."""
+        draft = TemporaryFolder(self._spark, self.path)
+        try:
+            written = Folder(self._spark, f"{draft.path}/parts")
+            write(written.path)
+            parts = [name for name in written.names() if name.startswith("part-")]
+            for number, name in enumerate(sorted(filter(written.size, parts), key=_part_position)):
+                new_name = f"{prefix}-{number:07d}.{extension}"
+                self.rename(f"{written.path}/{name}", new_name)
+                _own_files.add(self._identity(new_name))
+        finally:
+            draft.discard()
+
+    def add_marker(self, name: str) -> None:
+        """Add an empty file."""
+        self._files.create(self._entry(name), False).close()
+        _own_files.add(self._identity(name))
+
+    def withdraw(self, name: str, archive: "Folder") -> None:
+        """Take a file out of the folder.
+
+        Only one that this process has added is deleted. Any other is kept in `archive`.
+        """
+        if (identity := self._identity(name)) in _own_files:
+            self._files.delete(self._entry(name), False)
+            _own_files.remove(identity)
+        else:
+            self._files.mkdirs(archive._location)
+            self.rename(name, f"{archive.path}/{name}")
+
+    def _identity(self, name: str) -> tuple[str, int]:
+        status = self._files.getFileStatus(self._entry(name))
+        return f"{self.path}/{name}", status.getModificationTime()
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)
 
@@ -69,3 +114,9 @@ class TemporaryFolder(Folder):
         """Remove the folder now."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+def _part_position(name: str) -> tuple[int, int]:
+    """Spark names its files part-<partition>-<job>-c<counter>.<extension>."""
+    pieces = name.partition(".")[0].split("-")
+    return int(pieces[1]), int(pieces[-1].removeprefix("c"))

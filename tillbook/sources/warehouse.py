@@ -4,81 +4,51 @@ Parquet files cannot be updated, and a job often changes several tables at once.
 its results to new folders with Spark's ordinary writer and then publishes one small JSON file
 that says which folders now make up each table. A job that fails before that has changed nothing,
 and DataFrames read earlier stay valid. Nothing is ever overwritten or deleted.
+
+A table that a stream keeps has one folder per range of keys. A batch reads, and writes anew, only
+the folders in which its keys fall.
 """
 
 import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from dataclasses import replace as changed
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import reshuffled
-from tillbook.operators.rows import aligned, empty_rows, last_per_key
+from tillbook.operators.rows import aligned
 from tillbook.schema import TABLES
 from tillbook.session import in_parallel
 from tillbook.sources.folder import Folder
-from tillbook.sources.scratch import scratch_path
+from tillbook.sources.scratch import materialize, scratch_path
+from tillbook.sources.stored import Part, Partitioning, Stored
 from tillbook.sources.tables import table_path
 
-# Upserts write only the changed rows; after this many the table is rewritten in one piece.
-MAX_PENDING_UPSERTS = 16
-
-
-@dataclass(frozen=True)
-class Stored:
-    """The folders of one table: its rows, and later upserts that override them by key."""
-
-    schema: dict
-    paths: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    @classmethod
-    def of(cls, struct: StructType, *paths: str) -> "Stored":
-        return cls(struct.toNullable().jsonValue(), list(paths))
-
-    @property
-    def struct(self) -> StructType:
-        return StructType.fromJson(self.schema)
-
-    def only(self, columns: Sequence[str]) -> "Stored":
-        """The same folders, showing fewer columns."""
-        return changed(self, schema=StructType([self.struct[name] for name in columns]).jsonValue())
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        if self.paths:
-            rows = spark.read.schema(self.struct).parquet(*self.paths).select(self.struct.names)
-        else:
-            rows = empty_rows(spark, self.struct)
-        if not self.upserts:
-            return rows
-        marked = self.struct.add("_version", "long").add("_removed", "boolean")
-        changes = spark.read.schema(marked).parquet(*self.upserts)
-        latest = last_per_key(changes, self.key, "_version").where(~F.col("_removed"))
-        untouched = rows.join(changes, self.key, "left_anti")
-        return reshuffled(latest.select(rows.columns).unionByName(untouched))
-
 
 @dataclass(frozen=True)
 class Upsert:
-    """One row per non-null key, to insert or overwrite, or to remove where `remove` holds."""
+    """One whole row per non-null key, to insert or overwrite, or to remove where `remove` holds.
+
+    The table is partitioned `by` a function of the key; by default, by the key's first column.
+    """
 
     rows: DataFrame
     key: Sequence[str]
     remove: Column | None = None
+    by: Partitioning | None = None
 
 
 @dataclass(frozen=True)
 class Step:
-    """A finished step of a run, with the warehouse version that it left."""
+    """A finished step of a run, with the warehouse version that it left and its options."""
 
     serial: int
     version: int
+    options: str = ""
 
 
 class Warehouse(Mapping[str, DataFrame]):
@@ -95,10 +65,10 @@ class Warehouse(Mapping[str, DataFrame]):
         state = {"tables": {}, "counters": {}, "steps": {}}
         if self.version:
             state = json.loads(self._folder.read_text(_commit_file(self.version)))
-        self._tables = {name: Stored(**entry) for name, entry in state["tables"].items()}
+        self._tables = {name: Stored.from_json(entry) for name, entry in state["tables"].items()}
         self._steps = {name: Step(**entry) for name, entry in state["steps"].items()}
         self._counters: dict[str, int] = state["counters"]
-        self._running: tuple[str, int] | None = None
+        self._running: tuple[str, int, str] | None = None
         self._lock = threading.RLock()
 
     @classmethod
@@ -127,6 +97,21 @@ class Warehouse(Mapping[str, DataFrame]):
         """The last value committed for a counter, such as that of generated ids; 0 at first."""
         return self._counters.get(name, 0)
 
+    def changed_at(self, name: str) -> int:
+        """The version that last wrote to a table."""
+        return self._tables[name].version
+
+    def near(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The partitions of a table into which `rows` fall by `key`.
+
+        A table that is not partitioned by that key yet is rewritten first, once.
+        """
+        with self._lock:
+            if not self._tables[name].is_partitioned_by(key):
+                self._publish({name: self.write(name, self[name], Partitioning(key))}, {}, None)
+            stored = self._tables[name]
+        return stored.within(stored.partitioning.numbers_in(rows)).read(self.spark)
+
     def new_rows(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
         """The rows whose key is not in the table `name`; all of them if there is no such table."""
         if name not in self:
@@ -135,8 +120,8 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def unused_folders(self) -> list[str]:
         """The written folders that this version does not need, while no job is running."""
-        used = {path for table in self._tables.values() for path in table.paths + table.upserts}
-        used |= {path.partition("/kept=")[0] for path in used}
+        used = {part.path for table in self._tables.values() for part in table.parts}
+        used |= {path.rpartition("/")[0] for path in used}
         tables = Folder(self.spark, f"{self.location}/tables")
         folders = [Folder(self.spark, f"{tables.path}/{name}") for name in tables.names()]
         written = [f"{folder.path}/{name}" for folder in folders for name in folder.names()]
@@ -159,11 +144,17 @@ class Warehouse(Mapping[str, DataFrame]):
         """An unused folder for files of the table `name`."""
         return f"{self.location}/tables/{name}/{uuid.uuid4().hex}"
 
-    def write(self, name: str, rows: DataFrame) -> Stored:
-        """Write rows for the table `name`, ready to commit."""
+    def write(self, name: str, rows: DataFrame, by: Partitioning | None = None) -> Stored:
+        """Write rows for the table `name`, in one folder or partitioned, ready to commit."""
         path = self.new_path(name)
-        rows.write.parquet(path)
-        return Stored.of(rows.schema, path)
+        if by is None:
+            rows.write.parquet(path)
+            return Stored.of(rows.schema, path)
+        dealt = rows.withColumn("key_range", by.number()).hint("rebalance", "key_range")
+        dealt.write.partitionBy("key_range").parquet(path)
+        written = Folder(self.spark, path).partitions()
+        parts = tuple(Part(folder, number) for number, folder in written.items())
+        return changed(Stored.of(rows.schema), parts=parts, partitioning=by)
 
     def split(self, name: str, rows: DataFrame, keep: Column) -> tuple[Stored, Stored]:
         """Write rows in one pass as those that satisfy `keep` and the others, ready to commit."""
@@ -204,28 +195,37 @@ class Warehouse(Mapping[str, DataFrame]):
             written = dict(in_parallel(self.spark, write, changes))
             self._publish(written, counters or {}, self._running if final else None)
 
-    def once(self, name: str, job: Callable[[], object], serial: int = 0) -> int:
+    def once(self, name: str, job: Callable[[], object], serial: int = 0, options: str = "") -> int:
         """Run `job` unless the step `name` has reached `serial`; return the version it left.
 
         The step is recorded by the job's own commit, so a stop can never apply it twice. A job
         that commits several times either wraps each commit in a nested step, or is safe to repeat
-        and makes only its last commit final.
+        and makes only its last commit final. If the step finished with other `options`, skipping
+        it would be wrong, and that is an error.
         """
         with self._lock:
-            outer = self._running
-            name = f"{outer[0]}/{name}" if outer else name
-            if not self._finished(name, serial):
-                self._running = (name, serial)
+            outer, step = self._running, (self.step_name(name), serial, options)
+            if not self.has_finished(name, serial):
+                self._running = step
                 try:
                     job()
                 finally:
                     self._running = outer
-            if not self._finished(name, serial):
-                self._publish({}, {}, (name, serial))
-            return self._steps[name].version
+            if not self.has_finished(name, serial):
+                self._publish({}, {}, step)
+            done = self._steps[step[0]]
+        if done.options != options:
+            raise ValueError(f"step {step[0]!r} has already run with the options {done.options}")
+        return done.version
+
+    def step_name(self, name: str) -> str:
+        """The full name of a step, which starts with that of the step in progress, if any."""
+        with self._lock:
+            return f"{self._running[0]}/{name}" if self._running else name
 
-    def _finished(self, name: str, serial: int) -> bool:
-        return name in self._steps and self._steps[name].serial >= serial
+    def has_finished(self, name: str, serial: int = 0) -> bool:
+        done = self._steps.get(self.step_name(name))
+        return done is not None and done.serial >= serial
 
     def _replace(self, name: str, rows: DataFrame | Stored) -> Stored:
         return rows if isinstance(rows, Stored) else self.write(name, rows)
@@ -233,30 +233,47 @@ class Warehouse(Mapping[str, DataFrame]):
     def _append(self, name: str, rows: DataFrame | Stored) -> Stored:
         if name not in self:
             return self._replace(name, rows)
-        stored = self._tables[name]
-        if stored.upserts:
-            stored = self.write(name, self[name])
+        stored = self._with_small_folders_merged(name, self._tables[name])
+        if isinstance(rows, Stored) and stored.partitioning:
+            rows = rows.read(self.spark)
         if isinstance(rows, DataFrame):
-            rows = aligned(rows, stored.struct)
-        return changed(stored, paths=stored.paths + self._replace(name, rows).paths)
+            rows = self.write(name, aligned(rows, stored.struct), stored.partitioning)
+        return stored.with_parts([*stored.parts, *(part._replace(tier=0) for part in rows.parts)])
+
+    def _with_small_folders_merged(self, name: str, stored: Stored) -> Stored:
+        due = stored.due_for_merging()
+        if not due.parts:
+            return stored
+        written = self.write(name, due.read(self.spark).hint("rebalance"), stored.partitioning)
+        tiers = {part.partition: part.tier + 1 for part in due.parts}
+        merged = (part._replace(tier=tiers[part.partition]) for part in written.parts)
+        return stored.with_parts([*stored.without(due).parts, *merged])
 
     def _upsert(self, name: str, change: Upsert) -> Stored:
-        stored = self._tables.get(name) or Stored.of(change.rows.schema)
-        if len(stored.upserts) >= MAX_PENDING_UPSERTS:
-            stored = self.write(name, self[name])
-        removed = F.lit(False) if change.remove is None else change.remove.eqNullSafe(True)
-        marks = {"_version": F.lit(self.version + 1).cast("long"), "_removed": removed}
-        written = self.write(name, aligned(change.rows, stored.struct).withColumns(marks))
-        return changed(stored, upserts=stored.upserts + written.paths, key=list(change.key))
+        """Write anew the partitions that the rows fall into. The rows may have wider types."""
+        key, by = list(change.key), change.by or Partitioning(change.key[0])
+        rows = materialize(change.rows)
+        stored = touched = self._tables.get(name) or Stored.of(rows.schema)
+        if stored.is_partitioned_by(by.key):
+            by = stored.partitioning
+            touched = stored.within(by.numbers_in(rows))
+        stays = F.lit(True) if change.remove is None else ~change.remove.eqNullSafe(True)
+        merged = touched.read(self.spark).join(rows, key, "anti").unionByName(rows.where(stays))
+        written = self.write(name, merged.select(stored.struct.names), by)
+        return written.with_parts([*stored.without(touched).parts, *written.parts])
 
     def _publish(
-        self, tables: dict[str, Stored], counters: Mapping[str, int], step: tuple[str, int] | None
+        self,
+        tables: dict[str, Stored],
+        counters: Mapping[str, int],
+        step: tuple[str, int, str] | None,
     ) -> None:
         with self._lock:
             version = self.version + 1
-            tables = self._tables | tables
+            stamped = {name: changed(table, version=version) for name, table in tables.items()}
+            tables = self._tables | stamped
             counters = {**self._counters, **counters}
-            steps = self._steps | ({step[0]: Step(step[1], version)} if step else {})
+            steps = self._steps | ({step[0]: Step(step[1], version, step[2])} if step else {})
             state = {"tables": tables, "counters": counters, "steps": steps}
             self._folder.create_text(_commit_file(version), json.dumps(state, default=asdict))
             self.version, self._tables = version, tables

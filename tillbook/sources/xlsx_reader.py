@@ -21,9 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.operators.rows import aligned
+from tillbook.sources.scratch import materialize
 
 HEADER_ROW = 1
-XLSX_NAMES = "*.[xX][lL][sS][xX]"
+WORKBOOK_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][lL][sS][xX]"}
 
 # The day from which spreadsheets count, and how much later workbooks in "1904" mode start.
 _DAY_ZERO = date(1899, 12, 30)
@@ -65,21 +66,45 @@ _SHEET_ROW = pa.schema(
 _ROWS_PER_BATCH = 10_000
 
 
+def file_uri() -> Column:
+    """The URI of a scanned file as `file_id`, spelt as in Spark's listing. Filters on it prune."""
+    return F.regexp_replace("_metadata.file_path", "^([^/]+):/(?!/)", "$1:///").alias("file_id")
+
+
 def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
-    """The XLSX files at or below `path`: their `path` and `content`, which is null if empty."""
-    reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=XLSX_NAMES).load(path)
-    read = files.select(F.input_file_name().alias("path"), "content")
-    # Spark's own listing has the files without a single byte, for which it gives no row. Fetching
-    # it as one string saves a call into the JVM for every file.
-    paths = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
-    listed = spark.createDataFrame(pa.table({"path": paths.split(" ")})).where("path != ''")
-    return listed.join(read.hint("merge"), "path", "left")
+    """The XLSX files at or below `path`: their URI as file_id, and content, null if empty."""
+    files = spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path)
+    return files.select(file_uri(), "content").unionByName(_empty_among(files))
+
+
+def empty_workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """Those of `read_workbook_files` that have not a single byte."""
+    return _empty_among(spark.read.format("binaryFile").options(**WORKBOOK_FILES).load(path))
+
+
+def _empty_among(files: DataFrame) -> DataFrame:
+    """Spark lists empty files but scans no row for them, so they are the listed less the scanned.
+
+    The listing goes from Spark's own file index to the executors without passing through Python.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    index = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    paths = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(index)).rdd()
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listed.toDF(), spark).toDF("file_id")
+    empty = listed.join(files.select(file_uri()), "file_id", "anti")
+    return materialize(empty).withColumn("content", F.lit(None).cast("binary"))
 
 
 def spread(workbooks: DataFrame) -> DataFrame:
-    """Share files among all cores by `file_id`. Unpacking costs far more than their size shows."""
-    return workbooks.repartition(workbooks.sparkSession.sparkContext.defaultParallelism, "file_id")
+    """Deal files to all cores if their scan, which Spark cuts by bytes, would leave some idle.
+
+    Unpacking costs far more than their size shows. Large input is not shuffled.
+    """
+    cores = workbooks.sparkSession.sparkContext.defaultParallelism
+    if workbooks.rdd.getNumPartitions() >= cores:
+        return workbooks
+    return workbooks.repartition(cores, "file_id")
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
@@ -138,12 +163,14 @@ def typed_cells(rows: DataFrame) -> DataFrame:
     return cells.drop("header", "cells", "error", "cell")
 
 
-def read_xlsx(spark: SparkSession, path: str, struct: StructType) -> DataFrame:
-    """The rows below the header of the workbooks at `path`, with columns taken by position.
+def read_xlsx(
+    spark: SparkSession, path: str, struct: StructType, prefix: str = "part"
+) -> DataFrame:
+    """The rows below the header of the workbooks `<prefix>-*` at `path`, with columns by position.
 
     This is for files of a known layout, such as exports: an unreadable file fails the job.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", XLSX_NAMES).load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", f"{prefix}-*.xlsx").load(path)
     rows = sheet_rows(files.select("path", "content"))
     failure = F.raise_error(F.concat_ws(": ", "path", "error"))
     is_data = F.when(F.col("error").isNull(), F.col("row_no") > HEADER_ROW).otherwise(failure)

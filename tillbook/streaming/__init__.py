@@ -4,4 +4,7 @@ Each takes a warehouse and a streaming DataFrame and returns the running query.
 off what has arrived and stops; started again on the same warehouse, it goes on from there. Pass
 `every`, such as "1 minute", to keep it running. No job has a watermark, because no row may be
 dropped for being late.
+
+The tables that a stream looks rows up in are partitioned by key at its first batch. From then on a
+batch reads and rewrites only the partitions that its own keys fall into.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import TOTAL
-from tillbook.operators.joins import id_range, with_match
+from tillbook.operators.joins import with_match
 from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources.warehouse import Upsert, Warehouse
@@ -35,7 +35,7 @@ def load_payments(
     )
 
     def apply(batch: DataFrame) -> None:
-        orders = warehouse["store_orders"].where(id_range(batch, "order_id")).select("order_id")
+        orders = warehouse.near("store_orders", batch, "order_id").select("order_id")
         unknown = F.when(F.isnotnull("order_id") & ~F.col("known"), "order_id is unknown")
         reason = F.coalesce(bad_value(PAYMENTS), unknown).alias("reason")
         checked = with_match(batch, "order_id", orders, "known").select(*batch.columns, reason)

@@ -1,5 +1,7 @@
 """Customers and the employee audit log, kept current from arriving requests and files."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,12 +10,18 @@ from tillbook.jobs import customers as customer_jobs
 from tillbook.jobs.customers import CONTACTS, CUSTOMERS
 from tillbook.jobs.employees import AUDIT, leavers
 from tillbook.jobs.uploads import load_workbooks
+from tillbook.operators.allocation import resources_of
+from tillbook.sources.scratch import materialize
+from tillbook.sources.stored import Partitioning
 from tillbook.sources.tables import requests_of
 from tillbook.sources.warehouse import Upsert, Warehouse
-from tillbook.streaming.runtime import start
+from tillbook.sources.xlsx_reader import empty_workbook_files
+from tillbook.streaming.runtime import read_workbook_stream, start, unseen_rows_of
 
 UPDATE_LOG = "customer_update_log"
-PAST_CONTACTS = "customer_past_contacts"
+CONTACT_HOLDERS = "customer_contact_holders"
+
+_CONTACT_HASH = "xxhash64(resource)"
 
 
 def audit_deletions(
@@ -22,9 +30,10 @@ def audit_deletions(
     """Log each employee whom a delete request names, once, under the first such request's id."""
 
     def apply(batch: DataFrame) -> None:
-        entries = leavers(warehouse["employees"], batch).withColumnRenamed("request_id", "audit_id")
-        new = warehouse.new_rows(AUDIT.name, entries, "employee_id")
-        warehouse.commit(append={AUDIT.name: new.select(AUDIT.columns)})
+        staff = warehouse.near("employees", batch, "employee_id")
+        leaving = leavers(staff, unseen_rows_of(warehouse, AUDIT.name, batch, "employee_id"))
+        entries = leaving.withColumnRenamed("request_id", "audit_id")
+        warehouse.commit(append={AUDIT.name: entries.select(AUDIT.columns)})
 
     warehouse.create({AUDIT.name: AUDIT.struct})
     requests = feed.where(F.col("request_type") == "delete_employee")
@@ -38,27 +47,27 @@ def update_customers(
     """Merge arriving update requests into `customers`, by the rules of the batch job.
 
     Contacts that a customer once held or asked for stay reserved for them in
-    `customer_past_contacts`, so the result does not depend on where batches are cut. Every
+    `customer_contact_holders`, so the result does not depend on where batches are cut. Every
     request's status goes to `customer_update_log`, which also weeds out redelivered requests.
     """
 
     def apply(batch: DataFrame) -> None:
-        customers, requests = warehouse["customers"], requests_of(batch, "update_customer")
-        requests = warehouse.new_rows(UPDATE_LOG, requests, "request_id")
-        current = customers.select("customer_id", *CONTACTS)
-        holders = current.unionByName(warehouse.get(PAST_CONTACTS, current.limit(0)))
-        decisions = customer_jobs.judge_updates(requests, customers, holders)
+        unseen = unseen_rows_of(warehouse, UPDATE_LOG, batch, "request_id")
+        customers = warehouse.near("customers", batch, "customer_id")
+        held = materialize(_holders_of(warehouse, resources_of(batch, CONTACTS)))
+        requests = requests_of(unseen, "update_customer")
+        decisions = customer_jobs.judge_updates(requests, customers, held)
 
         applied = decisions.where(F.col("status") == "applied").select(CUSTOMERS.columns)
-        asked = decisions.where(~F.col("status").isin("unknown", "invalid")).select(current.columns)
-        given_up = current.join(applied, "customer_id", "semi")
+        sound = decisions.where(~F.col("status").isin("unknown", "invalid"))
         warehouse.commit(
             upsert={"customers": Upsert(applied, ["customer_id"])},
             append={
                 UPDATE_LOG: decisions.select("request_id", "customer_id", "status"),
-                PAST_CONTACTS: asked.unionByName(given_up).distinct(),
-                **customer_jobs.quarantine(warehouse, decisions, "unknown"),
+                CONTACT_HOLDERS: resources_of(sound, CONTACTS, "customer_id").subtract(held),
+                customer_jobs.REJECTED: customer_jobs.refused_requests(decisions, "unknown"),
             },
+            counters={CONTACT_HOLDERS: warehouse.version + 1},
         )
 
     requests = feed.where(F.col("request_type") == "update_customer")
@@ -76,12 +85,38 @@ def customers_with_last_update(warehouse: Warehouse) -> DataFrame:
 
 
 def load_workbook_stream(
-    warehouse: Warehouse, files: DataFrame, table: str = "customers", every: str | None = None
+    warehouse: Warehouse,
+    path: str,
+    table: str = "customers",
+    every: str | None = None,
+    **options: object,
 ) -> StreamingQuery:
-    """Load arriving XLSX files, given as file_id and content, as `jobs.uploads` loads a batch."""
-    workbooks = files.withColumn("target_table", F.lit(table))
+    """Load the XLSX files that land at or below `path`, as `jobs.uploads` loads a batch.
+
+    A file without a single byte starts a batch but gives no row in it. So each batch also asks
+    the folder for such files, and quarantines the new ones. `options` go to Spark's file source.
+    """
 
     def apply(batch: DataFrame) -> None:
-        load_workbooks(warehouse, batch, targets=[table])
+        files = batch.unionByName(empty_workbook_files(warehouse.spark, path))
+        load_workbooks(warehouse, files.withColumn("target_table", F.lit(table)), targets=[table])
 
-    return start(warehouse, f"{table}_workbooks", workbooks, apply, every)
+    landing = read_workbook_stream(warehouse.spark, path, **options)
+    return start(warehouse, f"{table}_workbooks", landing, apply, every)
+
+
+def _holders_of(warehouse: Warehouse, contacts: DataFrame) -> DataFrame:
+    """Who has or had these contacts, from an index that is partitioned by their hash.
+
+    All customers are read only if another job has changed them since the index was last updated.
+    """
+    if warehouse.changed_at("customers") != warehouse.counter(CONTACT_HOLDERS):
+        current = resources_of(warehouse["customers"], CONTACTS, "customer_id")
+        holders = current.unionByName(warehouse.get(CONTACT_HOLDERS, current.limit(0))).distinct()
+        _, span, most = Partitioning(_CONTACT_HASH)
+        needed = math.ceil(len(CONTACTS) * (warehouse["customers"].count() + 1) / span)
+        by = Partitioning(_CONTACT_HASH, 1, min(needed, most))
+        index = warehouse.write(CONTACT_HOLDERS, holders, by)
+        warehouse.commit(replace={CONTACT_HOLDERS: index}, final=False)
+    nearby = warehouse.near(CONTACT_HOLDERS, contacts, _CONTACT_HASH)
+    return nearby.join(contacts, "resource", "semi").select("customer_id", "resource")

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.money import or_zero, total
-from tillbook.operators.joins import id_range
 from tillbook.reports.sales import revenue_by_store_name_month
+from tillbook.sources.stored import Partitioning
 from tillbook.sources.warehouse import Upsert, Warehouse
 from tillbook.streaming.runtime import start
 
 DAILY = "daily_store_revenue"
 MONTHLY = "monthly_store_revenue"
 
+_BY_QUARTER = Partitioning("unix_date(order_date)", span=91)
+_BY_YEAR = Partitioning("year", span=1)
+
 
 def track_daily_revenue(
     warehouse: Warehouse, orders: DataFrame, every: str | None = None
@@ -28,7 +31,7 @@ def track_daily_revenue(
 
     def apply(changed: DataFrame) -> None:
         known = changed.join(warehouse["stores"], "store_id", "semi")
-        warehouse.commit(upsert={DAILY: Upsert(known, day)})
+        warehouse.commit(upsert={DAILY: Upsert(known, day, by=_BY_QUARTER)})
 
     return start(warehouse, DAILY, totals, apply, every, output_mode="update")
 
@@ -39,12 +42,12 @@ def track_monthly_revenue(
     """Keep item revenue per store name, year and month in `monthly_store_revenue`.
 
     A stream-to-table join would read all orders for every batch. Here a batch reads only the
-    orders in its own id range, and its sums are added to the stored months.
+    partitions of the orders that it names, and its sums are added to the stored months.
     """
     month = ["store_name", "year", "month"]
 
     def apply(batch: DataFrame) -> None:
-        orders = warehouse["store_orders"].where(id_range(batch, "order_id"))
+        orders = warehouse.near("store_orders", batch, "order_id")
         added = revenue_by_store_name_month(warehouse["stores"], orders, batch)
         stored = warehouse.get(MONTHLY, added.limit(0))
         merged = (
@@ -53,7 +56,8 @@ def track_monthly_revenue(
             .groupBy(month)
             .agg(total("monthly_revenue").alias("monthly_revenue"), F.max("new").alias("new"))
         )
-        warehouse.commit(upsert={MONTHLY: Upsert(merged.where("new").drop("new"), month)})
+        changed = merged.where("new").drop("new")
+        warehouse.commit(upsert={MONTHLY: Upsert(changed, month, by=_BY_YEAR)})
 
     lines = items.select("order_id", "quantity", "price")
     return start(warehouse, MONTHLY, lines, apply, every)

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.joins import distinct_ids, id_range, reshuffled
+from tillbook.operators.joins import distinct_ids, reshuffled
 from tillbook.schema import TABLES
 from tillbook.sources.scratch import materialize, scratch_scope
 from tillbook.sources.warehouse import Warehouse
-from tillbook.sources.xlsx_reader import XLSX_NAMES
+from tillbook.sources.xlsx_reader import WORKBOOK_FILES, file_uri
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -21,24 +21,27 @@ def read_table_stream(spark: SparkSession, path: str, table: str, **options: obj
 
 
 def read_workbook_stream(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """The XLSX files that land at or below `path`: their path as file_id, and their content.
-
-    Spark gives no row for a file without a single byte, so that is neither loaded nor logged.
-    """
+    """The non-empty XLSX files that land at or below `path`: their URI as file_id, and content."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=XLSX_NAMES, **options)
-    return reader.load(path).select("path", "content").toDF("file_id", "content")
+    return reader.options(**WORKBOOK_FILES, **options).load(path).select(file_uri(), "content")
 
 
 def stored_rows_of(warehouse: Warehouse, table: str, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a table that share their `key` with the batch; none if there is no such table.
 
-    The scan skips the files outside the batch's id range, and only the matches go any further.
+    Only the batch's own partitions are read, and only the matches go any further.
     """
     if table not in warehouse:
         return batch.limit(0)
-    in_range = warehouse[table].where(id_range(batch, key))
-    return reshuffled(in_range.join(distinct_ids(batch, key), key, "semi"))
+    nearby = warehouse.near(table, batch, key)
+    return reshuffled(nearby.join(distinct_ids(batch, key), key, "semi"))
+
+
+def unseen_rows_of(warehouse: Warehouse, log: str, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of the batch whose `key` is not in their partitions of the table `log`."""
+    if log not in warehouse:
+        return batch
+    return batch.join(warehouse.near(log, batch, key), key, "anti").select(batch.columns)
 
 
 def start(

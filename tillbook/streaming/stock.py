@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.jobs.stock import final_stock, stock_changes
-from tillbook.operators.joins import id_range
 from tillbook.reports.inventory import item_decisions
 from tillbook.sources.warehouse import Upsert, Warehouse
-from tillbook.streaming.runtime import start
+from tillbook.streaming.runtime import start, unseen_rows_of
 
 ITEM_DECISIONS = "item_decisions"
 SHIPMENT_DECISIONS = "shipment_decisions"
@@ -22,8 +21,8 @@ def guard_stock(warehouse: Warehouse, items: DataFrame, every: str | None = None
     """Accept or refuse arriving items, append them to `item_decisions`, and reduce stock."""
 
     def apply(batch: DataFrame) -> None:
-        decisions = item_decisions(batch, warehouse["products"])
-        _book(warehouse, ITEM_DECISIONS, decisions, "order_item_id")
+        products = warehouse.near("products", batch, "product_id")
+        _book(warehouse, ITEM_DECISIONS, item_decisions(batch, products), products, "order_item_id")
 
     return start(warehouse, "stock_guard", items, apply, every)
 
@@ -35,12 +34,11 @@ def restock(warehouse: Warehouse, shipments: DataFrame, every: str | None = None
     """
 
     def apply(batch: DataFrame) -> None:
-        notices = batch.select("shipment_id", "product_id", "quantity").distinct()
-        if SHIPMENT_DECISIONS in warehouse:
-            seen = warehouse[SHIPMENT_DECISIONS].where(id_range(batch, "shipment_id"))
-            notices = notices.join(seen, "shipment_id", "anti")
-        decisions = stock_changes(notices, warehouse["products"], "shipment_id")
-        _book(warehouse, SHIPMENT_DECISIONS, decisions, "shipment_id")
+        notices = unseen_rows_of(warehouse, SHIPMENT_DECISIONS, batch, "shipment_id")
+        notices = notices.select("shipment_id", "product_id", "quantity").distinct()
+        products = warehouse.near("products", batch, "product_id")
+        decisions = stock_changes(notices, products, "shipment_id")
+        _book(warehouse, SHIPMENT_DECISIONS, decisions, products, "shipment_id")
 
     return start(warehouse, "restock", shipments, apply, every)
 
@@ -58,8 +56,10 @@ def restock_summary(warehouse: Warehouse) -> DataFrame:
     return summary.fillna(0, counts.columns).withColumn("stock", F.col("stock").cast("long"))
 
 
-def _book(warehouse: Warehouse, log: str, decisions: DataFrame, order: str) -> None:
+def _book(
+    warehouse: Warehouse, log: str, decisions: DataFrame, products: DataFrame, order: str
+) -> None:
     written = warehouse.write(log, decisions)
     stock = final_stock(written.read(warehouse.spark), order)
-    changed = warehouse["products"].drop("stock").join(stock, "product_id")
+    changed = products.drop("stock").join(stock, "product_id")
     warehouse.commit(append={log: written}, upsert={"products": Upsert(changed, ["product_id"])})
