@@ -1,7 +1,10 @@
 """Competing requests when the contested claims do not fit one task, as at full scale."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.support import serial
@@ -10,6 +13,7 @@ from tillbook.jobs import calls
 from tillbook.operators import allocation
 from tillbook.queries import read
 from tillbook.session import TASK_ROWS_SETTING
+from tillbook.sources.scratch import scratch_path, scratch_scope
 from tillbook.sources.tables import read_requests, requests_of
 
 DEMANDS = "seq long, resource string, amount long, capacity long, lifts boolean"
@@ -24,6 +28,19 @@ def test_in_a_chain_of_rivals_every_second_request_passes(spark):
         assert_rows(allocation.refused_demands(demands), zip(range(0, 60, 2)))
 
 
+def test_twice_the_chain_takes_about_twice_the_rows(spark):
+    def rows_handled(length: int) -> int:
+        """Every shuffle starts from a stored table, so their rows measure the work."""
+        links = [(n, f"link {n + side}", 1, 1, False) for n in range(length) for side in (0, 1)]
+        with scratch_scope(spark), configured(spark, {TASK_ROWS_SETTING: 100}):
+            refused = allocation.refused_demands(frame(spark, DEMANDS, links))
+            assert_rows(refused, zip(range(1, length, 2)))
+            scope = Path(urlparse(scratch_path(spark, "unused")).path).parent
+            return sum(pq.read_metadata(file).num_rows for file in scope.rglob("part-*.parquet"))
+
+    assert 1.8 < rows_handled(600) / rows_handled(300) < 2.2
+
+
 def test_requests_get_all_their_resources_or_none(spark):
     rng = random.Random(4)
     capacities = {f"part {n}": rng.choice([-1, 0, 5, 20, 60, None]) for n in range(30)}

@@ -8,6 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,7 @@ def unmet_demands(demands: DataFrame) -> DataFrame:
 
 def _settled(demands: DataFrame) -> tuple[DataFrame, int, DataFrame]:
     claims, size = materialize_counted(demands.withColumn("granted", F.lit(False)))
-    return claims, size, settle(claims, size, Rules(_assess, _absorb, _walk), contested=True)
+    return claims, size, settle(claims, size, Rules(_assess, _absorb, _walk, _lasting))
 
 
 def _with_capacity_left(demands: DataFrame, served: Column, size: int) -> DataFrame:
@@ -110,10 +111,18 @@ def _walk(requests: Iterable[list]) -> Iterator[bool]:
     """Null amounts and capacities arrive as NaN, which is never short."""
     used = defaultdict(float)
     for demands in requests:
-        passed = not any(row.capacity - used[row.resource] < row.amount for row in demands)
+        short = any(row.capacity - used[row.resource] < row.amount for row in demands)
+        passed = demands[0].granted or not short
         for row in demands if passed else ():
             if row.lifts:
                 used[row.resource] = -math.inf
             elif not math.isnan(row.amount):
                 used[row.resource] += row.amount
         yield passed
+
+
+def _lasting(served: pd.DataFrame) -> pd.DataFrame:
+    """One demand per resource that stands for all those served."""
+    together = served.groupby("resource")
+    amount, lifts = together["amount"].transform("sum"), together["lifts"].transform("any")
+    return served.assign(amount=amount, lifts=lifts).drop_duplicates("resource")

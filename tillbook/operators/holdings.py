@@ -12,13 +12,14 @@ with the furthest such ends before it tells whether a resource is surely held, o
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import distinct_ids, with_match
 from tillbook.operators.ordered import with_running
 from tillbook.operators.settlement import Rules, settle
-from tillbook.sources.scratch import materialize_counted
+from tillbook.sources.scratch import materialize, materialize_counted
 
 # What a request may need of a resource: no other holder, no holder at all, or some holder.
 FREE = "free"
@@ -59,8 +60,8 @@ def refusals(requests: DataFrame, held: DataFrame) -> DataFrame:
     claims = asked.withColumn("granted", F.lit(False)).unionByName(initial, True)
     claims, size = claims.withColumn("until", F.lit(_END)), asked_size + initial_size
 
-    bare = claims.drop("position", "refusal")
-    refused = settle(_with_ends(bare, size), size, Rules(_assess, _with_ends, _walk, "owner"))
+    bare = materialize(_with_ends(claims.drop("position", "refusal"), size))
+    refused = settle(bare, size, Rules(_assess, _with_ends, _walk, _lasting, "owner"))
     return _first_unmet(with_match(claims, "seq", refused, "refused"), size)
 
 
@@ -170,3 +171,12 @@ def _walk(requests: Iterable[list]) -> Iterator[bool]:
             if row.keeps:
                 holdings[row.resource].append(row)
         yield passed
+
+
+def _lasting(passed: pd.DataFrame) -> pd.DataFrame:
+    """The holdings that no later one of these requests has ended."""
+    seq, owner = passed["seq"], passed["owner"]
+    last_change = seq.groupby(owner).transform("max")
+    last_removal = seq.where(passed["removes"], _START).groupby(owner).transform("max")
+    last_end = last_removal.where(passed["keeps"] == UNTIL_REMOVED, last_change)
+    return passed[passed["keeps"].notna() & (seq >= last_end)]

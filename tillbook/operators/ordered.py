@@ -25,13 +25,18 @@ _AGGREGATES = {
 }
 
 
-def split_hot_keys(rows: DataFrame, key_counts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_hot_keys(
+    rows: DataFrame, key_counts: DataFrame, row_count: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit one task, and those of the others if there are any.
 
     `key_counts` has the key column and `count`, which is at least the number of the key's rows.
+    If `row_count` shows that no key can be too large, they are not counted.
     """
-    key = key_counts.columns[0]
-    too_large = F.isnotnull(key) & (F.col("count") > task_rows(rows.sparkSession))
+    key, limit = key_counts.columns[0], task_rows(rows.sparkSession)
+    if row_count is not None and row_count <= limit:
+        return rows, None
+    too_large = F.isnotnull(key) & (F.col("count") > limit)
     hot_keys, found = materialize_counted(key_counts.where(too_large))
     if not found:
         return rows, None
@@ -84,9 +89,7 @@ def with_running(
         return {name: aggregate(name, value).over(earlier) for name, value in values.items()}
 
     values = {name: value for name, (_, value) in aggregates.items()}
-    small, hot = rows, None
-    if row_count is None or row_count > task_rows(rows.sparkSession):
-        small, hot = split_hot_keys(rows, rows.groupBy(key).count())
+    small, hot = split_hot_keys(rows, rows.groupBy(key).count(), row_count)
     small = small.withColumns(over_earlier([key], order, values))
     if hot is None:
         return small

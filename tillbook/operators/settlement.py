@@ -1,17 +1,18 @@
 """Deciding competing requests in parallel, with the result of taking them one by one.
 
 Whether a request passes depends on which earlier ones passed: a refused request claims nothing,
-so it cannot block a later one. Most requests can still be decided at once, because they pass, or
-fail, however the open requests before them turn out. Each pass decides those and keeps only the
-claims that are still contested.
+so it cannot block a later one. But requests that no chain of shared resources connects cannot
+affect each other. So the connected components are labelled, and walked in order side by side.
 
-What remains are chains of requests that wait for each other. They are walked in order inside
-tasks, never more than a counted number of claims at a time.
+A component too large for one task is a hot key, as when one phone number is in a third of all
+requests. Most of its requests pass, or fail, however the open ones before them turn out, and a few
+parallel passes decide those. A chain that is still too long is cut once into slices, each of which
+hands what it granted straight to the next slice that needs to know.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice, tee
 from operator import attrgetter
 
 import pandas as pd
@@ -20,54 +21,94 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.components import linked_groups
 from tillbook.operators.joins import distinct_ids, reshuffled
-from tillbook.operators.ordered import with_running
+from tillbook.operators.ordered import split_hot_keys, with_running
 from tillbook.operators.rows import union_all
 from tillbook.session import task_rows
-from tillbook.sources.scratch import materialize, materialize_counted, materialize_measured
+from tillbook.sources.folder import Folder
+from tillbook.sources.scratch import materialize, materialize_counted, scratch_path
+
+Walk = Callable[[Iterable[list]], Iterator[bool]]
+
+# Slice numbers for the claims of refused requests, and for "there is no later slice".
+_REFUSED = -1
+_NEVER = 2**62
 
 
 @dataclass(frozen=True)
 class Rules:
     """How one kind of claim is decided. Claims have the columns seq, resource and granted.
 
-    assess: given the claims and their number, adds `passes`, null while that is still open.
-    absorb: given the claims and a bound on their number, folds in newly granted requests.
-    walk:   given the claims of each request in order, yields whether the request passes.
-    party:  the column whose equal values tie claims together, as equal resources do.
+    assess:  given the claims and their number, adds `passes`, null while that is still open.
+    absorb:  given the claims and a bound on their number, folds in newly granted requests.
+    walk:    given the claims of each request in order, yields whether the request passes.
+    lasting: given the claims of passed requests, condenses them to what later requests must know.
+    party:   the column whose equal values tie claims together, as equal resources do.
     """
 
     assess: Callable[[DataFrame, int], DataFrame]
     absorb: Callable[[DataFrame, int], DataFrame]
-    walk: Callable[[Iterable[list]], Iterator[bool]]
+    walk: Walk
+    lasting: Callable[[pd.DataFrame], pd.DataFrame]
     party: str = "seq"
 
 
-def settle(claims: DataFrame, size: int, rules: Rules, contested: bool = False) -> DataFrame:
-    """The `seq` of every refused request, from `size` claims.
+def settle(claims: DataFrame, size: int, rules: Rules) -> DataFrame:
+    """The `seq` of every refused request, from `size` stored claims.
 
-    `seq` identifies and orders the requests. A request passes only if all its claims do. Set
-    `contested` if the claims that nobody competes for have been left out already.
+    `seq` identifies and orders the requests. A request passes only if all its claims do.
     """
-    limit = task_rows(claims.sparkSession)
-    verdicts = [claims.select("seq", F.lit(False).alias("refused")).limit(0)]
-    while size > limit or (size and not contested):
-        before, contested = size, True
-        judged, measured = materialize_measured(
-            _judged(claims, size, rules), waiting=F.count_if(~F.col("refused") & ~F.col("granted"))
-        )
-        verdicts.append(judged)
-        if not measured["waiting"]:
-            size = 0
-            break
+    if not size:
+        return claims.select("seq")
+    small, hot = _by_component(claims, size, rules.party)
+    refused = [_walk_components(small, rules.walk)]
+    if hot is not None:
+        decided, claims, size = _thin_out(hot.drop("component"), rules)
+        small, hot = _by_component(claims, size, rules.party)
+        refused += [*decided, _walk_components(small, rules.walk)]
+    if hot is not None:
+        refused.append(_walk_slices(_sliced(hot, rules.party), rules))
+    return materialize(union_all(refused))
+
+
+def _by_component(claims: DataFrame, size: int, party: str) -> tuple[DataFrame, DataFrame | None]:
+    """The claims with their `component`: of those that fit one task, and of the others if any."""
+    groups = linked_groups(claims, party, "resource").toDF(party, "component")
+    labelled = claims.join(groups, party, "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", party))
+    return split_hot_keys(labelled, labelled.groupBy("component").count(), size)
+
+
+def _in_turn(claims: Iterable[tuple], walk: Walk) -> Iterator[object]:
+    """Walk claims that come in order, and yield the `seq` of each refused request."""
+    requests, again = tee(list(some) for _, some in groupby(claims, attrgetter("seq")))
+    return (request[0].seq for request, passed in zip(requests, walk(again)) if not passed)
+
+
+def _walk_components(claims: DataFrame, walk: Walk) -> DataFrame:
+    def decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(frame.itertuples(index=False) for frame in frames)
+        components = groupby(rows, attrgetter("component"))
+        refused = chain.from_iterable(_in_turn(members, walk) for _, members in components)
+        while some := list(islice(refused, 10_000)):
+            yield pd.DataFrame({"seq": some})
+
+    ordered = claims.repartition("component").sortWithinPartitions("component", "seq")
+    return ordered.mapInPandas(decide, claims.select("seq").schema)
+
+
+def _thin_out(claims: DataFrame, rules: Rules) -> tuple[list[DataFrame], DataFrame, int]:
+    """The requests that parallel passes refuse, and the claims that stay open, with their number.
+
+    Passes go on while every two of them halve the claims, so together they take linear work.
+    """
+    claims, size = materialize_counted(claims)
+    refused, sizes = [], [size]
+    while size and (len(sizes) < 3 or size <= sizes[-3] / 2):
+        judged = materialize(_judged(claims, size, rules))
+        refused.append(judged.where("refused").select("seq").distinct())
         claims, size = materialize_counted(_still_contested(judged, size, rules))
-        if size > max(limit, before / 2):
-            heads = _chain_heads(claims, rules.party, limit)
-            verdicts.append(materialize(_walk(heads, ["component"], rules)))
-            claims, size = materialize_counted(rules.absorb(_after(verdicts[-1], claims), size))
-    if size:
-        verdicts.append(_walk(claims, [], rules))
-    refused = union_all(rows.where("refused").select("seq") for rows in verdicts)
-    return materialize(refused.distinct())
+        sizes.append(size)
+    return refused, claims, size
 
 
 def _judged(claims: DataFrame, size: int, rules: Rules) -> DataFrame:
@@ -87,47 +128,44 @@ def _still_contested(judged: DataFrame, size: int, rules: Rules) -> DataFrame:
     return rules.absorb(standing.drop("refused", "passes"), size).join(awaited, "resource", "semi")
 
 
-def _after(verdicts: DataFrame, claims: DataFrame) -> DataFrame:
-    """The claims without those of refused requests, and with those of passed ones granted."""
-    standing = claims.join(verdicts, "seq", "left").where(~F.col("refused").eqNullSafe(True))
-    return standing.withColumn("granted", F.col("granted") | F.isnotnull("refused")).drop("refused")
+def _sliced(claims: DataFrame, party: str) -> DataFrame:
+    """Add each claim's `slice` of whole requests, and the next ones with its resource and party."""
+    claims, request = materialize(claims), list(dict.fromkeys(["seq", party]))
+    sizes = materialize(claims.groupBy("component", *request).count())
+    queued = with_running(sizes, "component", request, {"ahead": ("sum", F.col("count"))})
+    number = F.floor(F.coalesce("ahead", F.lit(0)) / task_rows(claims.sparkSession))
+    numbers = queued.select(*request, number.alias("slice"))
+    claims = placed = materialize(claims.join(numbers, request))
+    for key, name in (("resource", "resource_next"), (party, "party_next")):
+        following = F.lead("slice", 1, _NEVER).over(Window.partitionBy(key).orderBy("slice"))
+        stops = placed.select(key, "slice").distinct().withColumn(name, following)
+        claims = claims.join(reshuffled(stops), [key, "slice"])
+    return claims
 
 
-def _chain_heads(claims: DataFrame, party: str, limit: int) -> DataFrame:
-    """Per `component` of entangled requests, the first `limit` or so claims, in whole requests.
+def _walk_slices(claims: DataFrame, rules: Rules) -> DataFrame:
+    """Walk the slices of all components in step. Each is a folder, to which earlier slices add."""
+    spark, path = claims.sparkSession, scratch_path(claims.sparkSession, "slices")
+    walk, lasting, party = rules.walk, rules.lasting, rules.party
 
-    A granted claim queues just before the first open request that needs to know about it.
-    """
-    granted = F.col("granted")
-    first_open = claims.where(~granted).groupBy("resource").agg(F.min("seq").alias("turn"))
-    queued = claims.join(reshuffled(first_open), "resource")
-    queued = queued.withColumn("turn", F.when(granted, F.col("turn")).otherwise(F.col("seq")))
-    place = ["turn", "granted", party]
-    groups = linked_groups(claims, party, "resource").toDF(party, "component")
-    places = queued.groupBy(place).count().join(groups, party, "left")
-    places = with_running(
-        materialize(places.withColumn("component", F.coalesce("component", party))),
-        "component",
-        ["turn", granted.desc(), party],
-        {"ahead": ("sum", F.col("count"))},
-    )
-    heads = places.where(F.coalesce("ahead", F.lit(0)) < limit)
-    return queued.join(heads.select(*place, "component"), place)
-
-
-def _walk(claims: DataFrame, group: list[str], rules: Rules) -> DataFrame:
-    """The `seq` of each open request and whether it is `refused`, one task per group."""
-    walk = rules.walk
-
-    def decide(rows: pd.DataFrame) -> pd.DataFrame:
+    def advance(rows: pd.DataFrame) -> pd.DataFrame:
         in_order = rows.sort_values("seq").itertuples(index=False)
-        requests = [list(claims) for _, claims in groupby(in_order, attrgetter("seq"))]
-        verdicts = [
-            (claims[0].seq, not passed)
-            for claims, passed in zip(requests, walk(requests))
-            if not claims[0].granted
-        ]
-        return pd.DataFrame(verdicts, columns=["seq", "refused"])
-
-    verdict = claims.select("seq", F.lit(None).cast("boolean").alias("refused")).schema
-    return claims.groupBy(*group).applyInPandas(decide, verdict)
+        refused = rows["seq"].isin(list(_in_turn(in_order, walk)))
+        for key, following in (("resource", "resource_next"), (party, "party_next")):
+            rows[following] = rows.groupby(key)[following].transform("max")
+        carried = lasting(rows[~refused])
+        carried = carried[carried["resource_next"] < _NEVER]
+        onward = carried[["resource_next", "party_next"]].min(axis=1).astype("int64")
+        return pd.concat(
+            [carried.assign(granted=True, slice=onward), rows[refused].assign(slice=_REFUSED)]
+        )
+
+    def read(number: int) -> DataFrame:
+        return spark.read.schema(claims.drop("slice").schema).parquet(f"{path}/slice={number}")
+
+    claims.write.partitionBy("slice").parquet(path)
+    for number in Folder(spark, path).partitions():
+        walked = read(number).groupBy("component").applyInPandas(advance, claims.schema)
+        walked.write.partitionBy("slice").parquet(path, mode="append")
+    refused = read(_REFUSED) if _REFUSED in Folder(spark, path).partitions() else claims.limit(0)
+    return refused.select("seq").distinct()
