@@ -122,7 +122,7 @@ def test_items_load_together_only_if_all_fit_but_alone_as_far_as_stock_goes(spar
     warehouse = stocked_warehouse(spark, products=products(rake=10))
     assert listed(stock.load_items_together(warehouse, items)) == [(1, 1, 7, 4)]
     assert warehouse.version == 1
-    assert [stock.load_items_each(warehouse, items).count() for _ in range(2)] == [5, 3]
+    assert [stock.load_items_each(warehouse, items).count() for _ in range(2)] == [5, 0]
     assert (ids(warehouse["order_items"]), stock_of(warehouse)) == ([0, 2], {1: 0})
     assert ids(warehouse[stock.REJECTED_ITEMS]) == [1, 3, 4]
 
@@ -133,6 +133,23 @@ def test_items_load_together_only_if_all_fit_but_alone_as_far_as_stock_goes(spar
     assert stock_of(warehouse) == {1: 0}
 
 
+def test_a_rerun_neither_judges_refused_items_nor_adds_corrections_again(spark):
+    warehouse = stocked_warehouse(spark, products=products(rake=10, hose=10))
+    items = frame(spark, "order_items", [(1, 1, 1, 50), (2, 1, 1, None)])
+    for _ in range(2):
+        stock.load_items_each(warehouse, items)
+        stock.correct_stock(warehouse, requests(spark, "add_stock", (2, 5)))
+    assert (ids(warehouse["order_items"]), ids(warehouse[stock.REJECTED_ITEMS])) == ([2], [1])
+    assert stock_of(warehouse) == {1: None, 2: 15}
+
+
+def test_stock_may_outgrow_an_int(spark):
+    warehouse, many = stocked_warehouse(spark, products=products(rake=1, hose=2)), 2_000_000_000
+    stock.restock(warehouse, frame(spark, "shipments", [(1, 1, many), (2, 1, many)]))
+    stock.correct_stock(warehouse, requests(spark, "add_stock", (2, many), (2, many)))
+    assert stock_of(warehouse) == {1: 4_000_000_001, 2: 4_000_000_002}
+
+
 def test_an_anonymous_recent_order_stops_the_purge_by_default(spark):
     placed = [(1, 1, None, date(2023, 6, 30)), (2, 2, None, date(2023, 6, 29))]
     placed += [(3, None, None, TODAY), (4, 99, None, LONG_AGO)]

@@ -1,4 +1,7 @@
-"""Jobs that change product stock. Stock never goes below zero, and a null stock stays null."""
+"""Jobs that change product stock. Stock never goes below zero, and a null stock stays null.
+
+Quantities may add up to more than an int holds, so these jobs store stock as a bigint.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,19 +16,26 @@ from tillbook.sources.warehouse import Warehouse
 
 ITEMS = RETAIL_TABLES["order_items"]
 SHIPMENTS = RETAIL_TABLES["shipments"]
+REQUEST_LOG = "stock_request_log"
 REJECTED_REQUESTS = "rejected_stock_requests"
 REJECTED_ITEMS = "rejected_item_records"
 
 
 def correct_stock(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Add signed quantities to stock one by one: request_id, product_id, status, stock_after."""
+    """Add signed quantities to stock one by one: request_id, product_id, status, stock_after.
+
+    Every decision goes to `stock_request_log`. Requests found there are passed over, so running
+    again on the same feed adds nothing twice.
+    """
     products = warehouse["products"]
     requests = requests.select("request_id", "product_id", "quantity")
-    decisions = materialize(stock_changes(requests, products, "request_id"))
+    requests = warehouse.new_rows(REQUEST_LOG, requests, "request_id")
+    logged = warehouse.write(REQUEST_LOG, stock_changes(requests, products, "request_id"))
+    decisions = logged.read(warehouse.spark)
     refused = decisions.where(F.col("status") != "applied")
     warehouse.commit(
-        replace={"products": patched(products, "product_id", final_stock(decisions, "request_id"))},
-        append={REJECTED_REQUESTS: warehouse.new_rows(REJECTED_REQUESTS, refused, "request_id")},
+        replace={"products": with_stock(products, final_stock(decisions, "request_id"))},
+        append={REQUEST_LOG: logged, REJECTED_REQUESTS: refused},
     )
     return decisions.drop("quantity")
 
@@ -52,27 +62,23 @@ def restock(warehouse: Warehouse, shipments: DataFrame) -> DataFrame:
         F.when(refused, old).otherwise(old + F.col("shipped")).alias("new_stock"),
     )
     stock = report.select("product_id", F.col("new_stock").alias("stock"))
-    restocked = patched(products, "product_id", stock)
-    warehouse.commit(replace={"shipments": notices, "products": restocked})
+    warehouse.commit(replace={"shipments": notices, "products": with_stock(products, stock)})
     return report
 
 
 def load_items_each(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     """Store the items that the stock rule accepts, reduce stock, and set the others aside.
 
-    Items that are stored already are passed over, so a rerun takes no stock twice. Returns every
-    other item's order_item_id, product_id, status and stock_after.
+    Items that are stored or set aside already are passed over, so a rerun changes nothing. Returns
+    every other item's order_item_id, product_id, status and stock_after.
     """
     spark, products = warehouse.spark, warehouse["products"]
     decisions = inventory.item_decisions(_new_items(warehouse, items), products)
     accepted, refused = warehouse.split("order_items", decisions, F.col("status") == "accepted")
     stock = final_stock(accepted.read(spark), "order_item_id")
-    set_aside = refused
-    if REJECTED_ITEMS in warehouse:
-        set_aside = warehouse.new_rows(REJECTED_ITEMS, refused.read(spark), ITEMS.key)
     warehouse.commit(
-        replace={"products": patched(products, "product_id", stock)},
-        append={"order_items": accepted.only(ITEMS.columns), REJECTED_ITEMS: set_aside},
+        replace={"products": with_stock(products, stock)},
+        append={"order_items": accepted.only(ITEMS.columns), REJECTED_ITEMS: refused},
     )
     decided = accepted.read(spark).unionByName(refused.read(spark))
     return decided.select("order_item_id", "product_id", "status", "stock_after")
@@ -95,7 +101,7 @@ def decrement_stock(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     products = warehouse["products"]
     closing = materialize(inventory.closing_stock(items, products))
     stock = closing.select("product_id", F.col("closing_stock").alias("stock"))
-    warehouse.commit(replace={"products": patched(products, "product_id", stock)})
+    warehouse.commit(replace={"products": with_stock(products, stock)})
     return closing
 
 
@@ -122,5 +128,11 @@ def final_stock(decisions: DataFrame, order: str) -> DataFrame:
     return effective.groupBy("product_id").agg(F.max_by("stock_after", order).alias("stock"))
 
 
+def with_stock(products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The products with the new `stock` of those whose product_id it has, as a bigint."""
+    return patched(products.withColumn("stock", F.col("stock").cast("long")), "product_id", stock)
+
+
 def _new_items(warehouse: Warehouse, items: DataFrame) -> DataFrame:
-    return warehouse.new_rows(ITEMS.name, aligned(items, ITEMS.struct), ITEMS.key)
+    unstored = warehouse.new_rows(ITEMS.name, aligned(items, ITEMS.struct), ITEMS.key)
+    return warehouse.new_rows(REJECTED_ITEMS, unstored, ITEMS.key)
