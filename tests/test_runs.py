@@ -1,6 +1,7 @@
 """Runs of several jobs: checking them first, stopping, resuming, and the command line."""
 
 import inspect
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -40,6 +41,39 @@ def test_interrupted_updates_resume_without_raising_twice(spark, odd_data, monke
         assert_matches_sql(report, odd_data, MAINTENANCE_UPDATES_SQL)
 
 
+def set_clock(monkeypatch, day: date) -> None:
+    monkeypatch.setattr(maintenance, "date", type("Clock", (date,), {"today": lambda: day}))
+
+
+@pytest.mark.parametrize("as_job", [False, True])
+def test_a_run_that_is_resumed_on_the_next_day_keeps_its_date(spark, monkeypatch, as_job):
+    nothing = {"employees": [], "change_requests": [], "shipments": []}
+    location = stocked_warehouse(spark, products=[TELEVISION], **nothing).location
+
+    def run() -> Warehouse:
+        warehouse = Warehouse(spark, location)
+        if as_job:
+            run_jobs(warehouse, "June", ["maintenance_updates"])
+        else:
+            maintenance.run_updates(warehouse, warehouse["change_requests"], warehouse["shipments"])
+        return warehouse
+
+    set_clock(monkeypatch, REPORTING_DATE)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(stock, "restock", stop)
+        run()
+    set_clock(monkeypatch, REPORTING_DATE + timedelta(days=1))
+    assert price_in(run()) == 110
+
+
+def test_a_finished_job_is_not_taken_for_one_with_other_options(spark):
+    warehouse = stocked_warehouse(spark, products=[TELEVISION])
+    run_jobs(warehouse, "June", [("raise_prices", {"category": "Garden"})])
+    with pytest.raises(ValueError, match="already run with the options .*Garden"):
+        run_jobs(warehouse, "June", [("raise_prices", {"category": "Electronics"})])
+    assert price_in(warehouse) == 100
+
+
 def test_interrupted_deletes_resume_and_count_every_step(spark, monkeypatch):
     recent, old = REPORTING_DATE, REPORTING_DATE.replace(year=2020)
     warehouse = stocked_warehouse(

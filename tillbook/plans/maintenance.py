@@ -1,7 +1,8 @@
 """The two routine maintenance runs.
 
-A run is known by its name, which by default contains its date. Starting it again under that name
-skips the finished steps and returns the same report, so no raise is ever applied twice.
+A run is known by its name, by that of the run it is a job of, or else by its date. Starting it
+again skips the finished steps and returns the same report, so no raise is ever applied twice. Its
+date is stored before the first step, and still holds if it is resumed on a later day.
 """
 
 from collections.abc import Callable
@@ -29,7 +30,7 @@ def run_updates(
 
     Returns every cell that changed: table_name, row_key, column_name, old_value, new_value.
     """
-    today = today or date.today()
+    name, today = _open_run(warehouse, "updates", name, today, last_step="restock")
     hire_dates = requests_of(feed, "set_hire_date")
     steps = {
         "prices": lambda: updates.raise_category_prices(warehouse),
@@ -37,7 +38,7 @@ def run_updates(
         "salaries": lambda: updates.raise_tenure_salaries(warehouse, today),
         "restock": lambda: stock.restock(warehouse, shipments),
     }
-    states = _run_steps(warehouse, name or f"updates of {today}", steps)
+    states = _run_steps(warehouse, name, steps)
     before, after = states[0][0], states[-1][1]
 
     changes = []
@@ -61,7 +62,7 @@ def run_deletes(
 
     Returns, per step_no and table_name that it covers, rows_before, rows_deleted and rows_after.
     """
-    today = today or date.today()
+    name, today = _open_run(warehouse, "deletes", name, today, last_step="audit log")
     steps = {
         "inactive customers": lambda: deletes.delete_inactive_customers(
             warehouse, today, ignore_anonymous_orders=ignore_anonymous_orders
@@ -71,7 +72,7 @@ def run_deletes(
     }
     order_tables = ("store_orders", "order_items", "payments")
     covered = [("customers", *order_tables), order_tables, ("employee_audit",)]
-    states = _run_steps(warehouse, name or f"deletes of {today}", steps)
+    states = _run_steps(warehouse, name, steps)
 
     counts = []
     for step_no, (tables, (before, after)) in enumerate(zip(covered, states), start=1):
@@ -83,6 +84,28 @@ def run_deletes(
     return union_all(counts).select("step_no", "table_name", "rows_before", deleted, "rows_after")
 
 
+def _open_run(
+    warehouse: Warehouse, kind: str, name: str | None, today: date | None, last_step: str
+) -> tuple[str, date]:
+    """The name and date of the run to resume, or else of a new one."""
+    title = name or kind
+    counter = warehouse.step_name(f"date of {title}")
+    is_named = name is not None or warehouse.step_name(title) != title
+
+    def run_on(day: date) -> str:
+        return title if is_named else f"{title} of {day}"
+
+    if ordinal := warehouse.counter(counter):
+        started = date.fromordinal(ordinal)
+        if is_named or not warehouse.has_finished(f"{run_on(started)}/{last_step}"):
+            if today not in (None, started):
+                raise ValueError(f"the run {run_on(started)!r} was started for {started}")
+            return run_on(started), started
+    today = today or date.today()
+    warehouse.commit(counters={counter: today.toordinal()}, final=False)
+    return run_on(today), today
+
+
 def _run_steps(
     warehouse: Warehouse, name: str, steps: dict[str, Callable[[], object]]
 ) -> list[tuple[Warehouse, Warehouse]]:

@@ -1,6 +1,7 @@
 """Running jobs by name, each on the tables that the one before left."""
 
 import inspect
+import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
@@ -28,14 +29,17 @@ def run_jobs(warehouse: Warehouse, run: str, calls: Sequence[Call]) -> dict[str,
     """Run jobs in sequence, each given by name or as (name, options); return their reports.
 
     All names and options are checked before anything changes. A job that fails raises, and later
-    jobs do not run. Starting the same `run` again skips the jobs that it has finished. A job's
-    report is stored as the table `report_<job>` after its changes; a stop in between loses only it.
+    jobs do not run. Starting the same `run` again skips the jobs that it has finished, and is an
+    error if they had other options. A job's report is stored as the table `report_<job>` after its
+    changes; a stop in between loses only it.
     """
     reports = {}
     for position, (name, options) in enumerate(check_calls(calls), start=1):
         step, table = f"{run}/{position} {name}", f"report_{name}"
+        job = partial(_run, warehouse, name, options, table)
+        stated = json.dumps(options, sort_keys=True, default=str)
         with scratch_scope(warehouse.spark):
-            version = warehouse.once(step, partial(_run, warehouse, name, options, table))
+            version = warehouse.once(step, job, options=stated)
         left = warehouse.as_of(version)
         if left.counter(table) == version:
             reports[name] = left[table]
