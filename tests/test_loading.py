@@ -100,6 +100,11 @@ def test_a_customer_lookup_opens_one_bucket_and_a_hot_customer_many_files(spark)
     assert [row.order_id for row in customer_orders(clustered, 4).collect()] == [4]
 
 
+def test_the_number_of_buckets_follows_the_orders():
+    sizes = [0, 1, 64_000_000, 64_000_001, 10**10, 10**14]
+    assert list(map(layouts.bucket_count, sizes)) == [8, 8, 8, 16, 2048, 65_536]
+
+
 def test_a_folder_loads_into_the_tables_that_its_subfolders_name(spark, tmp_path):
     # The files and the people in them are made up for the test.
     staff = ["employee_id", "name", "role", "manager_id"]
@@ -128,7 +133,8 @@ def test_a_folder_loads_into_the_tables_that_its_subfolders_name(spark, tmp_path
         ("loaded", None, 1),
         ("bad_header", "its table cannot be loaded", 0),
     ]
-    assert uploads.load_folder(warehouse, str(tmp_path)).isEmpty()
+    rerun = uploads.load_folder(warehouse, str(tmp_path))
+    assert_rows(rerun, [(*fate, False) for fate in listed(fates.drop("judged_now"))])
     assert listed(warehouse["monthly_sales"]) == [(None, "Jan", Decimal("1.01"))]
     assert_rows(warehouse["employees"].select("name", "role"), [("Al", "Chief"), ("Bo", "Clerk")])
     quarantined = dict(listed(warehouse[uploads.REJECTED].select("status", "content")))
@@ -150,3 +156,23 @@ def test_one_short_item_refuses_its_file_and_loaded_files_reduce_stock(spark, tm
     ]
     assert_rows(warehouse["products"].select("product_id", "stock"), [(1, 0), (2, None), (3, 7)])
     assert_rows(warehouse["order_items"].select(header), [(1, 1, 6), (2, 1, 4), (3, 2, None)])
+
+
+def test_a_refused_file_loads_on_request_once_its_parent_exists(spark, tmp_path):
+    header = ["order_id", "customer_id"]
+    for name, row in {"1": [1, None], "2": [2, 7], "3": [1, 7]}.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(workbook(header, row))
+    warehouse = stocked_warehouse(spark, customers=[])
+
+    def load(**options) -> list[tuple]:
+        fates = uploads.load_folder(warehouse, str(tmp_path), "store_orders", **options)
+        return listed(fates.orderBy("file_id").select("status", "attempts", "judged_now"))
+
+    assert load() == [("loaded", 1, True), ("orphan", 1, True), ("orphan", 1, True)]
+    loading.append_rows(warehouse, {"customers": frame(spark, "customers", [(7, "Al")])})
+    assert load() == [("loaded", 1, False), ("orphan", 1, False), ("orphan", 1, False)]
+    retried = load(retry_refused=True)
+    assert retried == [("loaded", 1, False), ("loaded", 2, True), ("duplicate", 2, True)]
+    assert_rows(warehouse["store_orders"].select(header), [(1, None), (2, 7)])
+    assert listed(warehouse[uploads.REJECTED].select("status")) == [("duplicate",)]
+    assert warehouse[uploads.LOG].count() == 3

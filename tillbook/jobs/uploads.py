@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.joins import patched
+from tillbook.jobs.stock import with_stock
 from tillbook.operators.rows import empty_rows, union_all
 from tillbook.quality.files import judge_files, judge_misdirected_files, loaded_rows
 from tillbook.quality.sheets import typed_rows
@@ -24,14 +24,21 @@ REJECTED = "rejected_workbooks"
 UNREADABLE = "unreadable_workbooks"
 
 _ORIGIN = StructType().add("target_table", "string").add("row_key", "long").add("file", "string")
+_IDENTITY = ["file", "digest", "target_table"]
+_VERDICT = ["status", "reason", "short_product_id", "rows_loaded"]
+_LOG_COLUMNS = (
+    "file string, digest string, target_table string, status string, reason string,"
+    " short_product_id long, rows_loaded long, attempts int"
+)
 
 
 @dataclass(frozen=True)
 class Upload:
     """The outcome of a load.
 
-    files: per file_id, its status, reason, short_product_id and rows_loaded.
-    rows:  per table that had files, the loaded rows with their file_id.
+    files: per file_id, its status, reason, short_product_id and rows_loaded, the `attempts` at it
+           so far, and `judged_now`, which is false if all this comes from the log.
+    rows:  per table that had files to judge, the rows loaded now, with their file_id.
     """
 
     files: DataFrame
@@ -56,16 +63,18 @@ def load_folder(
     targets: Sequence[str] = tuple(RETAIL_TABLES),
     today: date | None = None,
     guard_stock: bool = False,
+    retry_refused: bool = False,
 ) -> DataFrame:
     """Load the XLSX files at or below `path`, in path order, and report each file's fate.
 
     They go into `table`, or if that is not given, into the table that their folder is named after.
     """
     files = xlsx_reader.read_workbook_files(warehouse.spark, path)
-    target = F.lit(table) if table else F.element_at(F.split("path", "/"), -2)
-    workbooks = files.select("path", target, "content").toDF("file_id", "target_table", "content")
-    targets = [table] if table else targets
-    return load_workbooks(warehouse, workbooks, targets, today, guard_stock).files
+    target = F.lit(table) if table else F.element_at(F.split("file_id", "/"), -2)
+    workbooks, targets = files.withColumn("target_table", target), [table] if table else targets
+    return load_workbooks(
+        warehouse, workbooks, targets, today, guard_stock, retry_refused=retry_refused
+    ).files
 
 
 def load_workbooks(
@@ -75,6 +84,8 @@ def load_workbooks(
     today: date | None = None,
     guard_stock: bool = False,
     chained: bool = False,
+    retry_refused: bool = False,
+    final: bool = True,
 ) -> Upload:
     """Load workbooks, given as file_id, target_table and content, in one commit.
 
@@ -82,18 +93,29 @@ def load_workbooks(
     to rows that earlier files of this load brought to other tables; otherwise only to stored rows.
 
     Every file's fate goes to `upload_log`, and a file found there with the same id and content is
-    passed over, so a rerun adds nothing. `upload_origins` says which file brought each key, and
-    `rejected_workbooks` keeps the refused files with their reason.
+    only reported, so a rerun adds nothing. With `retry_refused`, those that were refused are judged
+    again, against the tables as they are now. `upload_origins` says which file brought each key,
+    and `rejected_workbooks` keeps the files that are still refused, with their latest reason.
     """
     if unknown := sorted(set(targets) - RETAIL_TABLES.keys()):
         raise ValueError(f"no retail table: {', '.join(unknown)}")
     is_target = F.col("target_table").isin(list(targets)).eqNullSafe(True)
-    workbooks, seen = materialize_measured(
-        xlsx_reader.spread(_not_yet_judged(warehouse, workbooks)),
-        tables=F.collect_set(F.when(is_target, F.col("target_table"))),
-        misdirected=F.count_if(~is_target),
+    is_due = F.col("judged_now")
+    offered, seen = materialize_measured(
+        _with_logged_fates(warehouse, workbooks, retry_refused),
+        tables=F.collect_set(F.when(is_due & is_target, F.col("target_table"))),
+        misdirected=F.count_if(is_due & ~is_target),
+        settled=F.count_if(~is_due),
+        retried=F.count_if(is_due & (F.col("attempts") > 1)),
     )
-    misdirected = judge_misdirected_files(_sheets(workbooks, ~is_target))
+
+    def sheets_of(condition: Column) -> DataFrame:
+        files = xlsx_reader.spread(workbooks.where(condition).select("file_id", "content"))
+        if seen["settled"]:
+            files = files.join(offered.where(is_due), "file_id", "semi")
+        return xlsx_reader.sheet_rows(files)
+
+    misdirected = judge_misdirected_files(sheets_of(~is_target))
     verdicts = [materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)]
     tables = {
         name: warehouse[name] if name in warehouse else empty_rows(warehouse.spark, table.struct)
@@ -102,7 +124,7 @@ def load_workbooks(
     }
 
     def judge(name: str) -> tuple[DataFrame, DataFrame]:
-        sheets = _sheets(workbooks, F.col("target_table") == name)
+        sheets = sheets_of(F.col("target_table") == name)
         rows = materialize(typed_rows(sheets, RETAIL_TABLES[name], today))
         files = judge_files(rows, RETAIL_TABLES[name], tables, guard_stock)
         return files, loaded_rows(rows, files).drop("row_no")
@@ -115,47 +137,60 @@ def load_workbooks(
             if chained:
                 tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
 
-    upload = Upload(union_all(verdicts), loaded)
-    _store(warehouse, upload, workbooks, guard_stock)
-    return upload
-
-
-def _not_yet_judged(warehouse: Warehouse, workbooks: DataFrame) -> DataFrame:
-    identity = {
-        "file": F.col("file_id").cast("string"),
-        "digest": F.sha2(F.coalesce("content", F.lit(b"")), 256),
-    }
-    files = workbooks.select("file_id", "target_table", "content").withColumns(identity)
-    return warehouse.new_rows(LOG, files, *identity, "target_table")
-
-
-def _sheets(workbooks: DataFrame, condition: Column) -> DataFrame:
-    return xlsx_reader.sheet_rows(workbooks.where(condition).select("file_id", "content"))
-
-
-def _store(warehouse: Warehouse, upload: Upload, workbooks: DataFrame, guard_stock: bool) -> None:
-    judged = workbooks.join(upload.files, "file_id").drop("file_id")
-    refused = judged.where(F.col("status") != "loaded")
-    append = {name: rows.drop("file_id") for name, rows in upload.rows.items()} | {
-        LOG: judged.drop("content"),
-        REJECTED: refused.select("file", "target_table", "status", "reason", "content"),
-        ORIGINS: union_all([empty_rows(warehouse.spark, _ORIGIN), *_origins(upload)]),
-    }
+    judged = offered.where(is_due).drop(*_VERDICT).join(union_all(verdicts), "file_id")
+    append = {name: rows.drop("file_id") for name, rows in loaded.items()}
+    append |= _records(judged, workbooks, loaded)
     replace = {}
+    for name in (LOG, REJECTED) if seen["retried"] else ():
+        standing = warehouse[name].join(offered.where(is_due), _IDENTITY, "anti")
+        replace[name] = standing.unionByName(append.pop(name))
     if guard_stock and "order_items" in append:
         nothing = empty_rows(warehouse.spark, RETAIL_TABLES["products"].struct)
         products = warehouse.get("products", nothing).unionByName(append.pop("products", nothing))
         replace["products"] = _after_selling(products, append["order_items"])
-    warehouse.commit(replace=replace, append=append)
+    warehouse.commit(replace=replace, append=append, final=final)
+    fates = judged.unionByName(offered.where(~is_due))
+    return Upload(fates.select("file_id", *_VERDICT, "attempts", "judged_now"), loaded)
+
 
+def named_keys(workbooks: DataFrame, table: str) -> DataFrame:
+    """The keys that the files for a table name, whether or not those files will load."""
+    files = workbooks.where(F.col("target_table") == table).select("file_id", "content")
+    sheets = xlsx_reader.sheet_rows(xlsx_reader.spread(files))
+    return typed_rows(sheets, RETAIL_TABLES[table]).select(RETAIL_TABLES[table].key)
 
-def _origins(upload: Upload) -> list[DataFrame]:
+
+def _with_logged_fates(
+    warehouse: Warehouse, workbooks: DataFrame, retry_refused: bool
+) -> DataFrame:
+    """Each file without its content: its identity, logged verdict, attempts and `judged_now`."""
+    file, digest = F.col("file_id").cast("string"), F.sha2(F.coalesce("content", F.lit(b"")), 256)
+    target = F.coalesce("target_table", F.lit(""))
+    files = workbooks.select("file_id", file, digest, target).toDF("file_id", *_IDENTITY)
+    log = warehouse.get(LOG, empty_rows(warehouse.spark, StructType.fromDDL(_LOG_COLUMNS)))
+    is_due = ~F.col("status").eqNullSafe("loaded") if retry_refused else F.isnull("status")
+    attempts = F.coalesce("attempts", F.lit(0)) + is_due.cast("int")
+    logged = files.join(log, _IDENTITY, "left")
+    return logged.withColumns({"attempts": attempts, "judged_now": is_due})
+
+
+def _records(
+    judged: DataFrame, workbooks: DataFrame, loaded: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The new rows of the log, of the quarantine and of the origins."""
+    refused = judged.where(F.col("status") != "loaded")
+    refused = workbooks.select("file_id", "content").join(refused, "file_id")
     file = F.col("file_id").cast("string")
-    return [
+    origins = [
         rows.select(F.lit(name), RETAIL_TABLES[name].key, file).toDF(*_ORIGIN.names)
-        for name, rows in upload.rows.items()
+        for name, rows in loaded.items()
         if RETAIL_TABLES[name].key
     ]
+    return {
+        LOG: judged.select(*_IDENTITY, *_VERDICT, "attempts"),
+        REJECTED: refused.select(*_IDENTITY, "status", "reason", "content"),
+        ORIGINS: union_all([empty_rows(judged.sparkSession, _ORIGIN), *origins]),
+    }
 
 
 def _after_selling(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -163,4 +198,4 @@ def _after_selling(products: DataFrame, items: DataFrame) -> DataFrame:
     sold = items.groupBy("product_id").agg(F.when(tracked, F.sum("quantity")).alias("units"))
     left = (F.col("stock") - F.col("units")).alias("stock")
     stock = products.join(sold, "product_id").select("product_id", left)
-    return patched(products, "product_id", stock)
+    return with_stock(products, stock)

@@ -112,6 +112,14 @@ def _load_items(warehouse: Warehouse, source: str, together: bool = False) -> Da
     return load(warehouse, read_table(warehouse.spark, source, "order_items"))
 
 
+def _load_workbooks(
+    warehouse: Warehouse, today: date | None = None, retry_refused: bool = False
+) -> DataFrame:
+    """Load the stored table of uploads under the stock rule, each file seeing those before it."""
+    options = {"guard_stock": True, "chained": True, "retry_refused": retry_refused}
+    return uploads.load_workbooks(warehouse, warehouse["workbooks"], today=today, **options).files
+
+
 def _delete_blockers(warehouse: Warehouse) -> DataFrame:
     """Explain which rows block the requested store and supplier deletes."""
     wanted = {"stores": _requests("delete_store"), "suppliers": _requests("delete_supplier")}
@@ -129,11 +137,13 @@ JOBS = {
     "refresh": _change(_refresh),
     "truncate": _change(loading.truncate),
     "compact": _change(loading.compact),
+    "partition": _change(loading.partition),
     "initial_load": _change(_initial_load),
     "validated_load": _change(_validated_load),
     "load_items": _change(_load_items),
     "inspect_xlsx": _change(uploads.inspect_workbooks, "workbooks"),
     "load_xlsx": _change(uploads.load_folder),
+    "load_workbooks": _change(_load_workbooks),
     "cluster_products": _change(layouts.cluster_products_by_name),
     "cluster_orders": _change(layouts.cluster_orders_by_customer),
     # Changes; requests come from the stored table change_requests
