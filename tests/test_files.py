@@ -6,11 +6,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.frames import assert_rows, frame, listed, tiny_tasks
 from tests.support.odd_chain import NAMES
 from tests.support.workbooks import cells_of, package, workbook
-from tillbook.jobs.exports import CUSTOMER_SPENDING, read_export, write_export
+from tillbook.jobs.exports import ARCHIVE, CUSTOMER_SPENDING, read_export, write_export
 from tillbook.jobs.uploads import UNREADABLE, inspect_workbooks
 from tillbook.sources.warehouse import Warehouse
 from tillbook.sources.xlsx_reader import sheet_rows, typed_cells
@@ -119,9 +121,39 @@ def test_an_empty_report_or_unknown_format_writes_nothing(spark, tmp_path):
     assert listed(read_export(spark, CUSTOMER_SPENDING, str(tmp_path))) == []
 
 
-def test_an_earlier_export_is_never_overwritten(spark, tmp_path):
-    write_export(spending(spark), CUSTOMER_SPENDING, str(tmp_path), origin="Monday")
-    write_export(spending(spark), CUSTOMER_SPENDING, str(tmp_path), origin="Monday")
-    with pytest.raises(FileExistsError):
-        write_export(spending(spark).limit(1), CUSTOMER_SPENDING, str(tmp_path), origin="Tuesday")
+def test_an_export_replaces_the_one_before_and_nothing_else(spark, tmp_path):
+    path, folder = str(tmp_path), tmp_path / CUSTOMER_SPENDING.folder
+    with tiny_tasks(spark, 5):
+        for file_format in ("csv", "xlsx"):
+            write_export(spending(spark), CUSTOMER_SPENDING, path, file_format)
+    (folder / "part-00000.csv").write_text("someone else's file")
+    write_export(spending(spark).limit(1), CUSTOMER_SPENDING, path)
+
+    assert len(list(tmp_path.rglob("*.csv"))) == 2
+    assert (folder / "part-00000.csv").read_text() == "someone else's file"
+    assert_rows(read_export(spark, CUSTOMER_SPENDING, path), SPENDING[:1])
+    assert_rows(read_export(spark, CUSTOMER_SPENDING, path, "xlsx"), SPENDING)
+
+
+def test_an_empty_or_failing_report_keeps_the_earlier_export(spark, tmp_path):
+    report = spending(spark)
+    write_export(report, CUSTOMER_SPENDING, str(tmp_path))
+    before = sorted(tmp_path.rglob("*"))
+    write_export(report.limit(0), CUSTOMER_SPENDING, str(tmp_path))
+    with pytest.raises(PySparkException, match="no good"):
+        failing = report.where(F.raise_error(F.lit("no good")).isNull())
+        write_export(failing, CUSTOMER_SPENDING, str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_the_files_of_another_run_are_set_aside_and_never_deleted(spark, tmp_path):
+    folder = tmp_path / CUSTOMER_SPENDING.folder
+    folder.mkdir()
+    unfinished = folder / f"{folder.name}-000007-0000000.csv"
+    unfinished.write_text("left by a run that stopped")
+    assert read_export(spark, CUSTOMER_SPENDING, str(tmp_path)).isEmpty()
+    write_export(spending(spark), CUSTOMER_SPENDING, str(tmp_path))
+
+    [kept] = (tmp_path / ARCHIVE).rglob("*.csv")
+    assert (kept.read_text(), unfinished.exists()) == ("left by a run that stopped", False)
     assert_rows(read_export(spark, CUSTOMER_SPENDING, str(tmp_path)), SPENDING)

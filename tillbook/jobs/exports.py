@@ -1,5 +1,10 @@
-"""Exporting reports as folders of CSV or XLSX files, written by the executors."""
+"""Exporting reports as folders of CSV or XLSX files, written by the executors.
 
+Each export of a report and format is a new edition, `<folder>-<edition>-<number>.<format>`. A
+marker file says when it is complete, and only then are the files of earlier editions withdrawn.
+"""
+
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -16,7 +21,7 @@ from tillbook.sources.xlsx_reader import read_xlsx
 from tillbook.sources.xlsx_writer import write_xlsx
 
 FILE_FORMATS = ("csv", "xlsx")
-_ORIGIN_FILE = "_origin"
+ARCHIVE = "_replaced_exports"
 
 
 @dataclass(frozen=True)
@@ -49,7 +54,7 @@ def export_monthly_revenue(warehouse: Warehouse, path: str, file_format: str = "
     report = sales.monthly_store_revenue(
         warehouse["stores"], warehouse["store_orders"], warehouse["order_items"]
     )
-    write_export(report, MONTHLY_REVENUE, path, file_format, _origin(warehouse))
+    write_export(report, MONTHLY_REVENUE, path, file_format)
 
 
 def export_customer_spending(warehouse: Warehouse, path: str, file_format: str = "CSV") -> None:
@@ -57,57 +62,59 @@ def export_customer_spending(warehouse: Warehouse, path: str, file_format: str =
     report = sales.customer_spending(
         warehouse["customers"], warehouse["store_orders"], warehouse["order_items"]
     )
-    write_export(report, CUSTOMER_SPENDING, path, file_format, _origin(warehouse))
+    write_export(report, CUSTOMER_SPENDING, path, file_format)
 
 
-def write_export(
-    report: DataFrame,
-    export: Export,
-    path: str,
-    file_format: str = "CSV",
-    origin: str | None = None,
-) -> None:
-    """Write a sorted report as files that, taken by name, keep its order. Nothing if it is empty.
+def write_export(report: DataFrame, export: Export, path: str, file_format: str = "CSV") -> None:
+    """Write a sorted report as files that, taken by name, keep its order.
 
-    The folder appears only once it is complete. An earlier export is never overwritten: that is
-    an error, unless it has the same format and `origin`, in which case the work is already done.
+    They replace the earlier export of this report and format, unless the report is empty or
+    fails. Other files are left alone. Replaced files from an earlier run are never deleted: they
+    move to the folder `_replaced_exports` in `path`.
     """
-    file_format = _known_format(file_format)
-    parent = Folder(report.sparkSession, path)
-    stamp, stamp_file = f"{file_format} of {origin}", f"{export.folder}/{_ORIGIN_FILE}"
-    if parent.exists(export.folder):
-        if origin and parent.exists(stamp_file) and parent.read_text(stamp_file) == stamp:
-            return
-        raise FileExistsError(f"{parent.path}/{export.folder} holds an earlier export")
-
+    spark, file_format = report.sparkSession, _known_format(file_format)
     rows = checkpoint(report.toDF(*export.headers))
     if rows.isEmpty():
         return
-    draft = f"draft-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{path}/{export.folder}")
+    earlier = _editions(folder, export, file_format)
+    prefix = _prefix(export, max(earlier.values(), default=0) + 1)
     if file_format == "csv":
-        write_csv(rows, f"{parent.path}/{draft}")
+        write_csv(rows, folder.path, prefix)
     else:
-        write_xlsx(rows, f"{parent.path}/{draft}", export.sheet)
-    parent.create_text(f"{draft}/{_ORIGIN_FILE}", stamp)
-    parent.rename(draft, export.folder)
+        write_xlsx(rows, folder.path, export.sheet, prefix=prefix)
+    folder.add_marker(f"_{prefix}-{file_format}.complete")
+    archive = Folder(spark, f"{path}/{ARCHIVE}/{uuid.uuid4().hex}")
+    for name in earlier:
+        folder.withdraw(name, archive)
 
 
 def read_export(
     spark: SparkSession, export: Export, path: str, file_format: str = "CSV"
 ) -> DataFrame:
-    """The rows of an export under the report's own column names; none if nothing was written."""
-    read = read_csv if _known_format(file_format) == "csv" else read_xlsx
-    struct = StructType.fromDDL(export.columns)
-    if not Folder(spark, path).exists(export.folder):
+    """The rows of the last complete export, under the report's own column names; none without."""
+    file_format, struct = _known_format(file_format), StructType.fromDDL(export.columns)
+    folder = Folder(spark, f"{path}/{export.folder}")
+    editions = _editions(folder, export, file_format)
+    complete = [edition for name, edition in editions.items() if name.endswith(".complete")]
+    if not complete:
         return empty_rows(spark, struct)
-    return read(spark, f"{path}/{export.folder}", struct)
+    read = read_csv if file_format == "csv" else read_xlsx
+    return read(spark, folder.path, struct, _prefix(export, max(complete)))
+
+
+def _prefix(export: Export, edition: int) -> str:
+    return f"{export.folder}-{edition:06d}"
+
+
+def _editions(folder: Folder, export: Export, file_format: str) -> dict[str, int]:
+    """The files and markers of this report and format, each with its edition."""
+    ending = rf"(\d+\.{file_format}|{file_format}\.complete)"
+    pattern = re.compile(rf"_?{re.escape(export.folder)}-(\d{{6,}})-{ending}")
+    return {match[0]: int(match[1]) for match in map(pattern.fullmatch, folder.names()) if match}
 
 
 def _known_format(file_format: str) -> str:
     if file_format.strip().lower() not in FILE_FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; choose CSV or XLSX")
     return file_format.strip().lower()
-
-
-def _origin(warehouse: Warehouse) -> str:
-    return f"{warehouse.location} at version {warehouse.version}"

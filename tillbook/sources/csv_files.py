@@ -8,20 +8,24 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.sources.folder import Folder
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each headed by the column names.
+def write_csv(rows: DataFrame, path: str, prefix: str = "part") -> None:
+    """Write the files `<prefix>-<number>.csv`, each headed by the column names.
 
     A null is an empty field, and empty text a pair of quotes.
     """
-    rows.write.options(**_DIALECT, **_KEEP_SPACES).csv(path)
+    writer = rows.write.options(**_DIALECT, **_KEEP_SPACES)
+    Folder(rows.sparkSession, path).add_parts(writer.csv, prefix, "csv")
 
 
-def read_csv(spark: SparkSession, path: str, struct: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, struct: StructType, prefix: str = "part") -> DataFrame:
     """Read such files back, with columns taken by position. A malformed row fails the job."""
     # Spark reads a quoted empty field as null unless the null marker is some other text.
     options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(struct).options(**_DIALECT, **_KEEP_SPACES, **options).csv(path)
+    reader = spark.read.schema(struct).options(**_DIALECT, **_KEEP_SPACES, **options)
+    return reader.csv(path, pathGlobFilter=f"{prefix}-*.csv")

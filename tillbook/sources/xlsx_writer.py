@@ -4,6 +4,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain, islice
 from xml.sax.saxutils import escape, quoteattr
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillbook.sources.folder import Folder, TemporaryFolder
+from tillbook.sources.folder import Folder
 
 MAX_SHEET_ROWS = 1_048_576
 DEFAULT_ROWS_PER_FILE = 250_000
@@ -39,9 +40,13 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f
 
 
 def write_xlsx(
-    rows: DataFrame, path: str, sheet: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    sheet: str,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    prefix: str = "part",
 ) -> None:
-    """Write a new folder of one-sheet workbooks, each headed by the column names.
+    """Write one-sheet workbooks `<prefix>-<number>.xlsx`, each headed by the column names.
 
     The files, taken by name, keep the order of the rows. Numeric columns give number cells, all
     others text cells, and nulls blank cells.
@@ -63,23 +68,9 @@ def write_xlsx(
 
     lines = rows.select([rows[n].cast("string") for n in range(len(headers))]).toDF(*headers)
     lines = lines.mapInArrow(pack, "line binary").select(F.col("line").cast("string"))
-    spark = rows.sparkSession
-    folder = Folder(spark, path)
-    if folder.exists():
-        raise FileExistsError(f"{folder.path} exists already")
-    draft = TemporaryFolder(spark, path)
-    written = Folder(spark, f"{draft.path}/lines")
-    lines.write.option("maxRecordsPerFile", 1).text(written.path, compression="none", lineSep="\n")
-    parts = [name for name in written.names() if name.startswith("part-") and written.size(name)]
-    for number, name in enumerate(sorted(parts, key=_part_position)):
-        folder.rename(f"{written.path}/{name}", f"part-{number:07d}.xlsx")
-    draft.discard()
-
-
-def _part_position(name: str) -> tuple[int, int]:
-    """Spark names its files part-<partition>-<job>-c<counter>.<extension>."""
-    pieces = name.partition(".")[0].split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))
+    writer = lines.write.option("maxRecordsPerFile", 1)
+    write = partial(writer.text, compression="none", lineSep="\n")
+    Folder(rows.sparkSession, path).add_parts(write, prefix, "xlsx")
 
 
 def _workbook(sheet: str, sheet_xml: Iterable[str]) -> bytes:
