@@ -3,7 +3,8 @@
 This is no running sum: from a balance of 10, the changes -6, -7 and -4 leave 0, because the -7 is
 refused. Each decision depends on all earlier ones, so the changes have to be walked in order.
 
-Keys that fit one task are shuffled, sorted and walked in a single pass. The changes of a hot key
+Up to a key's first refusal it is one, though. So for keys that fit one task, a window takes that
+sum, and only the changes from the first refusal on are walked in Python. The changes of a hot key
 are instead sorted into even slices, which are walked in parallel. A slice that continues a key
 needs the balance that the slice before it leaves. That is first guessed; each walk also reports
 for which other opening balances its decisions hold, so most guesses are corrected by arithmetic
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,7 +71,7 @@ def guarded_balance(
     key is applied too. Pass `key_counts` if the changes have been counted by key already.
     """
     key = accounts.columns[0]
-    inputs = {"_key": F.col(key), "_change": change}
+    inputs = {"_key": F.col(key), "_change": change, "_opening": F.col("opening")}
     result = changes.join(accounts, key, how).schema
     columns = result.fieldNames()
     result = StructType(list(result)).add("applied", "boolean").add("balance", "long")
@@ -86,14 +87,29 @@ def guarded_balance(
     if key_counts is None:
         key_counts = changes.groupBy(key).count()
     small, hot = split_hot_keys(changes, key_counts)
-    small = small.join(accounts, key, how).repartition(key).sortWithinPartitions(key, order)
-    small = walked(small.withColumns(inputs), {})
+    summed = _with_plain_sums(small.join(accounts, key, how).withColumns(inputs), key, order)
+    untroubled = summed.where(~F.col("_short")).select(*columns, F.lit(True), "_sum")
+    rest = summed.where("_short").withColumn("_opening", F.col("_sum") - F.col("_change"))
+    small = walked(rest.select(*columns, *inputs), {}).union(untroubled)
     if hot is None:
         return small
     slices = sliced(hot.join(accounts, key, how), key, order).withColumns(inputs)
     return small.unionByName(walked(slices, _carried_balances(slices)))
 
 
+def _with_plain_sums(changes: DataFrame, key: str, order: str) -> DataFrame:
+    """Add `_sum`, the balance if nothing is refused, and `_short`, whether that has been negative.
+
+    The rows leave sorted by key and order, as the walk needs them.
+    """
+    so_far = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    tracked = F.bool_and(F.isnotnull("_change")).over(so_far)
+    total = F.when(tracked, F.col("_opening") + F.sum("_change").over(so_far))
+    short = F.bool_or(F.coalesce(F.col("_sum") < 0, F.lit(False))).over(so_far)
+    summed = changes.withColumn("_sum", total).withColumn("_short", short)
+    return summed.sortWithinPartitions(key, order)
+
+
 def _carried_balances(slices: DataFrame) -> _Carried:
     """The opening balances of the keys that slices take over from the slice before them."""
     spans = sorted(slices.groupBy(SLICE).agg(F.min("_key"), F.max("_key")).collect())
@@ -142,7 +158,8 @@ def _walk_last_keys(
     # One row per slice, so its size is bounded by the number of partitions.
     wanted = pa.table({SLICE: list(last_keys), "_key": list(last_keys.values())})
     wanted = F.broadcast(slices.sparkSession.createDataFrame(wanted))
-    rows = slices.select(SLICE, "_key", "_change", "opening").join(wanted, [SLICE, "_key"], "semi")
+    rows = slices.select(SLICE, "_key", "_change", "_opening")
+    rows = rows.join(wanted, [SLICE, "_key"], "semi")
     summaries = rows.mapInArrow(summarize, "slice long, run array<double>").collect()
     return {number: _Run(*run) for number, run in summaries}
 
@@ -156,7 +173,7 @@ def _walk(
         keys = batch["_key"].to_numpy()
         changes, openings = (
             batch[name].cast("float64").to_numpy(zero_copy_only=False)
-            for name in ("_change", "opening")
+            for name in ("_change", "_opening")
         )
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         openings, first_key = openings[starts], keys[0].item()

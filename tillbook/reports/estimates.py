@@ -1,9 +1,5 @@
-"""Quick estimates from mergeable summaries, whose size does not grow with the rows."""
+"""Quick looks at large tables, from summaries that each task makes and Spark merges."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,39 +34,12 @@ def order_value_quantiles(orders: DataFrame, stores: DataFrame, accuracy: int =
     return summary.join(stores, "store_id", "semi").select("store_id", "order_count", *quantiles)
 
 
-def top_products(items: DataFrame, top: int = 50, counters: int = 20_000) -> DataFrame:
-    """The `top` products by estimated_units, each short by at most all units / `counters`.
+def top_products(items: DataFrame, top: int = 50) -> DataFrame:
+    """The `top` products by estimated_units; ties go to the lower id.
 
-    Each task keeps a Misra-Gries summary of that many counters, so neither its memory nor the
-    shuffle grows with the number of products.
+    The figures are exact. Tasks sum their own items before the shuffle and keep only their `top`
+    products after it, which is faster than passing every item through a sketch.
     """
-    if counters < top:
-        raise ValueError("there must be at least as many counters as products to report")
-
-    def shrink(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by("product_id", use_threads=False)
-        summary = grouped.aggregate([("units", "sum")]).select(["product_id", "units_sum"])
-        if len(summary) > counters:
-            summary = summary.sort_by([("units_sum", "descending")])
-            lowered = pc.subtract(summary["units_sum"], summary["units_sum"][counters])
-            summary = summary.set_column(1, "units_sum", lowered).slice(0, counters)
-        return pa.table(summary.columns, tables[0].schema)
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Table] = []
-        for batch in batches:
-            pending.append(pa.Table.from_batches([batch]))
-            if sum(map(len, pending)) > 10 * counters:
-                pending = [shrink(pending)]
-        if pending:
-            yield from shrink(pending).to_batches()
-
     sold = items.where(F.isnotnull("product_id") & (F.col("quantity") > 0))
-    sold = sold.select("product_id", F.col("quantity").cast("long").alias("units"))
-    return (
-        sold.mapInArrow(summarize, sold.schema)
-        .groupBy("product_id")
-        .agg(F.sum("units").alias("estimated_units"))
-        .orderBy(F.desc("estimated_units"), "product_id")
-        .limit(top)
-    )
+    units = sold.groupBy("product_id").agg(F.sum("quantity").alias("estimated_units"))
+    return units.orderBy(F.desc("estimated_units"), "product_id").limit(top)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_revenue, or_zero, total
 from tillbook.operators.balance import guarded_balance
-from tillbook.operators.rows import first_per_key
+from tillbook.operators.ordered import with_running
 from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES
 from tillbook.sources.scratch import materialize
@@ -55,19 +55,25 @@ def refused_items(items: DataFrame, products: DataFrame) -> DataFrame:
     are sorted and walked.
     """
     sound = items.where(_is_sound()).select("order_item_id", "product_id", "quantity", "price")
-    short = products.join(_demand(sound), "product_id").where(F.col("units") > F.col("stock"))
-    short = short.select("product_id", "stock", "lines").toDF("product_id", "opening", "count")
-    short, taken = materialize(short), -F.col("quantity")
+    short, taken = _scarce_products(sound, products), -F.col("quantity")
     walked = guarded_balance(sound, short.drop("count"), "order_item_id", taken, "inner", short)
     refused = walked.where(~F.col("applied"))
     return refused.select(*sound.columns, F.col("balance").alias("stock_left"))
 
 
 def first_shortfalls(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per product that runs short, the first item for which it does. No rows means all fit."""
-    refused = refused_items(items, products)
-    refused = refused.select("product_id", "order_item_id", "quantity", "stock_left")
-    return first_per_key(refused, ["product_id"], "order_item_id")
+    """Per product that runs short, the first item for which it does. No rows means all fit.
+
+    Every item before that one is accepted, so the stock left for it is a plain running sum.
+    """
+    sound = items.where(_is_sound()).select("product_id", "order_item_id", "quantity")
+    scarce = sound.join(_scarce_products(sound, products), "product_id")
+    earlier = {"taken": ("sum", F.col("quantity")), "untracked": ("max", F.isnull("quantity"))}
+    queued = with_running(scarce, "product_id", ["order_item_id"], earlier)
+    left = F.col("opening") - F.coalesce("taken", F.lit(0))
+    all_fitted = F.isnull("untracked") | (~F.col("untracked") & (left >= 0))
+    first = queued.where(all_fitted & (left < F.col("quantity")))
+    return first.select(*sound.columns, left.alias("stock_left"))
 
 
 def closing_stock(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -143,6 +149,13 @@ def _is_sound() -> Column:
     return bad_value(RETAIL_TABLES["order_items"], ["quantity", "price"]).isNull()
 
 
+def _scarce_products(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The products with less stock than the items want: product_id, opening, `count` of items."""
+    short = products.join(_demand(items), "product_id").where(F.col("units") > F.col("stock"))
+    short = short.select("product_id", "stock", "lines").toDF("product_id", "opening", "count")
+    return materialize(short)
+
+
 def _demand(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(
         F.count("*").alias("lines"),
