@@ -1,6 +1,10 @@
 """Properties of the physical plans that only matter on large data."""
 
+import random
+import re
+from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +12,8 @@ from pyspark.sql import functions as F
 from tests.support.frames import assert_rows, configured, executed_plan, frame
 from tillbook.operators.cascade import Cascade
 from tillbook.quality import checks
-from tillbook.queries import lookups, sales
-from tillbook.reports.baskets import products_bought_together
+from tillbook.queries import estimates, lookups, read, sales
+from tillbook.reports import baskets, inventory
 from tillbook.reports.customers import JOIN_KINDS, customers_with_orders
 from tillbook.reports.lookups import customer_orders
 
@@ -87,4 +91,29 @@ def test_giant_orders_count_without_being_expanded_into_pairs(spark):
     # Four orders of 100,000 products each would make 20 billion pairs.
     giants = spark.range(400_000).selectExpr("id % 4", "id DIV 4", "1")
     small = frame(spark, "order_id long, product_id long, quantity int", [(9, 5, 1), (9, 7, 1)])
-    assert_rows(products_bought_together(small.union(giants)), [(5, 7, 5, 1.0)])
+    assert_rows(baskets.products_bought_together(small.union(giants)), [(5, 7, 5, 1.0)])
+
+
+def test_many_overlapping_large_orders_are_spread_and_pruned(spark, monkeypatch):
+    rng = random.Random(7)
+    orders = [sorted(rng.sample(range(2500), 300)) for _ in range(49)] + [list(range(2500))]
+    counts = Counter(pair for products in orders[:-1] for pair in combinations(products, 2))
+    items = [(0, n, product, 1) for n, products in enumerate(orders) for product in products]
+    per_task, meetings = [], baskets._meetings
+
+    def recording(*arguments):
+        rows = meetings(*arguments)
+        per_task.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return rows
+
+    monkeypatch.setattr(baskets, "_meetings", recording)
+    found = baskets.products_bought_together(frame(spark, "order_items", items)).drop("lift")
+    expected = [(*pair, count + 1) for pair, count in counts.items() if count >= 4]
+    assert_rows(found, expected)
+    assert sum(per_task) < counts.total() / 3 and max(per_task) < sum(per_task) / 5
+
+
+def test_first_shortfalls_and_best_sellers_need_no_python(spark, small_data):
+    shortfalls = inventory.first_shortfalls(*read(spark, small_data, "order_items", "products"))
+    for rows in (shortfalls, estimates.approx_top_products(spark, small_data)):
+        assert not re.findall("Python|Pandas|Arrow", executed_plan(rows))

@@ -1,22 +1,33 @@
 """Products that are often bought together."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import reshuffled
+from tillbook.session import task_rows
 from tillbook.sources.scratch import materialize, materialize_measured
 
 # Orders with more products than this are worth setting aside. Any value gives the same result.
 LARGE_ORDER = 32
+# A task pairs up blocks of about this many of an order's products. Any value gives the same result.
+BLOCK_PRODUCTS = 128
+
+_MARK_WORDS = 4
 
 
 def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Every pair in at least `min_orders` orders: product_a, product_b, orders_together, lift.
 
-    The result is exact for orders of any size, yet large orders are not expanded into their
-    pairs. Each product sets aside its `min_orders` - 1 largest orders. A frequent pair cannot have
-    all its orders among those, so it still meets in an order that one of the two kept. The orders
-    that both set aside are added afterwards, by comparing their two short lists.
+    The result is exact for orders of any size. Three things bound the work on large ones:
+
+    - Each product sets aside its `min_orders` - 1 largest orders. A frequent pair cannot have all
+      its orders among those, so it still meets in an order that one of the two kept. The orders
+      that both set aside are added afterwards, by comparing their two short lists.
+    - What is left of an order is cut into blocks, and different tasks pair up different blocks.
+    - Each product marks its orders in a small bitmap. A pair whose bitmaps leave no room for
+      `min_orders` common orders is dropped where it is formed, before any shuffle.
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
@@ -24,19 +35,9 @@ def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame
     lines = materialize(lines.distinct())
     sizes, measured = materialize_measured(lines.groupBy("order_id").count(), orders=F.count("*"))
     products = materialize(_frequent_products(lines, sizes, min_orders))
+    pairs = _meetings(lines, products, min_orders).groupBy("product_a", "product_b").count()
 
-    kept = ~F.array_contains("set_aside", F.col("order_id"))
-    members = lines.join(products, "product_id").select("order_id", "product_id", kept)
-    members = members.toDF("order_id", "other", "other_kept")
-    keepers = members.where("other_kept").select("order_id", F.col("other").alias("keeper"))
-    meetings = keepers.join(members, "order_id").where(
-        ~F.col("other_kept") | (F.col("keeper") < F.col("other"))
-    )
-    pairs = meetings.groupBy(
-        F.least("keeper", "other").alias("product_a"),
-        F.greatest("keeper", "other").alias("product_b"),
-    ).count()
-
+    products = products.drop("marks")
     together = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
     lift = together.cast("double") * measured["orders"] / F.col("orders_a") / F.col("orders_b")
     return (
@@ -48,7 +49,7 @@ def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame
 
 
 def _frequent_products(lines: DataFrame, sizes: DataFrame, min_orders: int) -> DataFrame:
-    """The products that could be in a frequent pair: product_id, count of orders, set_aside."""
+    """The products that could be in a frequent pair: product_id, count, marks and set_aside."""
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("count"), "order_id")
     set_aside = (
         lines.join(reshuffled(sizes.where(F.col("count") > LARGE_ORDER)), "order_id")
@@ -57,6 +58,53 @@ def _frequent_products(lines: DataFrame, sizes: DataFrame, min_orders: int) -> D
         .groupBy("product_id")
         .agg(F.collect_list("order_id").alias("set_aside"))
     )
-    frequent = lines.groupBy("product_id").count().where(F.col("count") >= min_orders)
-    listed = frequent.join(set_aside, "product_id", "left")
+    counted = lines.groupBy("product_id").agg(F.count("*").alias("count"), _marks())
+    listed = counted.where(F.col("count") >= min_orders).join(set_aside, "product_id", "left")
     return listed.withColumn("set_aside", F.coalesce("set_aside", F.array()))
+
+
+def _marks() -> Column:
+    """The words of a bitmap with one bit per order, then how many orders found theirs taken."""
+    bit = f"pmod(hash(order_id), {64 * _MARK_WORDS})"
+    words = [
+        F.expr(f"bit_or(if({bit} DIV 64 = {word}, 1L << ({bit} % 64), 0L))")
+        for word in range(_MARK_WORDS)
+    ]
+    return F.array(*words, F.count("*") - sum(map(F.bit_count, words))).alias("marks")
+
+
+def _most_in_common(one: Column, other: Column) -> Column:
+    shared = sum(F.bit_count(one[word].bitwiseAND(other[word])) for word in range(_MARK_WORDS))
+    return shared + F.least(one[_MARK_WORDS], other[_MARK_WORDS])
+
+
+def _meetings(lines: DataFrame, products: DataFrame, min_orders: int) -> DataFrame:
+    """A row of product_a and product_b for each order in which a possibly frequent pair meets."""
+    spark, kept = lines.sparkSession, ~F.array_contains("set_aside", F.col("order_id"))
+    members = lines.join(products, "product_id").withColumn("kept", kept)
+    members = materialize(members.select("order_id", "product_id", "kept", "marks"))
+    orders = members.groupBy("order_id").agg(
+        F.ceil(F.count_if("kept") / BLOCK_PRODUCTS).alias("keeper_blocks"),
+        F.ceil(F.count("*") / BLOCK_PRODUCTS).alias("other_blocks"),
+        (F.count_if("kept") * F.count("*")).alias("pairs"),
+    )
+    orders, measured = materialize_measured(orders.where("pairs > 1"), pairs=F.sum("pairs"))
+    # Spark would size these tasks by their input, which says little about the pairs they form.
+    needed = math.ceil((measured["pairs"] or 0) / (BLOCK_PRODUCTS * task_rows(spark)))
+    tasks = max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tile = ["order_id", "keeper_block", "other_block"]
+
+    def dealt(rows: DataFrame, own: str, opposite: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("product_id"), f"{own}_blocks") + 1
+        each = F.explode(F.sequence(F.lit(1).cast("long"), f"{opposite}_blocks"))
+        placed = rows.join(orders, "order_id").withColumn(f"{own}_block", block)
+        copies = placed.withColumn(f"{opposite}_block", each)
+        details = copies.select(*tile, "product_id", "kept", "marks")
+        return details.toDF(*tile, own, f"{own}_kept", f"{own}_marks").repartition(tasks, *tile)
+
+    once = ~F.col("other_kept") | (F.col("keeper") < F.col("other"))
+    possible = _most_in_common(F.col("keeper_marks"), F.col("other_marks")) >= min_orders
+    keepers = dealt(members.where("kept"), "keeper", "other")
+    met = keepers.join(dealt(members, "other", "keeper").hint("merge"), tile).where(once & possible)
+    ends = ("keeper", "other")
+    return met.select(F.least(*ends).alias("product_a"), F.greatest(*ends).alias("product_b"))
