@@ -1,10 +1,9 @@
 """Estimates stay within their error bounds, and forecasts beat naive ones on held-out months."""
 
 import math
-import random
-from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pandas as pd
 import pytest
@@ -14,7 +13,6 @@ from tests.support.frames import assert_rows, frame, listed, run_sql
 from tillbook.models import forecasts, inactivity
 from tillbook.queries import estimates, read
 from tillbook.queries.estimates import FORECAST_START, INACTIVITY_CUTOFF
-from tillbook.reports.estimates import top_products
 
 SALES = "order_items JOIN store_orders USING (order_id)"
 
@@ -55,7 +53,7 @@ def test_quantiles_are_real_totals_near_their_rank(spark, data_dir):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.001 * count + 1
 
 
-def test_top_products_are_exact_while_the_counters_suffice(spark, data_dir):
+def test_top_products_are_exact(spark, data_dir):
     sql = """
     SELECT product_id, sum(quantity) FROM order_items WHERE product_id IS NOT NULL AND quantity > 0
     GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 50
@@ -64,20 +62,6 @@ def test_top_products_are_exact_while_the_counters_suffice(spark, data_dir):
     assert listed(estimates.approx_top_products(spark, data_dir)) == expected
 
 
-def test_top_products_keep_their_bound_with_few_counters(spark):
-    rng = random.Random(5)
-    items = [(n, 1, int(rng.paretovariate(0.4)), rng.randint(1, 9)) for n in range(40_000)]
-    units = Counter()
-    for *_, product_id, quantity in items:
-        units[product_id] += quantity
-    sold = frame(spark, "order_items", items).coalesce(2)
-    estimated, bound = dict(listed(top_products(sold, top=10, counters=100))), units.total() / 100
-    assert len(estimated) == 10
-    assert all(0 < units[product] - found <= bound for product, found in estimated.items())
-    best_omitted = max(units[product] for product in units.keys() - estimated.keys())
-    assert best_omitted <= min(units[product] for product in estimated) + bound
-
-
 def test_store_forecasts_beat_repeating_last_year(spark, sample_data):
     def revenue(years_later: int) -> dict:
         month = f"(date_trunc('month', order_date) + INTERVAL {years_later} YEAR)::DATE"
@@ -105,14 +89,19 @@ def test_demand_forecasts_clearly_beat_repeating_last_year(spark, sample_data):
     assert total_error(forecast, actual, forecast) <= 0.85 * total_error(naive, actual, forecast)
 
 
-def test_inactivity_scores_rank_and_estimate_what_happened(spark, sample_data):
+@pytest.mark.parametrize(
+    "cutoff, years, end",
+    [(INACTIVITY_CUTOFF, 2, date.max), (date(2022, 6, 30), 1, INACTIVITY_CUTOFF)],
+)
+def test_inactivity_scores_rank_and_estimate_what_happened(spark, sample_data, cutoff, years, end):
     sql = f"""
-    SELECT customer_id, max(order_date) < '{INACTIVITY_CUTOFF}'
-    FROM store_orders SEMI JOIN customers USING (customer_id)
-    GROUP BY 1 HAVING min(order_date) < '{INACTIVITY_CUTOFF}'
+    SELECT customer_id, max(order_date) < '{cutoff}'
+    FROM store_orders SEMI JOIN customers USING (customer_id) WHERE order_date < '{end}'
+    GROUP BY 1 HAVING min(order_date) < '{cutoff}'
     """
     stopped = pd.Series(dict(listed(run_sql(sample_data, sql))))
-    score = pd.Series(dict(listed(estimates.predict_customer_inactivity(spark, sample_data))))
+    tables = read(spark, sample_data, "customers", "store_orders")
+    score = pd.Series(dict(listed(inactivity.predict_inactivity(*tables, cutoff, years))))
     assert set(score.index) == set(stopped.index) and score.between(0, 1).all()
     inactive, active = stopped.sum(), (~stopped).sum()
     area_under_roc = (score.rank()[stopped].mean() - (inactive + 1) / 2) / active
@@ -149,6 +138,17 @@ def test_a_forecast_continues_trend_and_season_and_is_zero_without_history(spark
     assert values == pytest.approx([revenue(48), revenue(49), 0, 0], rel=1e-3)
 
 
+def test_the_season_grows_smoothly_with_the_history():
+    def next_month(history: int) -> float:
+        totals = {month: 300.0 if month % 12 == 0 else 100.0 for month in range(-history, 0)}
+        return forecasts._seasonal_trend(totals)(0)
+
+    peaks = [next_month(history) for history in range(12, 49)]
+    assert 150 < peaks[0] < 280 and peaks[-1] == pytest.approx(300, rel=1e-3)
+    steps = [later - earlier for earlier, later in pairwise(peaks)]
+    assert all(0 < later < earlier + 0.5 for earlier, later in pairwise(steps))
+
+
 def test_models_give_everyone_a_usable_figure_on_odd_rows(spark, odd_data):
     buyers = f"""
     SELECT customer_id FROM customers

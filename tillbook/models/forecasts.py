@@ -21,8 +21,8 @@ CURVE_HALF_LIFE = 36
 STORE_HALF_LIFE = 12
 PRODUCT_HALF_LIFE = 36
 
-# Rare bulk orders lift a product's mean demand above its typical demand by about this many units.
-MEAN_OVER_MEDIAN = 0.5
+# The belief that there is no trend, and no season, weighs as much as this much of a first year.
+PRIOR_YEARS = 0.5
 
 
 def forecast_store_revenue(
@@ -49,8 +49,7 @@ def forecast_product_demand(
     sales = _sales_before(start, orders, items.where(F.col("quantity") > 0))
     sales = sales.withColumn("amount", F.col("quantity"))
     shares, curve = _fit(sales, "product_id", months, PRODUCT_HALF_LIFE)
-    typical = F.col("share") * sum(curve) - MEAN_OVER_MEDIAN
-    units = F.greatest(typical, F.lit(0.0)).alias("forecast_units")
+    units = F.greatest(F.col("share") * sum(curve), F.lit(0.0)).alias("forecast_units")
     return products.join(shares, "product_id", "left").select("product_id", units)
 
 
@@ -94,19 +93,23 @@ def _lookup(values: Mapping[int, float], key: Column) -> Column:
 def _seasonal_trend(totals: Mapping[int, float]) -> Callable[[int], float]:
     """A straight trend times a factor per calendar month, fitted in turns by least squares.
 
-    With less than two years of history the two cannot be told apart, and the curve is flat.
+    In a short history the two cannot be told apart, so the slope is shrunk toward 0 and the factors
+    toward 1. The pull fades smoothly, to a tenth with every further year.
     """
     if not totals:
         return lambda month: 0.0
     months, sold = (np.array(values) for values in zip(*sorted(totals.items())))
     weights = 0.5 ** ((months.max() - months) / CURVE_HALF_LIFE)
-    line, season = [0.0, np.average(sold, weights=weights)], np.ones(12)
-    for _ in range(20 if len(totals) >= 24 else 0):
+    pull = PRIOR_YEARS * 0.1 ** (len(totals) / 12 - 1)
+    level = pull * np.average(sold, weights=weights) ** 2
+    no_slope = [np.sqrt(pull * 12 * np.var(range(12))), 0.0]
+    scale, season = np.sqrt(weights), np.ones(12)
+    for _ in range(20):
         design = np.column_stack([months, np.ones(len(months))]) * season[months % 12, None]
-        scale = np.sqrt(weights)
-        line = np.linalg.lstsq(design * scale[:, None], sold * scale)[0]
+        rows = np.vstack([design * scale[:, None], no_slope])
+        line = np.linalg.lstsq(rows, np.append(sold * scale, 0.0))[0]
         trend = np.polyval(line, months)
-        fitted = np.bincount(months % 12, weights * trend * sold, minlength=12)
-        norm = np.bincount(months % 12, weights * trend * trend, minlength=12)
+        fitted = np.bincount(months % 12, weights * trend * sold, minlength=12) + level
+        norm = np.bincount(months % 12, weights * trend * trend, minlength=12) + level
         season = np.divide(fitted, norm, out=np.ones(12), where=norm > 0)
     return lambda month: max(float(np.polyval(line, month) * season[month % 12]), 0.0)
