@@ -122,14 +122,10 @@ class Database:
             rows = map(dict, tables.get(name, []))
             self.tables[name] = {row[key] if key else object(): row for row in rows}
         self.audit: list[tuple] = []
-        self._contacts = Counter()
-        for row in self.tables["customers"].values():
-            self._contacts.update([("email", row["email"]), ("phone", row["phone"])])
-        self._orders_of = Counter(row["customer_id"] for row in self.rows("store_orders"))
+        self._contacts, self._orders_of = Counter(), Counter()
         self._parts_of_order = defaultdict(list)
-        for name in ("order_items", "payments"):
-            for key, row in self.tables[name].items():
-                self._parts_of_order[row["order_id"]].append((name, key))
+        for name, rows in self.tables.items():
+            self._index(name, rows)
 
     def rows(self, table: str) -> list[dict]:
         return list(self.tables[table].values())
@@ -235,10 +231,21 @@ class Database:
                 fates[file["file_id"]] = (*refusal.args, None)[:2] + ([],)
             else:
                 key = RETAIL_TABLES[name].key
-                self.tables[name] |= {row[key] if key else object(): row for row in rows}
+                added = {row[key] if key else object(): row for row in rows}
+                self.tables[name] |= added
+                self._index(name, added)
                 fates[file["file_id"]] = ("loaded", None, [dict(row) for row in rows])
         return fates
 
+    def _index(self, name: str, rows: dict) -> None:
+        for key, row in rows.items():
+            if name == "customers":
+                self._contacts.update([("email", row["email"]), ("phone", row["phone"])])
+            elif name == "store_orders":
+                self._orders_of[row["customer_id"]] += 1
+            elif name in ("order_items", "payments"):
+                self._parts_of_order[row["order_id"]].append((name, key))
+
     def _sheet_rows(self, file: dict, is_target: bool, today: date) -> list[dict]:
         cells = cells_of(file["content"])
         if cells is None:

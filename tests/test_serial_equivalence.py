@@ -1,12 +1,14 @@
 """Jobs whose rows compete with each other give what taking the rows one at a time gives."""
 
 from collections import Counter
+from datetime import datetime
+from itertools import accumulate
 
 import pytest
 
 from tests.support import serial
-from tests.support.frames import assert_rows, listed, read_folder
-from tests.support.workbooks import cells_of
+from tests.support.frames import assert_rows, frame, listed, read_folder, stocked_warehouse
+from tests.support.workbooks import cells_of, workbook
 from tillbook.jobs import calls, customers, uploads
 from tillbook.jobs.validated_load import validated_load
 from tillbook.plans.replay import replay_all
@@ -149,21 +151,54 @@ def test_loading_files_into_several_tables(spark, odd_data):
         upload.files.select("file_id", "status", "rows_loaded"),
         [(file_id, status, len(rows)) for file_id, (status, _, rows) in fates.items()],
     )
-    assert uploads.load_workbooks(warehouse, workbooks, today=REPORTING_DATE).files.isEmpty()
+    rerun = uploads.load_workbooks(warehouse, workbooks, today=REPORTING_DATE).files
+    assert_rows(rerun.where("NOT judged_now").drop("judged_now"), upload.files.drop("judged_now"))
     for name in RETAIL_TABLES:
         assert_rows(warehouse[name], database.rows(name))
 
 
 def replayed_fully(data_dir: str) -> tuple[serial.Database, list[tuple]]:
-    database, requests = replayed(data_dir)
-    files = read_folder(data_dir)["workbooks"]
-    loads = database.load_files(files, REPORTING_DATE, guard_stock=True, chained=True)
-    fates = [("request", row["request_id"], row["request_type"], fate) for row, fate in requests]
-    for file in files:
-        fates.append(("upload", file["file_id"], file["target_table"], loads[file["file_id"]][0]))
+    """Week after week, the requests and then the uploads. A feed's clock never runs backwards."""
+    tables = read_folder(data_dir)
+    database, fates = serial.Database(tables), []
+    requests = serial.in_turn(tables["change_requests"])
+    files = sorted(tables["workbooks"], key=lambda file: file["file_id"])
+    request_days = [request["requested_at"].toordinal() for request in requests]
+    file_days = [file["uploaded_at"].toordinal() for file in files]
+
+    for start in range(min(request_days + file_days), max(request_days + file_days) + 1, 7):
+        due_requests, due_files = (
+            [row for row, day in zip(rows, accumulate(days, max)) if start <= day < start + 7]
+            for rows, days in ((requests, request_days), (files, file_days))
+        )
+        for row in due_requests:
+            fates.append(("request", row["request_id"], row["request_type"], database.run(row)))
+        loads = database.load_files(due_files, REPORTING_DATE, guard_stock=True, chained=True)
+        for row in due_files:
+            fates.append(("upload", row["file_id"], row["target_table"], loads[row["file_id"]][0]))
     return database, fates
 
 
+def test_an_upload_takes_its_turn_between_two_requests(spark):
+    # The person is made up. The last request carries a lagging clock.
+    person = {"customer_id": 1, "name": "Al", "email": "a", "phone": "1", "city": "X"}
+    calls = [("insert_customer", 1), ("get_customer_orders", 3), ("delete_customer", 1)]
+    feed = [
+        {"request_id": n, "request_type": kind, "requested_at": datetime(2025, 6, day), **person}
+        for n, (kind, day) in enumerate(calls)
+    ]
+    order = workbook(["order_id", "customer_id"], [5, 1])
+    files = [(9, "order.xlsx", "store_orders", datetime(2025, 6, 2), order)]
+    warehouse = stocked_warehouse(spark, **dict.fromkeys(RETAIL_TABLES, []))
+    feeds = frame(spark, "change_requests", feed), frame(spark, "workbooks", files)
+    fates = replay_all(warehouse, *feeds, REPORTING_DATE, period_days=1)
+    expected = [("0", "applied"), ("9", "loaded"), ("1", "answered"), ("2", "has_orders")]
+    assert_rows(fates.select("source_id", "status"), expected)
+    version = warehouse.version
+    assert_rows(replay_all(warehouse, *feeds, REPORTING_DATE, period_days=1), fates)
+    assert warehouse.version == version
+
+
 def test_the_odd_chain_provokes_every_fate(odd_data):
     assert {fate for *_, fate in replayed_fully(odd_data)[1]} == {
         *("applied", "answered", "unknown", "invalid", "orphan", "skipped", "duplicate"),

@@ -1,20 +1,22 @@
 """Bringing the whole warehouse up to date from the change feed and the uploads.
 
-The result is that of running every request alone in request_id order, and then every upload alone
-in file_id order, with all rules, cascades, stock changes and audit entries. Nothing actually runs
-one by one. Whether a store, supplier or employee can be deleted does not depend on other requests,
-so the moment each goes is found first, and the other requests are compared with these moments.
+Both feeds are cut into periods by their clocks. Period after period, the result is that of running
+every request alone in request_id order, and then every upload alone in file_id order, with all
+rules, cascades, stock changes and audit entries. Nothing actually runs one by one. Whether a
+store, supplier or employee can be deleted does not depend on other requests, so the moment each
+goes is found first, and the other requests are compared with these moments.
 """
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs import calls, customers, deletes, employees, orders, stock, updates, uploads
 from tillbook.operators.cascade import Cascade
-from tillbook.operators.joins import patched, with_match
+from tillbook.operators.joins import with_match
 from tillbook.operators.rows import union_all
 from tillbook.schema import RETAIL_TABLES
 from tillbook.session import in_parallel
@@ -32,17 +34,39 @@ _DELETE_REQUESTS = {
 
 
 def replay_all(
-    warehouse: Warehouse, feed: DataFrame, workbooks: DataFrame, today: date | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    workbooks: DataFrame,
+    today: date | None = None,
+    period_days: int = 7,
 ) -> DataFrame:
     """Replay the requests and uploads that are not logged yet, so a rerun changes nothing.
 
+    The two feeds are interleaved in periods of `period_days`, which each cost a pass over the
+    tables. A sender's clock may lag, so a row counts no earlier than any row with a lower id.
+
     Returns the fate of everything replayed so far: source ('request' or 'upload'), source_id, kind
     (the request type or target table) and status. A request's status is 'applied', 'answered' for a
     lookup, or why nothing changed: 'unknown', 'invalid', 'orphan', 'skipped', 'duplicate',
     'has_orders', 'blocked' or 'refused'. An upload's is as in `jobs.uploads`.
     """
-    _replay_requests(warehouse, feed)
-    uploads.load_workbooks(warehouse, workbooks, today=today, guard_stock=True, chained=True)
+    if period_days < 1:
+        raise ValueError("a period must have at least one day")
+    feed = materialize(warehouse.new_rows(LOG, feed, "request_id"))
+    files = workbooks.withColumn("file", F.col("file_id").cast("string"))
+    files = warehouse.new_rows(uploads.LOG, files, "file")
+    arrivals = {
+        "request_id": _first_ids(feed, "request_id", "requested_at"),
+        "file_id": _first_ids(files, "file_id", "uploaded_at"),
+    }
+    _reserve_customer_ids(warehouse, feed, workbooks)
+    for period in _periods(arrivals, period_days):
+        if "request_id" in period or LOG not in warehouse:
+            _replay_requests(warehouse, feed.where(period.get("request_id", F.lit(False))))
+        if "file_id" in period or uploads.LOG not in warehouse:
+            due = workbooks.where(period.get("file_id", F.lit(False)))
+            options = {"today": today, "guard_stock": True, "chained": True, "final": False}
+            uploads.load_workbooks(warehouse, due, **options)
     fates = [
         warehouse[LOG].select(
             F.lit("request"), F.col("request_id").cast("string"), "request_type", "status"
@@ -52,9 +76,39 @@ def replay_all(
     return union_all(rows.toDF("source", "source_id", "kind", "status") for rows in fates)
 
 
+def _first_ids(rows: DataFrame, key: str, clock: str) -> dict[int, int]:
+    """The lowest id of each day, by the day's number."""
+    return dict(rows.groupBy(F.unix_date(F.to_date(clock))).agg(F.min(key)).collect())
+
+
+def _periods(arrivals: Mapping[str, Mapping[int, int]], days: int) -> list[dict[str, Column]]:
+    """For each period in turn, the range of ids of every feed that has rows in it.
+
+    A feed enters a period with the lowest id that is dated in or after it.
+    """
+    origin = min((day for first_ids in arrivals.values() for day in first_ids), default=0)
+    periods: dict[int, dict[str, Column]] = {}
+    for key, first_ids in arrivals.items():
+        latest_first = sorted(first_ids, reverse=True)
+        lowest = accumulate(map(first_ids.get, latest_first), min)
+        starts = {(day - origin) // days: first for day, first in zip(latest_first, lowest)}
+        for (number, start), (_, stop) in pairwise([*sorted(starts.items()), (None, None)]):
+            if start != stop:
+                before_next = F.lit(True) if stop is None else F.col(key) < stop
+                periods.setdefault(number, {})[key] = (F.col(key) >= start) & before_next
+    return [periods[number] for number in sorted(periods) if periods[number]] or [{}]
+
+
+def _reserve_customer_ids(warehouse: Warehouse, feed: DataFrame, workbooks: DataFrame) -> None:
+    """Keep the ids that one period generates clear of those that a later one brings."""
+    named = feed.select("customer_id").union(uploads.named_keys(workbooks, "customers"))
+    highest = named.agg(F.max("customer_id")).first()[0] or 0
+    if highest > warehouse.counter(customers.ID_COUNTER):
+        warehouse.commit(counters={customers.ID_COUNTER: highest}, final=False)
+
+
 def _replay_requests(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Apply all new requests in one commit, and append their status to `request_log`."""
-    feed = warehouse.new_rows(LOG, feed, "request_id")
+    """Apply requests in one commit, and append their status to `request_log`."""
     lives = dict(
         in_parallel(warehouse.spark, lambda name: _lives(warehouse, name, feed), _DELETE_REQUESTS)
     )
@@ -69,7 +123,7 @@ def _replay_requests(warehouse: Warehouse, feed: DataFrame) -> None:
     changed["customers"], last_customer_id = calls.customers_after(warehouse, decided["calls"])
     changed["employees"] = hired.drop("filled_by")
     new_stock = stock.final_stock(decided["stock"], "request_id")
-    changed["products"] = patched(warehouse["products"], "product_id", new_stock)
+    changed["products"] = stock.with_stock(warehouse["products"], new_stock)
     for name, rows in lives.items():
         gone = rows.where(F.isnotnull("gone_at")).select(RETAIL_TABLES[name].key)
         changed |= Cascade({name: warehouse[name], **changed}, name, gone).new_tables()
