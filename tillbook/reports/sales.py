@@ -102,8 +102,11 @@ def order_line_facts(
 def monthly_sales_pivot(figures: DataFrame, months: Sequence[str]) -> DataFrame:
     """Reported figures as one row per store and one column per month label; 0.00 if none.
 
-    Columns are bound to labels by name, and several figures for one cell are summed.
+    Columns are bound to labels by name, and several figures for one cell are summed. A column is
+    named after its label in lower case, so no two labels may differ in case alone.
     """
+    if len({label.lower() for label in months}) < len(months):
+        raise ValueError(f"the months {list(months)} would give two columns one name")
     return _month_columns(
         figures, ["store_id"], {label: label.lower() for label in months}, "total_sales"
     ).orderBy(F.asc_nulls_last("store_id"))
