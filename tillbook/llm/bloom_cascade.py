@@ -46,9 +46,9 @@ class BloomFilter:
         return F.forall(self._bits(key), is_set)
 
     def _bits(self, key: Column) -> Column:
-        size = F.lit(64 * len(self.words))
+        seed, size = F.lit(self.seed), F.lit(64 * len(self.words))
         turns = F.sequence(F.lit(1), F.lit(self.hashes))
-        return F.transform(turns, lambda turn: F.pmod(F.xxhash64(F.lit(self.seed), turn, key), size))
+        return F.transform(turns, lambda turn: F.pmod(F.xxhash64(seed, turn, key), size))
 
 
 @dataclass(frozen=True)
@@ -60,8 +60,8 @@ class BloomCascade:
         cls,
         listed: DataFrame,
         others: DataFrame,
-        error_rate: float = 1 / 32,
         max_bytes: int = MAX_BYTES,
+        error_rate: float = 1 / 32,
     ) -> "BloomCascade":
         """The cascade that tells two disjoint tables of distinct, non-null `key` apart.
 

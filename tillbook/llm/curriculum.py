@@ -116,7 +116,7 @@ def _targets(
     """Share the budget by mean weight, with no source above its cap. It sorts one row per source.
 
     Sources fill up in the order of cap over weight. Supposing that those before any one source are
-    full gives a rate per unit of weight that is at most the true one, and the true one is among them.
+    full gives a rate per unit of weight that is at most the true one, which is among them.
     """
     weighed = sources.join(schedules, "key", "left").fillna({"mean": 0.0})
     mean = F.col("mean")

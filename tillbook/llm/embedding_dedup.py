@@ -133,7 +133,7 @@ def _link_in_tiles(batch: pa.RecordBatch, hashing: LatticeHash, threshold: float
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows of doubles, padded with zeros, each scaled by a power of two to about 1."""
+    """The vectors as zero-padded rows of doubles, each scaled by a power of two to about 1."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max()))
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()

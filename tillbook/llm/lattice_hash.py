@@ -74,7 +74,7 @@ class LatticeHash:
         return replace(table, tables=math.ceil(tables))
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """Keys by vector and table: the home cell, then the probed ones. Zero padding is ignored."""
+        """Keys by vector and table: the home cell, then the probed. Zero padding is ignored."""
         shape = (self.tables, self.blocks, 8)
         axes = self._random(0).standard_normal((vectors.shape[1], math.prod(shape))) / self.scale
         shifts = self._random(1).uniform(0, 2, shape)

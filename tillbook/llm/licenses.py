@@ -110,7 +110,8 @@ def _template_shingles(templates: DataFrame, shingle_words: int) -> DataFrame:
 
 def _literal(plans: list[WindowPlan]) -> Column:
     fields = ", ".join(f"{name}: int" for name in WindowPlan._fields)
-    return F.array(*(F.struct(*map(F.lit, plan)) for plan in plans)).cast(f"array<struct<{fields}>>")
+    structs = F.array(*(F.struct(*map(F.lit, plan)) for plan in plans))
+    return structs.cast(f"array<struct<{fields}>>")
 
 
 def _windows(shingles: Column, plans: list[WindowPlan], vocabulary: list[str]) -> Column:
@@ -131,7 +132,8 @@ def _windows(shingles: Column, plans: list[WindowPlan], vocabulary: list[str]) -
 
         # A start is listed once for each hit in its window, so a long enough run marks it.
         def often_enough(starts: Column) -> Column:
-            return F.filter(starts, lambda start, at: F.get(starts, at + plan["needed"] - 1) == start)
+            further = plan["needed"] - 1
+            return F.filter(starts, lambda start, at: F.get(starts, at + further) == start)
 
         listed = F.sort_array(F.flatten(F.transform(hits, covering)))
         return F.transform(F.array_distinct(bound(listed, often_enough)), window_at)
@@ -148,7 +150,7 @@ def _each_band(shingles: str, band_rows: int) -> Column:
 
     def keys(hashes: Column) -> Column:
         def minimum(seed: Column) -> Column:
-            return F.array_min(F.transform(hashes, lambda value: F.xxhash64(value.bitwiseXOR(seed))))
+            return F.array_min(F.transform(hashes, lambda one: F.xxhash64(one.bitwiseXOR(seed))))
 
         def key(band: Column) -> Column:
             rows = (bound(F.xxhash64(band, F.lit(row)), minimum) for row in range(band_rows))

@@ -65,7 +65,8 @@ def map_tiles(
         for batch in unfinished:
             yield from work(batch)
 
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(over_whole_tiles, schema)
+    ordered = rows.repartition("tile").sortWithinPartitions("tile")
+    return ordered.mapInArrow(over_whole_tiles, schema)
 
 
 def index_pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -51,7 +51,7 @@ def judge_urls(
         universe = probed.union(stated).groupBy("key").agg(F.max("blocks").alias("blocks"))
         universe = materialize(universe)
         listed, blocking = (
-            BloomCascade.separating(universe.where(test), universe.where(~test), max_bytes=max_bytes)
+            BloomCascade.separating(universe.where(test), universe.where(~test), max_bytes)
             for test in (F.isnotnull("blocks"), F.col("blocks"))
         )
 
