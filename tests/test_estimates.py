@@ -146,7 +146,7 @@ def test_the_season_grows_smoothly_with_the_history():
     peaks = [next_month(history) for history in range(12, 49)]
     assert 150 < peaks[0] < 280 and peaks[-1] == pytest.approx(300, rel=1e-3)
     steps = [later - earlier for earlier, later in pairwise(peaks)]
-    assert all(0 < later < earlier + 0.5 for earlier, later in pairwise(steps))
+    assert min(steps) > 0 and max(steps) == steps[0]
 
 
 def test_models_give_everyone_a_usable_figure_on_odd_rows(spark, odd_data):
