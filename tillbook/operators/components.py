@@ -25,17 +25,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges every node into its lowest neighbour, until no edge is left. Any two passes
     at least halve the nodes that still have an edge. Loops and edges with a null end are ignored.
     """
+    passes = []
     edges, size = _distinct_edges(edges)
-    if not size:
-        return edges.toDF("node", "component")
-
-    ends = edges.select("high", "low").union(edges.select("low", F.lit(None)))
-    links = ends.groupBy("high").agg(F.min("low")).toDF("node", "parent")
-    tops = climb(materialize(links)).select("node", "above")
-    merged = edges.join(tops.toDF("low", "_one"), "low").join(tops.toDF("high", "_other"), "high")
-    labels = connected_components(merged.select("_one", "_other")).toDF("above", "component")
-    component = F.coalesce("component", "above").alias("component")
-    return materialize(tops.join(labels, "above", "left").select("node", component))
+    while size:
+        ends = edges.select("high", "low").union(edges.select("low", F.lit(None)))
+        links = ends.groupBy("high").agg(F.min("low")).toDF("node", "parent")
+        tops = climb(materialize(links)).select("node", "above")
+        passes.append(tops)
+        merged = edges.join(tops.toDF("low", "one"), "low").join(tops.toDF("high", "other"), "high")
+        edges, size = _distinct_edges(merged.select("one", "other"))
+
+    labels = passes.pop() if passes else edges
+    for tops in reversed(passes):
+        joined = tops.join(labels.toDF("above", "further"), "above", "left")
+        labels = materialize(joined.select("node", F.coalesce("further", "above").alias("above")))
+    return labels.toDF("node", "component")
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
