@@ -116,28 +116,15 @@ def load_workbooks(
         return xlsx_reader.sheet_rows(files)
 
     misdirected = judge_misdirected_files(sheets_of(~is_target))
-    verdicts = [materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)]
-    tables = {
-        name: warehouse[name] if name in warehouse else empty_rows(warehouse.spark, table.struct)
-        for name, table in RETAIL_TABLES.items()
-        if any(name in (target, *RETAIL_TABLES[target].parents) for target in seen["tables"])
+    misdirected = materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)
+    typed = {
+        name: typed_rows(sheets_of(F.col("target_table") == name), RETAIL_TABLES[name], today)
+        for name in seen["tables"]
     }
+    verdicts, loaded = _judge(warehouse, typed, guard_stock, chained)
+    judged = offered.where(is_due).drop(*_VERDICT)
+    judged = judged.join(union_all([misdirected, *verdicts]), "file_id")
 
-    def judge(name: str) -> tuple[DataFrame, DataFrame]:
-        sheets = sheets_of(F.col("target_table") == name)
-        rows = materialize(typed_rows(sheets, RETAIL_TABLES[name], today))
-        files = judge_files(rows, RETAIL_TABLES[name], tables, guard_stock)
-        return files, loaded_rows(rows, files).drop("row_no")
-
-    loaded = {}
-    for wave in load_waves(seen["tables"]) if chained else [seen["tables"]]:
-        for name, (files, rows) in in_parallel(warehouse.spark, judge, wave):
-            verdicts.append(files)
-            loaded[name] = rows
-            if chained:
-                tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
-
-    judged = offered.where(is_due).drop(*_VERDICT).join(union_all(verdicts), "file_id")
     append = {name: rows.drop("file_id") for name, rows in loaded.items()}
     append |= _records(judged, workbooks, loaded)
     replace = {}
@@ -174,6 +161,31 @@ def _with_logged_fates(
     return logged.withColumns({"attempts": attempts, "judged_now": is_due})
 
 
+def _judge(
+    warehouse: Warehouse, typed: Mapping[str, DataFrame], guard_stock: bool, chained: bool
+) -> tuple[list[DataFrame], dict[str, DataFrame]]:
+    """From each table's typed rows: the verdicts on its files, and the rows that load."""
+    tables = {
+        name: warehouse[name] if name in warehouse else empty_rows(warehouse.spark, table.struct)
+        for name, table in RETAIL_TABLES.items()
+        if any(name in (target, *RETAIL_TABLES[target].parents) for target in typed)
+    }
+
+    def judge(name: str) -> tuple[DataFrame, DataFrame]:
+        rows = materialize(typed[name])
+        files = judge_files(rows, RETAIL_TABLES[name], tables, guard_stock)
+        return files, loaded_rows(rows, files).drop("row_no")
+
+    verdicts, loaded = [], {}
+    for wave in load_waves(list(typed)) if chained else [typed]:
+        for name, (files, rows) in in_parallel(warehouse.spark, judge, wave):
+            verdicts.append(files)
+            loaded[name] = rows
+            if chained:
+                tables[name] = tables[name].unionByName(rows, allowMissingColumns=True)
+    return verdicts, loaded
+
+
 def _records(
     judged: DataFrame, workbooks: DataFrame, loaded: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
