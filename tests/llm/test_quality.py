@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import random_words, untidy
 from tests.support.frames import assert_rows, frame
-from tillbook.llm.quality import classify_quality
+from tillbook.llm.quality import classify_quality, site_of
 from tillbook.llm.queries import DOCUMENT_SITE, read_corpus
 
 SITED = "doc_id long, text string, host string, path string"
@@ -23,6 +23,12 @@ def test_held_out_labels_are_predicted(spark, sample_data):
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
+def test_a_url_gives_its_host_and_first_folder(spark):
+    urls = ["https://Blog.example.org/en/2024/a.html?x=/y/", "http://example.org/a.html", None]
+    sites = frame(spark, "url string", zip(urls)).select(site_of(F.col("url")))
+    assert_rows(sites, [("blog.example.org", "/en/"), ("example.org", ""), ("", "")])
+
+
 def priors_by_site(spark, sites: dict[tuple, tuple[int, int]]) -> dict:
     """The verdict on one unlabelled document of each site, which has so many good and bad ones.
 

@@ -28,6 +28,18 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def host_and_path(url: Column) -> tuple[Column, Column]:
+    """What follows the first "://" up to / ? or #, with A-Z lower-cased, and then up to ? or #.
+
+    Both are empty for a null URL or one without "://".
+    """
+    host, path = (
+        F.regexp_extract(F.coalesce(url, F.lit("")), r"://([^/?#]*)([^?#]*)", group)
+        for group in (1, 2)
+    )
+    return ascii_lower(host), path
+
+
 def words_of(text: Column, word: str = WORD) -> Column:
     """The words of a text in order; none for null."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(word), 0)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import pack_lists, text_batches
-from tillbook.llm.frames import one_row_per_id, workspace
+from tillbook.llm.frames import host_and_path, one_row_per_id, workspace
 from tillbook.llm.text_features import FEATURES, text_features
 from tillbook.sources.scratch import materialize_measured
 
@@ -29,6 +29,12 @@ _LEAST_SPREAD = 0.01
 _NEWTON_STEPS = 50
 
 
+def site_of(url: Column) -> list[Column]:
+    """The levels of site for documents that have a URL: its host, and its path's first folder."""
+    host, path = host_and_path(url)
+    return [host, F.regexp_extract(path, r"\A/[^/]*/", 0)]
+
+
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -38,7 +44,9 @@ def classify_quality(
 ) -> DataFrame:
     """Per document: doc_id, text_score, site_priors, quality and keep.
 
-    `site` names the levels of a document's origin, widest first; null is a value like any other.
+    `site` has the levels of a document's origin, widest first, such as `site_of` gives. Null is a
+    value like any other.
+
     `labels` has doc_id and quality (0 or 1). The text classifier is fitted on at most
     `max_training_rows` labelled documents, chosen by hash. The sites' statistics cover all
     documents: each counts with its label, or else with its text's score.

@@ -9,14 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.bloom_cascade import MAX_BYTES, BloomCascade
-from tillbook.llm.frames import ascii_lower, bound
+from tillbook.llm.frames import ascii_lower, bound, host_and_path
 from tillbook.sources.scratch import materialize, scratch_scope
 
 ALLOW = "allow"
 BLOCK = "block"
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-
 
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_bytes: int = MAX_BYTES
@@ -38,9 +36,8 @@ def judge_urls(
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    pages = pages.withColumns({"host": ascii_lower(host), "path": path})
+    host, path = host_and_path(F.col("url"))
+    pages = pages.withColumns({"host": host, "path": path})
 
     with scratch_scope(pages.sparkSession):
         rules = _usable(rules)
