@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize_counted
 
-MAX_BYTES = 2**26
+# Enough for several million listed keys.
+MAX_BYTES = 2**24
 
 
 @dataclass(frozen=True)

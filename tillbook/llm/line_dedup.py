@@ -33,9 +33,13 @@ from tillbook.llm.prefix_filter import (
     summarize_sets,
     token_frequencies,
 )
-from tillbook.llm.tiles import BLOCK_ROWS, map_tiles, tiled
+from tillbook.llm.tiles import map_tiles, tiled
 from tillbook.sources.scratch import materialize
 
+# Postings are small and the filters skip most of their pairs, so blocks can be large. That keeps
+# the copies few when a word is in the prefix of very many lines.
+BLOCK_ROWS = 8192
+
 _LINE = ["doc_id", "line"]
 _EARLIER = ["earlier_doc", "earlier_line"]
 _PAIR_SCHEMA = "doc_id long, line long, earlier_doc long, earlier_line long"

@@ -5,6 +5,8 @@ the first few of each, their prefixes (Xiao et al., "Efficient similarity joins
 detection", 2008). A posting is one prefix token of one set. Postings of a token are a candidate
 pair only if the sets' sizes, the token's positions and the sets' parity bitmaps (Sandes et al.,
 "Bitmap filter", 2020) all leave room for enough overlap.
+
+The filters know a token by a 64-bit hash, and a set by a 128-bit digest of these.
 """
 
 from collections.abc import Callable, Iterable, Iterator
