@@ -55,9 +55,7 @@ def near_duplicate_classes(
         join = _GroupedJoin(docs, width, threshold, block_rows, counters)
         first = connected_components(join.verified(join.likely_pairs()).drop("jaccard"))
         members = materialize(_labelled(join.members, "variant", first, "label"))
-        postings = _labelled(join.postings, "leader", first, "leading_label")
-        candidates = join.pairs_across(members, postings, F.col("label") != F.col("leading_label"))
-        links = _labelled(join.verified(candidates), "one", first, "one_label")
+        links = _labelled(join.verified(join.pairs_across(members)), "one", first, "one_label")
         links = _labelled(links, "other", first, "other_label")
         second = connected_components(links.select("one_label", "other_label"))
         classes = _labelled(join.documents(), "variant", first, "label")
@@ -80,7 +78,7 @@ def similar_pairs(
     with workspace(docs.sparkSession) as keep:
         join = _GroupedJoin(docs, width, threshold, block_rows, counters)
         members = join.members.withColumn("label", F.col("variant"))
-        links = join.verified(join.pairs_across(members, join.postings, F.lit(True)))
+        links = join.verified(join.pairs_across(members))
         copies = join.documents().where("variant != doc_id")
         return keep(links.union(copies.select("variant", "doc_id", F.lit(1.0))))
 
@@ -88,8 +86,8 @@ def similar_pairs(
 class _GroupedJoin:
     """The stored steps that both joins start from. A group is named by its lowest doc_id, `head`.
 
-    `postings` has those of the tokens that two variants have in their prefix, and `members` the
-    variants of the groups that made such a posting. No other variant can have a link.
+    `members` has the variants, with their head, of the groups that have a posting with a possible
+    partner. No other variant can have a link.
     """
 
     def __init__(
@@ -113,8 +111,8 @@ class _GroupedJoin:
             (F.min("digest") != F.max("digest")).alias("several"),
         )
         groups = materialize(groups)
-        self.postings = materialize(_shared_postings(groups))
-        posting = groups.select(*group, "head").join(self.postings, "head", "semi")
+        self._postings = materialize(_shared_postings(groups))
+        posting = groups.select(*group, "head").join(self._postings, "head", "semi")
         self.members = materialize(self._variants.join(posting, group).select("variant", "head"))
         suspects = texts.toDF("variant", "text").join(self.members, "variant", "semi")
         self._texts = materialize(suspects.withColumn("text", ascii_lower(F.col("text"))))
@@ -126,18 +124,24 @@ class _GroupedJoin:
         return joined.select("doc_id", F.col("size").alias("n_shingles"), variant.alias("variant"))
 
     def likely_pairs(self) -> DataFrame:
-        """Each member with its head, and each head with the leader of most of its tokens."""
+        """Each member with its head, and each head with the leader of most of its tokens.
+
+        The partner that many share comes second. Its text is then joined to rows that carry a text
+        already, so Spark sees their true size when it splits that hot key.
+        """
         left = F.least(F.col("size") - F.col("position"), F.col("leader_size"))
         possible = enough_overlap(left, F.col("size") + F.col("leader_size"), self._threshold)
-        following = self.postings.where(possible & (F.col("head") != F.col("leader")))
+        following = self._postings.where(possible & (F.col("head") != F.col("leader")))
         pairs = following.groupBy("head").agg(F.mode("leader", True)).union(self.members)
-        return _ordered(pairs).where("one != other").distinct()
+        ends = ("one", "other")
+        mutual = pairs.toDF(*ends).where("one != other").groupBy(F.least(*ends), F.greatest(*ends))
+        return mutual.agg(F.min("one").alias("one"), F.max("other").alias("other")).select(*ends)
 
-    def pairs_across(self, members: DataFrame, postings: DataFrame, asks: Column) -> DataFrame:
+    def pairs_across(self, members: DataFrame) -> DataFrame:
         """The pairs of members with different `label` that pass the filters.
 
-        The members of a group with one label go through the filters as one unit. Of any two units
-        with a common token and different labels, `asks` must hold for at least one.
+        The members of a group with one label go through the filters as one unit. The units with
+        a token's commonest label only answer, so a large class is never compared with itself.
         """
         blocks = F.ceil(F.count("*") / self._block_rows).alias("blocks")
         alone = (F.count("*") == 1).alias("alone")
@@ -147,10 +151,8 @@ class _GroupedJoin:
         bitmap = F.when(F.col("alone"), F.col("bitmap")).otherwise(F.lit(b""))
         units = materialize(units.withColumn("bitmap", bitmap))
 
-        roles = [asks.alias("asks"), F.lit(True).alias("answers")]
-        posted = postings.join(units.select("head", "label", "unit"), "head")
-        posted = posted.select("token", "unit", "size", "position", *roles)
-        tiles = tiled(materialize(posted), "token", ["unit"], self._block_rows)
+        posted = self._postings.join(units.select("head", "label", "unit"), "head")
+        tiles = tiled(materialize(_contested(posted)), "token", ["unit"], self._block_rows)
         pairs = self._filtered(tiles.join(units.drop("head", "alone"), "unit"))
 
         block = F.pmod(F.xxhash64("variant"), "blocks") + 1
@@ -159,7 +161,8 @@ class _GroupedJoin:
             each_block = F.explode(F.sequence(F.lit(1).cast("long"), f"{side}_blocks"))
             key = [f"{side}_unit", "block"]
             pairs = pairs.withColumn("block", each_block).join(placed.toDF(*key, side), key)
-        return _ordered(pairs.select("one", "other"))
+        ends = ("one", "other")
+        return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of variants whose shingles reach the threshold: one, other and jaccard."""
@@ -237,9 +240,13 @@ def _shared_postings(groups: DataFrame) -> DataFrame:
     return postings.drop("several").join(leaders, "token")
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    ends = ("one", "other")
-    return pairs.toDF(*ends).select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of the tokens with several labels. All answer, and all but the commonest ask."""
+    labels = postings.groupBy("token", "label").count().groupBy("token")
+    tokens = labels.agg(F.max_by("label", "count").alias("commonest"), F.count("*").alias("labels"))
+    contested = postings.join(reshuffled(tokens.where("labels > 1")), "token")
+    roles = [(F.col("label") != F.col("commonest")).alias("asks"), F.lit(True).alias("answers")]
+    return contested.select("token", "unit", "size", "position", *roles)
 
 
 def _labelled(rows: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
