@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialize_counted, scratch_path, scratch_scope
+from tillbook.sources.scratch import materialize, scratch_path, scratch_scope
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -73,9 +73,10 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     """
     rows = rows.where(F.isnotnull(key))
     counts = rows.groupBy(key).agg(F.count("*").alias("rows"))
-    repeated, found = materialize_counted(counts.where(F.col("rows") > 1).select(key))
-    if not found:
+    repeated = counts.where(F.col("rows") > 1).select(key)
+    if not repeated.count():
         return rows
+    repeated = materialize(repeated)
     packed = rows.select(key, F.struct("*").alias("row"))
     greatest = F.max_by("row", F.struct(F.col("row")[content], F.to_json("row")))
     chosen = packed.join(repeated, key, "semi").groupBy(key).agg(greatest)
