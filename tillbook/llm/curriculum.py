@@ -79,7 +79,8 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Ties go to the lower doc_id. All columns pass through.
     """
     packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    planned = packed.join(plan.select("doc_id", "positions"), "doc_id")
+    # The plan has a row for every document, so it is never broadcast.
+    planned = packed.join(plan.select("doc_id", "positions").hint("merge"), "doc_id")
     readings = planned.select("doc_id", "row", F.explode("positions").alias("position"))
     return readings.orderBy("position", "doc_id").select("row.*")
 
