@@ -115,8 +115,9 @@ def load_workbooks(
             files = files.join(offered.where(is_due), "file_id", "semi")
         return xlsx_reader.sheet_rows(files)
 
-    misdirected = judge_misdirected_files(sheets_of(~is_target))
-    misdirected = materialize(misdirected) if seen["misdirected"] else misdirected.limit(0)
+    misdirected = empty_rows(warehouse.spark, offered.select("file_id", *_VERDICT).schema)
+    if seen["misdirected"]:
+        misdirected = materialize(judge_misdirected_files(sheets_of(~is_target)))
     typed = {
         name: typed_rows(sheets_of(F.col("target_table") == name), RETAIL_TABLES[name], today)
         for name in seen["tables"]
