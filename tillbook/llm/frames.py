@@ -91,7 +91,9 @@ def with_findings(
     `columns` makes a struct of them from the text and the findings, which are null where a
     document has none. Other columns of `docs` pass through, whatever their names.
     """
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(findings, "doc_id", "left")
+    packed = docs.select("doc_id", F.struct("*").alias("row"))
+    # Findings grow with the corpus, and are lists whose size their files hide: never broadcast.
+    joined = packed.join(findings.hint("merge"), "doc_id", "left")
     both = joined.select("row", columns(F.col("row.text")).alias("new"))
     new = {name: F.col("new")[name].alias(name) for name in both.schema["new"].dataType.names}
     old = [new.pop(name.lower(), F.col("row")[name].alias(name)) for name in docs.columns]
