@@ -1,7 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
 import string
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,11 @@ from tillbook.sources.scratch import materialize, scratch_path, scratch_scope
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over outside the heap, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -113,10 +117,14 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    def configure(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    before = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
+    configure(_WORKSPACE_SETTINGS)
     try:
         with scratch_scope(spark):
             yield keep
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        configure(before)
