@@ -101,8 +101,10 @@ def token_frequencies(
     partial = docs.select("text").mapInArrow(count, schema).repartition("part")
     totals = partial.mapInArrow(lambda batches: as_rows(added(batches)), schema)
     table = added(totals.toArrow().to_batches()).ravel()
-    levels = 1024 * np.log2(1 + (table - table.min()))
-    return docs.sparkSession.sparkContext.broadcast(levels.astype(np.uint16))
+    table -= table.min()
+    np.log1p(table, out=table)
+    table *= 1024
+    return docs.sparkSession.sparkContext.broadcast(table.astype(np.uint16))
 
 
 def summarize_sets(
