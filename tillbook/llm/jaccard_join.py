@@ -13,6 +13,7 @@ and `counters` size the work and never change the result.
 """
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -20,21 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, mix, owners_of, ranges, split_words, text_batches
-from tillbook.llm.frames import ascii_lower, one_row_per_id, shingles_of, words_of, workspace
+from tillbook.llm.bloom_cascade import BloomFilter
+from tillbook.llm.frames import one_row_per_id, workspace
 from tillbook.llm.prefix_filter import (
     COUNTERS,
     by_tile_and_size,
     candidate_pairs,
     enough_overlap,
     exact_threshold,
-    jaccard_from,
     summarize_sets,
     token_frequencies,
 )
 from tillbook.llm.tiles import BLOCK_ROWS, map_tiles, tiled
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import reshuffled
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counted
+
+# The filter that picks the texts to verify is part of the query plan, so it stops at 256 KB.
+_MAX_FILTER_WORDS = 2**15
 
 
 def near_duplicate_classes(
@@ -97,8 +101,8 @@ class _GroupedJoin:
             raise ValueError("a shingle needs at least one word")
         self._width, self._block_rows = width, block_rows
         self._threshold = exact_threshold(threshold)
-        texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-        self._sets = materialize(self._summaries(texts, counters))
+        self._texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
+        self._sets = materialize(self._summaries(counters))
 
         group = ["prefix_digest", "size"]
         lowest = F.min("doc_id")
@@ -111,11 +115,9 @@ class _GroupedJoin:
             (F.min("digest") != F.max("digest")).alias("several"),
         )
         groups = materialize(groups)
-        self._postings = materialize(_shared_postings(groups))
+        self._postings = materialize(_shared_postings(groups, self._threshold))
         posting = groups.select(*group, "head").join(self._postings, "head", "semi")
         self.members = materialize(self._variants.join(posting, group).select("variant", "head"))
-        suspects = texts.toDF("variant", "text").join(self.members, "variant", "semi")
-        self._texts = materialize(suspects.withColumn("text", ascii_lower(F.col("text"))))
 
     def documents(self) -> DataFrame:
         """Every document's doc_id, n_shingles and variant. One without shingles is its own."""
@@ -165,15 +167,29 @@ class _GroupedJoin:
         return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends)
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of variants whose shingles reach the threshold: one, other and jaccard."""
-        for side in ("one", "other"):
-            pairs = pairs.join(self._texts.toDF(side, f"{side}_text"), side)
-        sets = [shingles_of(words_of(F.col(t)), self._width) for t in ("one_text", "other_text")]
-        jaccard = jaccard_from(self._threshold, *sets).alias("jaccard")
-        return materialize(pairs.select("one", "other", jaccard)).dropna()
+        """The pairs of variants whose shingles reach the threshold: one, other and jaccard.
 
-    def _summaries(self, texts: DataFrame, counters: int) -> DataFrame:
+        A Bloom filter of the pairs' ids keeps other texts out of the shuffle, fewer as it fills up.
+        """
         width, threshold = self._width, self._threshold
+        pairs, count = materialize_counted(pairs)
+        ids = pairs.select(F.explode(F.array("one", "other")).alias("key"))
+        wanted = BloomFilter.of(ids, seed=0, hashes=2, size=min(count // 2 + 1, _MAX_FILTER_WORDS))
+        texts = self._texts.where(wanted.may_contain(F.col("doc_id")))
+        for side in ("one", "other"):
+            pairs = pairs.join(texts.toDF(side, f"{side}_text"), side)
+
+        @F.arrow_udf("double")
+        def jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
+            both = zip(one.cast(pa.large_binary()), other.cast(pa.large_binary()))
+            found = [_jaccard_from(threshold, width, a.as_py(), b.as_py()) for a, b in both]
+            return pa.array(found, pa.float64())
+
+        measured = pairs.select("one", "other", jaccard("one_text", "other_text").alias("jaccard"))
+        return materialize(measured).dropna()
+
+    def _summaries(self, counters: int) -> DataFrame:
+        texts, width, threshold = self._texts, self._width, self._threshold
         frequencies = token_frequencies(texts, lambda some: _shingles(some, width)[0], counters)
 
         def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,22 +238,55 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(runs[ranges(firsts, counts)]), counts
 
 
-def _shared_postings(groups: DataFrame) -> DataFrame:
-    """The postings of the tokens that several variants post, each with the token's leader.
+def _jaccard_from(threshold: Fraction, width: int, *texts: bytes) -> float | None:
+    """The similarity of two texts' shingles, not of their hashes; None below the threshold."""
+    one, other = (
+        set(zip(*(words[step:] for step in range(min(width, len(words))))))
+        for words in (text.lower().split() for text in texts)
+    )
+    both, total = len(one & other), len(one) + len(other)
+    return both / (total - both) if enough_overlap(both, total, threshold) else None
+
+
+def _shared_postings(groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """The postings that may have a partner under their token, each with the token's leader.
 
     The leader is the group with the fewest rarer tokens. Edits make rare tokens, so among near
     copies it tends to be the text from which the others were made.
+
+    The larger the corpus, the more tokens are shared by chance. Most of those postings end here:
+    they would fail the length filter with every other set of their token, or the positional filter
+    even with its smallest.
     """
-    each_token = F.posexplode("prefix").alias("position", "token")
-    postings = groups.select("head", "size", "several", each_token)
+    size, each_token = F.col("size"), F.posexplode("prefix").alias("position", "token")
+    groups = groups.withColumn("size_bit", _size_bit(size, threshold))
+    postings = groups.select("head", "size", "size_bit", "several", each_token)
     rank = F.shiftleft(F.col("position").cast("long"), 32) + F.hash("head")
+    size_bits = F.bit_or("size_bit")
     tokens = postings.groupBy("token").agg(
-        ((F.count("*") > 1) | F.bool_or("several")).alias("shared"),
+        size_bits.alias("size_bits"),
+        ((F.count("*") > F.bit_count(size_bits)) | F.bool_or("several")).alias("bit_twice"),
         F.min_by("head", rank).alias("leader"),
         F.min_by("size", rank).alias("leader_size"),
+        F.min("size").alias("smallest"),
     )
-    leaders = materialize(tokens.where("shared").drop("shared"))
-    return postings.drop("several").join(leaders, "token")
+    present = F.col("size_bits")
+    adjacent = F.shiftleft(present, 1).bitwiseOR(F.shiftright(present, 1)).bitwiseAND(present)
+    tokens = tokens.withColumn("paired", F.when(F.col("bit_twice"), present).otherwise(adjacent))
+    leaders = materialize(tokens.where("paired != 0").drop("size_bits", "bit_twice"))
+
+    paired = F.col("size_bit").bitwiseAND(F.col("paired")) != 0
+    early = enough_overlap(size - F.col("position"), size + F.col("smallest"), threshold)
+    # Shared tokens grow with the corpus, so they are never broadcast.
+    kept = postings.join(leaders.hint("merge"), "token").where(paired & early)
+    return kept.select("token", "head", "size", "position", "leader", "leader_size")
+
+
+def _size_bit(size: Column, threshold: Fraction) -> Column:
+    """A bit for the size, such that sizes that pass the length filter lie one bit apart at most."""
+    step = 1.001 / threshold
+    level = F.least(F.floor(F.log(step, F.greatest(size, F.lit(1)))), F.lit(62))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), level.cast("int"))
 
 
 def _contested(postings: DataFrame) -> DataFrame:
