@@ -38,6 +38,13 @@ def test_pairs_exactly_at_the_threshold_meet_with_the_promised_recall(count, cos
     assert (probed == np.roll(near, 1, axis=0)[:, :, :1]).any(axis=(1, 2)).mean() < 0.5
 
 
+def test_tables_hashed_apart_give_the_cells_of_all_together():
+    vectors = np.random.default_rng(2).normal(size=(500, 24))
+    hashing = LatticeHash(scale=2.0, blocks=3, tables=5, seed=0)
+    apart = [hashing.cells(vectors, slice(first, first + 2)) for first in (0, 2, 4)]
+    assert (np.concatenate(apart, axis=1) == hashing.cells(vectors)).all()
+
+
 @pytest.mark.parametrize("block_rows", [512, 16])
 def test_clusters_around_the_threshold(spark, block_rows):
     rng = np.random.default_rng(block_rows)

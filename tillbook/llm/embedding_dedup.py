@@ -12,8 +12,13 @@ from tillbook.llm.frames import one_row_per_id, workspace
 from tillbook.llm.lattice_hash import LatticeHash
 from tillbook.llm.tiles import BLOCK_ROWS, index_pairs, map_tiles, tiled
 from tillbook.operators.components import connected_components
+from tillbook.operators.joins import reshuffled
+from tillbook.operators.rows import union_all
 from tillbook.sources.scratch import materialize, materialize_counted
 
+# The cells of all tables outweigh the vectors, and larger corpora need more tables.
+_TABLES_AT_ONCE = 2
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -26,7 +31,8 @@ def near_duplicate_vectors(
 
     No pair below the threshold is linked. One exactly at it is found with probability `recall`,
     closer ones more surely, and exact copies always. Copies are hashed once, and a crowded cell is
-    split into tiles that return counts and a spanning forest, not pairs.
+    split into tiles that return counts and a spanning forest, not pairs. The hash tables are
+    searched a few at a time, so the disk needed does not grow with their number.
 
     Returns per vector: vec_id, n_links (direct), component_id (the lowest vec_id that links reach)
     and kept (whether that is its own). A vector links with nothing if its label is null, or if it
@@ -43,7 +49,10 @@ def near_duplicate_vectors(
         distinct, count = materialize_counted(distinct.toDF(*same, "node", "copies"))
 
         hashing = LatticeHash.tuned(count, threshold, recall, seed)
-        found = materialize(_links(distinct, hashing, threshold, block_rows))
+        found = union_all(
+            _links(distinct, hashing, slice(first, first + _TABLES_AT_ONCE), threshold, block_rows)
+            for first in range(0, hashing.tables, _TABLES_AT_ONCE)
+        )
         components = connected_components(found.select("node", "linked_to"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
         nodes = distinct.select("node", "copies").join(degrees, "node", "left")
@@ -68,32 +77,53 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _links(
-    distinct: DataFrame, hashing: LatticeHash, threshold: float, block_rows: int
+    distinct: DataFrame, hashing: LatticeHash, tables: slice, threshold: float, block_rows: int
 ) -> DataFrame:
     """Rows of a `node`, some of its `links`, and a node that it is `linked_to` through them."""
 
+    def verify(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        return [_link_in_tiles(batch, hashing, threshold)]
+
+    with workspace(distinct.sparkSession) as keep:
+        tiles = tiled(_meetings(distinct, hashing, tables), "cell", ["node"], block_rows)
+        tiles = tiles.join(distinct.drop("label").hint("merge"), "node")
+        return keep(map_tiles(tiles, verify, "node long, links long, linked_to long"))
+
+
+def _meetings(distinct: DataFrame, hashing: LatticeHash, tables: slice) -> DataFrame:
+    """The visits that need their vector: a node `asks` a cell in which a higher one `answers`."""
+
+    def beside(rows: DataFrame, others: DataFrame, extreme: Column) -> DataFrame:
+        per_cell = others.groupBy("cell").agg(extreme.alias("other"))
+        return rows.join(reshuffled(per_cell).hint("merge"), "cell")
+
+    with workspace(distinct.sparkSession) as keep:
+        visits = _visits(distinct, hashing, tables)
+        homes = visits.where("at_home")
+        visitors = materialize(beside(visits, homes, F.max("node")).where("node < other"))
+        hosts = beside(homes, visitors, F.min("node")).where("node > other")
+        asks = F.col("node") < F.col("other")
+        roles = [asks.alias("asks"), (~asks).alias("answers")]
+        return keep(visitors.union(hosts).select("node", "cell", "table", *roles))
+
+
+def _visits(distinct: DataFrame, hashing: LatticeHash, tables: slice) -> DataFrame:
+    """Each `cell` that a `node` probes in each `table`, and whether it is `at_home` there."""
+
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            cells = hashing.cells(_matrix(batch["embedding"]))
+            cells = hashing.cells(_matrix(batch["embedding"]), tables)
             lists = pack_lists(cells.ravel(), np.arange(len(batch) + 1) * cells[0].size)
             yield batch.drop_columns("embedding").append_column("cells", lists)
 
     scope = F.xxhash64("label", F.size("embedding")).alias("scope")
     located = distinct.select("node", scope, "embedding")
     located = materialize(located.mapInArrow(locate, "node long, scope long, cells array<long>"))
-    visits = located.select("node", "scope", F.posexplode("cells").alias("at", "point")).select(
+    return located.select("node", "scope", F.posexplode("cells").alias("at", "point")).select(
         "node",
         F.xxhash64("scope", "point").alias("cell"),
-        F.floor(F.col("at") / hashing.cells_per_table).alias("table"),
-        F.lit(True).alias("asks"),
-        (F.col("at") % hashing.cells_per_table == 0).alias("answers"),
-    )
-    # Vectors join only the visits that meet somebody.
-    tiles = tiled(visits, "cell", ["node"], block_rows).join(distinct.drop("label"), "node")
-    return map_tiles(
-        tiles,
-        lambda batch: [_link_in_tiles(batch, hashing, threshold)],
-        "node long, links long, linked_to long",
+        (tables.start + F.floor(F.col("at") / hashing.cells_per_table)).alias("table"),
+        (F.col("at") % hashing.cells_per_table == 0).alias("at_home"),
     )
 
 

@@ -73,19 +73,20 @@ class LatticeHash:
         tables = math.log(1 - recall, 1 - table._meeting_rate(threshold))
         return replace(table, tables=math.ceil(tables))
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
+    def cells(self, vectors: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
         """Keys by vector and table: the home cell, then the probed. Zero padding is ignored."""
         shape = (self.tables, self.blocks, 8)
-        axes = self._random(0).standard_normal((vectors.shape[1], math.prod(shape))) / self.scale
-        shifts = self._random(1).uniform(0, 2, shape)
+        axes = self._random(0).standard_normal((vectors.shape[1], *shape))[:, tables]
+        axes = axes.reshape(len(axes), -1) / self.scale
+        shifts = self._random(1).uniform(0, 2, shape)[tables]
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        parts = np.array_split(units, 1 + len(units) * self.tables // _ROWS_AT_ONCE)
-        points = ((part @ axes).reshape(-1, *shape) + shifts for part in parts)
-        return np.concatenate([self._keys(some) for some in points])
+        parts = np.array_split(units, 1 + len(units) * len(shifts) // _ROWS_AT_ONCE)
+        points = ((part @ axes).reshape(-1, *shifts.shape) + shifts for part in parts)
+        return np.concatenate([self._keys(some, tables) for some in points])
 
-    def _keys(self, points: np.ndarray) -> np.ndarray:
+    def _keys(self, points: np.ndarray, tables: slice = slice(None)) -> np.ndarray:
         """A key is linear in the lattice points, so a neighbour's is the home's plus a constant."""
-        factors = self._random(2).integers(-(2**63), 2**63, (*points.shape[1:3], 9))
+        factors = self._random(2).integers(-(2**63), 2**63, (self.tables, self.blocks, 9))[tables]
         factors, salts = factors[..., :8], factors[:, 0, 8]
         homes = nearest_points(points)
         keys = ((2 * homes).astype(np.int64) * factors).sum(axis=(2, 3)) + salts
