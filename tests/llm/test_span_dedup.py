@@ -1,4 +1,4 @@
-"""Span dedup gives what looking up every run of sentences among all earlier ones gives."""
+"""Span dedup gives what looking up every run of sentences or words among earlier ones gives."""
 
 import random
 import re
@@ -26,8 +26,14 @@ def remaining_words(rows, rule: SpanRule):
                 if size >= rule.long_words or (several and size >= rule.min_words):
                     covered |= set(range(first, stop)) if run in seen else set()
                     seen.add(run)
-        kept = (sentence for at, sentence in enumerate(sentences) if at not in covered)
-        yield doc_id, [word for sentence in kept for word in sentence]
+        found, width = words(text, False), rule.passage_words
+        gone = [at in covered for at, sentence in enumerate(sentences) for _ in sentence]
+        for first in range(len(found) - width + 1):
+            passage = tuple(found[first : first + width])
+            if passage in seen:
+                gone[first : first + width] = [True] * width
+            seen.add(passage)
+        yield doc_id, [word for word, is_gone in zip(found, gone) if not is_gone]
 
 
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 1000)])
@@ -54,6 +60,35 @@ def test_random_passages_at_random_places(spark, rule):
     assert sum(bool(cuts) for _, _, cuts, _ in result) > 60
 
 
+@pytest.mark.parametrize("lengths", [(15, 6, 16, 16), (20, 11, 20), (25, 26), (51,), (25, 25)])
+def test_a_passage_inside_sentences_goes_if_it_has_over_fifty_words(spark, lengths):
+    passage = ". ".join(
+        " ".join(f"é{part}x{at}" for at in range(length)) for part, length in enumerate(lengths)
+    )
+    rows = [(1, f"First comes {passage} and no more."), (2, f"Then it {passage} goes on.")]
+    expected = [rows[0], (2, "Then it goes on.") if sum(lengths) > 50 else rows[1]]
+    assert_rows(remove_repeated_spans(frame(spark, DOCS, rows)).select("doc_id", "text"), expected)
+
+
+@pytest.mark.parametrize(("width", "vocabulary"), [(51, 5000), (51, 3), (9, 4), (1, 5000)])
+def test_random_passages_regardless_of_sentences(spark, width, vocabulary):
+    rng, rule = random.Random(width), SpanRule(passage_words=width)
+    shared = [word + "." * (rng.random() < 0.05) for word in random_words(rng, 1500, vocabulary)]
+
+    def part():
+        at = rng.randrange(len(shared))
+        stutter = shared[at : at + rng.randrange(1, 5)] * rng.choice([0, 0, 0, 30, 60])
+        return shared[at : at + rng.randrange(120)] + stutter + random_words(rng, rng.randrange(4))
+
+    def text():
+        found = [word for _ in range(rng.randrange(4)) for word in part()]
+        return "".join(word + rng.choice([*" " * 30, "  ", "\n"]) for word in found).strip(" ")
+
+    rows = [(doc_id, text()) for doc_id in rng.sample(range(-1000, 1000), 120)]
+    result = sorted(listed(remove_repeated_spans(frame(spark, DOCS, rows), rule)))
+    assert [(row[0], words(row[1], False)) for row in result] == list(remaining_words(rows, rule))
+
+
 def test_odd_rows_by_hand(spark):
     passage = 'Één twee drie. "Vier vijf!" Zes 漢字?'
     long_text = "".join(f"Sentence number {number}. " for number in range(20_000))

@@ -132,5 +132,5 @@ def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of sentences that occurred before."""
+    """Each document without the runs of sentences, or of over 50 words, that occurred before."""
     return remove_repeated_spans(read_corpus(spark, data_dir).select("doc_id", "text"))

@@ -1,10 +1,11 @@
-"""Removing repeated passages, by hashing sliding runs of sentences across the whole corpus."""
+"""Removing repeated passages, by hashing sliding runs of sentences and words across a corpus."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tillbook.llm.arrays import (
     Words,
     mix,
     offsets_of,
+    owners_of,
     ranges,
     run_starts,
     split_words,
@@ -26,32 +28,36 @@ from tillbook.sources.scratch import materialize
 _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 _HASH = ["high", "low"]
+_RUNS = "doc_id long, start int, stop int, high long, low long"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of consecutive sentences are too long to repeat by chance.
+    """Which runs of consecutive sentences or words are too long to repeat by chance.
 
     A span has `sentences` sentences and at least `min_words` words, so "Yes. No. Why?" is none.
     From `long_words` words on, fewer sentences do, so that long sentences cannot hide a passage.
+    Any `passage_words` words in a row count as well, wherever their sentences start and end.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 25
+    passage_words: int = 51
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove every sentence that lies in a span which occurred before.
+    """Remove every word that lies in a span of sentences, or a passage, which occurred before.
 
     A sentence ends at a line break, or with a word that ends in . ! or ? and at most one closing
-    quote or bracket. Spans are equal if their sentences have the same words, judged by a 128-bit
-    hash. They count by doc_id, then from the top, so the first stays, also within a document.
-    A sentence goes with the white space after it, but two remaining lines are never joined.
+    quote or bracket. Spans are equal if their sentences have the same words, and passages if they
+    have the same words, judged by a 128-bit hash. They count by doc_id, then from the top, so the
+    first stays, also within a document. A word goes with the white space after it, but a cut that
+    starts inside a line spares the line break with which it ends.
 
     Returns `docs` with the remaining `text`, `removed` (the start and stop of each cut, in UTF-8
     bytes of the original) and `n_removed_chars`; input columns of these names are replaced, and all
@@ -60,22 +66,63 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     rows give no rows.
     """
     docs = one_row_per_id(docs)
-
-    def hash_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spans(batch, rule) for batch in text_batches(batches))
-
     with workspace(docs.sparkSession) as keep:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        schema = "doc_id long, start int, stop int, high long, low long"
-        spans = materialize(texts.mapInArrow(hash_spans, schema))
-        # An aggregate and a join, unlike a window, spread a span that many documents share.
-        place = F.struct("doc_id", "start")
-        counted = spans.groupBy(_HASH).agg(F.min(place).alias("first"), F.count("*").alias("times"))
-        repeated = materialize(counted.where("times > 1").drop("times"))
-        cuts = keep(_merged(spans.join(repeated, _HASH).where(place != F.col("first"))))
+        cuts = keep(_merged(_repeated_spans(texts, rule).union(_repeated_passages(texts, rule))))
     return with_findings(docs, cuts, lambda text: _rewritten(text, F.col("cuts")))
 
 
+def _repeated_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    with workspace(texts.sparkSession) as keep:
+        return keep(_later_copies(_hashed(texts, _spans, rule)))
+
+
+def _repeated_passages(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Cuts that cover exactly the runs of `passage_words` words which occurred before.
+
+    A row per passage would be a row per word, so neighbouring passages travel as one stretch.
+    A stretch that occurred before goes whole. Equal passages have the same seed, so of the other
+    stretches only those that share their seed need to be compared passage by passage.
+    """
+    with workspace(texts.sparkSession) as keep:
+        stretches = _hashed(texts, _stretches, rule, f"{_RUNS}, seed long")
+        copies = materialize(_later_copies(stretches))
+        differ = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
+        seeds = stretches.groupBy("seed").agg(differ.alias("shared"))
+        shared = materialize(seeds.where("shared").select("seed"))
+        unsettled = (
+            stretches.join(shared.hint("merge"), "seed", "semi")
+            .join(copies.hint("merge"), ["doc_id", "start"], "anti")
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("start", "stop")).alias("stretches"))
+        )
+        wanted = texts.join(materialize(unsettled).hint("merge"), "doc_id")
+        return keep(copies.union(_later_copies(_hashed(wanted, _passages, rule))))
+
+
+def _hashed(
+    texts: DataFrame,
+    runs_of: Callable[[pa.RecordBatch, SpanRule], pa.RecordBatch],
+    rule: SpanRule,
+    schema: str = _RUNS,
+) -> DataFrame:
+    def hash_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (runs_of(batch, rule) for batch in text_batches(batches))
+
+    return materialize(texts.mapInArrow(hash_runs, schema))
+
+
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """The doc_id, start and stop of each run whose hash occurred before."""
+    # An aggregate and a join, unlike a window, spread a run that many documents share.
+    place = F.struct("doc_id", "start")
+    counted = runs.groupBy(_HASH).agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    # The repeats grow with the corpus: never broadcast.
+    repeated = materialize(counted.where("times > 1").drop("times")).hint("merge")
+    later = runs.join(repeated, _HASH).where(place != F.col("first"))
+    return later.select("doc_id", "start", "stop")
+
+
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     words = split_words(batch["text"])
     sentences = _sentence_offsets(words)
@@ -85,18 +132,82 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     halves = {}
     for seed, name in enumerate(_HASH):
         hashes = _sequence_hashes(words.hashes + np.uint64(seed), np.diff(sentences))
-        spanned = _sequence_hashes(hashes[ranges(first, stop - first)], stop - first)
-        halves[name] = spanned.view(np.int64)
+        halves[name] = _sequence_hashes(hashes[ranges(first, stop - first)], stop - first)
+    return _located(batch, words, sentences[first], sentences[stop], halves)
+
+
+def _stretches(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+    """The runs of neighbouring passages that have their seed in the same place.
+
+    A passage's seed is the least hash among its runs of a third of its words, the last if they tie.
+    It depends on those words alone, so no stretch holds the same passage twice.
+    """
+    words, width = split_words(batch["text"]), rule.passage_words
+    seed_words = max(1, width // 3)
+    counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
+    passages = ranges(words.offsets[:-1], counts)
+
+    candidates = _sliding(words.hashes, seed_words, _chained)
+    seeds = _sliding(candidates, width - seed_words + 1, np.minimum)[passages]
+    ends_in_seed = candidates[passages + width - seed_words] == seeds
+    opens = np.flatnonzero(run_starts(seeds) | ends_in_seed | run_starts(owners_of(counts)))
+    offsets = np.append(opens, len(passages))
+
+    hashes = {name: sums(half[passages], offsets) for name, half in _passage_hashes(words, width)}
+    first, stop = passages[opens], passages[offsets[1:] - 1] + width
+    return _located(batch, words, first, stop, hashes | {"seed": seeds[opens]})
+
+
+def _passages(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+    """Every passage in the `stretches` of each text."""
+    words, width = split_words(batch["text"]), rule.passage_words
+    counts = pc.list_value_length(batch["stretches"]).to_numpy()
+    stretches, origin = batch["stretches"].flatten(), words.text_offsets[owners_of(counts)]
+    first, stop = (
+        np.searchsorted(words.starts, origin + stretches.field(name).to_numpy())
+        for name in ("start", "stop")
+    )
+    passages = ranges(first, stop - first - width + 1)
+    hashes = {name: half[passages] for name, half in _passage_hashes(words, width)}
+    return _located(batch, words, passages, passages + width, hashes)
+
+
+def _passage_hashes(words: Words, width: int) -> Iterator[tuple[str, np.ndarray]]:
+    for salt, name in enumerate(_HASH, 1):
+        yield name, _sliding(mix(words.hashes + np.uint64(salt)), width, _chained)
+
+
+def _sliding(
+    values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> np.ndarray:
+    """One value for every run of `width` values, combined from two shorter runs that cover it."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left * GOLDEN + right)
+
 
-    text = texts[first]
-    begins = np.append(words.starts, len(words.data))[sentences]
+def _located(
+    batch: pa.RecordBatch,
+    words: Words,
+    first: np.ndarray,
+    stop: np.ndarray,
+    hashes: dict[str, np.ndarray],
+) -> pa.RecordBatch:
+    """The runs of words from `first` to `stop` as bytes of their documents, with their hashes."""
+    text = np.searchsorted(words.offsets, first, "right") - 1
+    begins = np.append(words.starts, len(words.data))
     origin, end = words.text_offsets[text], words.text_offsets[text + 1] - 1
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"].to_numpy()[text],
             "start": (begins[first] - origin).astype(np.int32),
             "stop": (np.minimum(begins[stop], end) - origin).astype(np.int32),
-            **halves,
+            **{name: values.view(np.int64) for name, values in hashes.items()},
         }
     )
 
