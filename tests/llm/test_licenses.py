@@ -74,6 +74,31 @@ def test_odd_rows_by_hand(spark):
     )
 
 
+def test_whole_licenses_and_their_bodies_are_told_apart(spark):
+    def whole(key: str) -> str:
+        return max((text for name, text in TEMPLATES if name == key), key=len)
+
+    two, three, mit, apache = "BSD-2-Clause", "BSD-3-Clause", "MIT", "Apache-2.0"
+    # The holder's name and the altered texts are made up for the test.
+    bulleted = re.sub(r"\d\.", "*", whole(three)).replace("the copyright holder", "Example Ltd")
+    reworded = re.sub(r"COPYRIGHT HOLDER.*\sCONTRIBUTORS|its contributors", "others", whole(three))
+    cases = [
+        *((whole(name), {name}) for name in (two, three, mit, apache, "ISC", "Unlicense")),
+        (whole(mit).partition("conditions:")[2], {mit}),
+        (whole(apache).partition("with the License.")[2], {apache}),
+        (f"All rights reserved. {bulleted}", {three, "LicenseRef-All-Rights-Reserved"}),
+        (bulleted.partition("THIS SOFTWARE")[0], {three}),
+        (reworded, {three}),
+        (f"{whole(mit)} {whole(three)}", {mit, three}),
+    ]
+    docs = frame(spark, DOCS, [(number, text) for number, (text, _) in enumerate(cases)])
+    best = scan_licenses(docs, common_templates(spark)).where("best").collect()
+    found = [{row.license: row[3:5] for row in best if row.doc_id == n} for n in range(len(cases))]
+    assert [set(matches) for matches in found] == [names for _, names in cases]
+    middle, end = (len(triples(text)) + 2 for text in (whole(mit), cases[-1][0]))
+    assert found[-1] == {mit: (1, middle), three: (middle + 1, end)}
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 9, 33, 4000])
 def test_the_bands_keep_the_miss_rate_for_the_least_similar_window(size):
     plan = plan_windows(1 << (size - 1).bit_length(), [size], Fraction(4, 5), 2, 1e-4)

@@ -62,11 +62,14 @@ def scan_licenses(
     every executor gets them. Only letters and digits count, in any case.
 
     Returns one row per document and license: doc_id, license, containment, first_word and last_word
-    (counted from 1) of its best match, the earliest if they tie, and `best`, which is false if
-    another license fits overlapping words better, as versions of one license do. Null and empty
-    texts match nothing, and neither do templates without a name or with less than a shingle of
-    words. Texts may have any length. Rows without a doc_id are left out, rows that share one count
-    once (the greatest text), other columns are ignored, and no rows give no rows.
+    (counted from 1) of its most complete match (the better fit, then the earliest, if they tie),
+    and `best`. That is false if, for each of its templates, another license fits most of the same
+    words better, as versions of one license do. The fit is the number of a template's shingles that
+    were found, less those that were not.
+
+    Null and empty texts match nothing, and neither do templates without a name or with less than a
+    shingle of words. Texts may have any length. Rows without a doc_id are left out, rows that share
+    one count once (the greatest text), other columns are ignored, and no rows give no rows.
     """
     if not 0 < miss_rate < 1 or min(shingle_words, band_rows) < 1:
         raise ValueError("miss_rate must lie between 0 and 1, and sizes must be positive")
@@ -88,7 +91,7 @@ def scan_licenses(
     contained = shared * share.denominator >= F.size("wanted").cast("long") * share.numerator
     retrieved = banded.join(F.broadcast(index), "band")
     matches = retrieved.where(contained).select("doc_id", "license", "start", "window", "wanted")
-    return _best_matches(matches.distinct(), shared / F.size("wanted"), shingle_words)
+    return _best_matches(matches.distinct(), shared, shingle_words)
 
 
 def _words() -> Column:
@@ -162,27 +165,51 @@ def _each_band(shingles: str, band_rows: int) -> Column:
     return F.explode(bound(hashes, keys)).alias("band")
 
 
-def _best_matches(matches: DataFrame, containment: Column, shingle_words: int) -> DataFrame:
-    def outermost(window: Column) -> Column:
-        return F.array_position(window, F.get(F.array_intersect(window, "wanted"), 0))
-
-    first = F.col("start") + outermost(F.col("window"))
-    last = F.col("start") + F.size("window") - outermost(F.reverse("window")) + shingle_words
+def _best_matches(matches: DataFrame, shared: Column, shingle_words: int) -> DataFrame:
+    def complete_at(window: Column) -> Column:
+        def run_end(newest: Column) -> Column:
+            beyond = F.transform(
+                window, lambda shingle, at: (at >= newest) & ~F.array_contains("wanted", shingle)
+            )
+            return F.array_position(F.array_append(beyond, True), True) - 1
+
+        newest = F.element_at(F.array_intersect(window, "wanted"), -1)
+        return bound(F.array_position(window, newest), run_end)
+
+    def place(shingle: Column, at: Column) -> Column:
+        word = F.col("start") + at + 1
+        inside = word.between(F.col("first"), last)
+        return F.when(inside & F.array_contains("wanted", shingle), word)
+
+    # At either end, a match stops with the last run of template shingles that brings a new one,
+    # so that phrases which recur in a neighbouring license do not stretch it.
+    ended = matches.withColumn("end", complete_at(F.col("window")))
+    last = F.col("start") + F.col("end")
+    backward = F.reverse(F.slice("window", 1, F.col("end")))
+    trimmed = ended.withColumn("first", last - complete_at(backward) + 1)
     match = F.struct(
         "license",
-        containment.alias("containment"),
-        first.alias("first_word"),
-        last.alias("last_word"),
+        (shared / F.size("wanted")).alias("containment"),
+        F.col("first").alias("first_word"),
+        (last + shingle_words - 1).alias("last_word"),
+        (2 * shared - F.size("wanted")).alias("fit"),
+        F.array_compact(F.transform("window", place)).alias("places"),
     )
-    ranking = F.struct(-F.col("match.containment"), "match.first_word", "match.last_word")
-    located = matches.select("doc_id", "license", match.alias("match"))
-    chosen = located.groupBy("doc_id", "license").agg(F.min_by("match", ranking).alias("match"))
+    ranking = F.struct(-F.col("match.containment"), "match.first_word", -F.col("match.last_word"))
+    located = trimmed.select("doc_id", "license", "wanted", match.alias("match"))
+    per_template = located.groupBy("doc_id", "license", "wanted")
+    chosen = per_template.agg(F.min_by("match", ranking).alias("match"))
     together = chosen.groupBy("doc_id").agg(F.collect_list("match").alias("rivals"))
 
     def beats_it(rival: Column) -> Column:
-        starts_before_end = rival["first_word"] <= F.col("last_word")
-        overlaps = starts_before_end & (rival["last_word"] >= F.col("first_word"))
-        return overlaps & (rival["containment"] > F.col("containment"))
+        overlaps = 2 * F.size(F.array_intersect(rival["places"], "places")) > F.size("places")
+        return (rival["license"] != F.col("license")) & (rival["fit"] > F.col("fit")) & overlaps
 
     each = together.select("*", F.inline("rivals"))
-    return each.withColumn("best", ~F.exists("rivals", beats_it)).drop("rivals")
+    judged = each.withColumn("best", ~F.exists("rivals", beats_it))
+    reported = F.struct("containment", "first_word", "last_word")
+    order = F.struct(-F.col("containment"), -F.col("fit"), reported)
+    per_license = judged.groupBy("doc_id", "license").agg(
+        F.min_by(reported, order).alias("match"), F.bool_or("best").alias("best")
+    )
+    return per_license.select("doc_id", "license", "match.*", "best")
