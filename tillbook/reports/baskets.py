@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import reshuffled
+from tillbook.operators.bounded import condensed, dealt_for_sums, join_parents, task_count
 from tillbook.session import task_rows
-from tillbook.sources.scratch import materialize, materialize_measured
+from tillbook.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Orders with more products than this are worth setting aside. Any value gives the same result.
 LARGE_ORDER = 32
@@ -15,12 +15,15 @@ LARGE_ORDER = 32
 BLOCK_PRODUCTS = 128
 
 _MARK_WORDS = 4
+# `spare` is the most orders that both products of a pair can have set aside.
+_PAIR = ("product_a", "product_b", "spare")
 
 
 def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Every pair in at least `min_orders` orders: product_a, product_b, orders_together, lift.
 
-    The result is exact for orders of any size. Three things bound the work on large ones:
+    The result is exact for orders of any size. A small order has few pairs for each of its lines,
+    and they are simply counted. Three things bound the work on large ones:
 
     - Each product sets aside its `min_orders` - 1 largest orders. A frequent pair cannot have all
       its orders among those, so it still meets in an order that one of the two kept. The orders
@@ -31,15 +34,17 @@ def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame
     """
     if min_orders < 1:
         raise ValueError("min_orders must be at least 1")
-    lines = items.where(F.col("quantity") > 0).select("order_id", "product_id").dropna()
-    lines = materialize(lines.distinct())
-    sizes, measured = materialize_measured(lines.groupBy("order_id").count(), orders=F.count("*"))
-    products = materialize(_frequent_products(lines, sizes, min_orders))
-    pairs = _meetings(lines, products, min_orders).groupBy("product_a", "product_b").count()
+    lines = materialize(_sized_lines(items))
+    sizes = lines.groupBy("size").agg(F.expr("count(*) DIV size").alias("orders"))
+    small_pairs = F.when(F.col("size") <= LARGE_ORDER, F.expr("orders * size * (size - 1) DIV 2"))
+    orders, small_pairs = sizes.agg(F.sum("orders"), F.sum(small_pairs)).first()
+    products = materialize(_frequent_products(lines, min_orders))
+    tasks = task_count(items.sparkSession, small_pairs or 0)
+    pairs = _candidates(lines, products, min_orders, tasks)
 
     products = products.drop("marks")
     together = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
-    lift = together.cast("double") * measured["orders"] / F.col("orders_a") / F.col("orders_b")
+    lift = together.cast("double") * orders / F.col("orders_a") / F.col("orders_b")
     return (
         pairs.join(products.toDF("product_a", "orders_a", "aside_a"), "product_a")
         .join(products.toDF("product_b", "orders_b", "aside_b"), "product_b")
@@ -48,11 +53,51 @@ def products_bought_together(items: DataFrame, min_orders: int = 5) -> DataFrame
     )
 
 
-def _frequent_products(lines: DataFrame, sizes: DataFrame, min_orders: int) -> DataFrame:
+def _sized_lines(items: DataFrame) -> DataFrame:
+    """Each order_id and product_id once, with the `size` of the order."""
+    lines = items.where(F.col("quantity") > 0).select("order_id", "product_id").dropna()
+    dealt = dealt_for_sums(lines.withColumn("copies", F.lit(1)), lines.columns, items)
+    size = F.count("*").over(Window.partitionBy("order_id"))
+    return dealt.select(lines.columns).distinct().withColumn("size", size)
+
+
+def _candidates(lines: DataFrame, products: DataFrame, min_orders: int, tasks: int) -> DataFrame:
+    """The pairs that may be frequent, with the `count` of their orders that not both set aside."""
+    is_large = F.col("size") > LARGE_ORDER
+    large = _meetings(lines.where(is_large), products, min_orders).groupBy(*_PAIR).count()
+    large, size = materialize_counted(large)
+    small = _all_pairs(lines.where(~is_large & (F.col("size") > 1)), products, tasks)
+    met = condensed(small.withColumn("count", F.lit(1)), _PAIR, _both_hot(products)).union(large)
+    dealt = met.repartition(tasks + size // task_rows(lines.sparkSession), *_PAIR)
+    counted = dealt.groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+    return counted.where(F.col("count") + F.col("spare") >= min_orders)
+
+
+def _all_pairs(lines: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """A row for each order and each pair of frequent products in it."""
+    members = join_parents(lines, products.select("product_id", _spare()), "product_id")
+    members = members.select("order_id", "product_id", "spare").repartition(tasks, "order_id")
+    one, other = (members.toDF("order_id", f"product_{end}", f"spare_{end}") for end in "ab")
+    met = one.join(other.hint("shuffle_hash"), "order_id").where("product_a < product_b")
+    return met.withColumn("spare", F.least("spare_a", "spare_b")).select(*_PAIR)
+
+
+def _both_hot(products: DataFrame) -> Column | None:
+    """Whether a pair may fill a task by itself, as both its products do; None if no pair can."""
+    hot = products.where(F.col("count") > task_rows(products.sparkSession))
+    ids = [product_id for (product_id,) in hot.select("product_id").collect()]
+    return F.col("product_a").isin(ids) & F.col("product_b").isin(ids) if len(ids) > 1 else None
+
+
+def _spare() -> Column:
+    return F.size("set_aside").alias("spare")
+
+
+def _frequent_products(lines: DataFrame, min_orders: int) -> DataFrame:
     """The products that could be in a frequent pair: product_id, count, marks and set_aside."""
-    largest_first = Window.partitionBy("product_id").orderBy(F.desc("count"), "order_id")
+    largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
     set_aside = (
-        lines.join(reshuffled(sizes.where(F.col("count") > LARGE_ORDER)), "order_id")
+        lines.where(F.col("size") > LARGE_ORDER)
         .withColumn("position", F.row_number().over(largest_first))
         .where(F.col("position") < min_orders)
         .groupBy("product_id")
@@ -79,10 +124,10 @@ def _most_in_common(one: Column, other: Column) -> Column:
 
 
 def _meetings(lines: DataFrame, products: DataFrame, min_orders: int) -> DataFrame:
-    """A row of product_a and product_b for each order in which a possibly frequent pair meets."""
+    """A row for each large order in which a possibly frequent pair meets."""
     spark, kept = lines.sparkSession, ~F.array_contains("set_aside", F.col("order_id"))
     members = lines.join(products, "product_id").withColumn("kept", kept)
-    members = materialize(members.select("order_id", "product_id", "kept", "marks"))
+    members = materialize(members.select("order_id", "product_id", "kept", "marks", _spare()))
     orders = members.groupBy("order_id").agg(
         F.ceil(F.count_if("kept") / BLOCK_PRODUCTS).alias("keeper_blocks"),
         F.ceil(F.count("*") / BLOCK_PRODUCTS).alias("other_blocks"),
@@ -99,12 +144,13 @@ def _meetings(lines: DataFrame, products: DataFrame, min_orders: int) -> DataFra
         each = F.explode(F.sequence(F.lit(1).cast("long"), f"{opposite}_blocks"))
         placed = rows.join(orders, "order_id").withColumn(f"{own}_block", block)
         copies = placed.withColumn(f"{opposite}_block", each)
-        details = copies.select(*tile, "product_id", "kept", "marks")
-        return details.toDF(*tile, own, f"{own}_kept", f"{own}_marks").repartition(tasks, *tile)
+        details = (F.col(name).alias(f"{own}_{name}") for name in ("kept", "marks", "spare"))
+        named = copies.select(*tile, F.col("product_id").alias(own), *details)
+        return named.repartition(tasks, *tile)
 
     once = ~F.col("other_kept") | (F.col("keeper") < F.col("other"))
     possible = _most_in_common(F.col("keeper_marks"), F.col("other_marks")) >= min_orders
     keepers = dealt(members.where("kept"), "keeper", "other")
     met = keepers.join(dealt(members, "other", "keeper").hint("merge"), tile).where(once & possible)
-    ends = ("keeper", "other")
-    return met.select(F.least(*ends).alias("product_a"), F.greatest(*ends).alias("product_b"))
+    ends, spare = ("keeper", "other"), F.least("keeper_spare", "other_spare")
+    return met.select(F.least(*ends), F.greatest(*ends), spare).toDF(*_PAIR)
