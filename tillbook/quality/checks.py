@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import TOTAL
+from tillbook.operators.bounded import join_parents
 from tillbook.operators.joins import reshuffled
 from tillbook.operators.rows import union_all
 from tillbook.quality.rules import any_of, missing_values, texts_too_long, values_out_of_range
@@ -108,7 +109,7 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
 def orphans(rows: DataFrame, field: Field, tables: Tables) -> DataFrame:
     """The rows whose foreign key `field` is neither null nor a key of its parent table."""
     parents = tables[field.parent].select(F.col(RETAIL_TABLES[field.parent].key).alias(field.name))
-    return rows.where(F.isnotnull(field.name)).join(parents, field.name, "anti")
+    return join_parents(rows, parents, field.name, "anti")
 
 
 def integrity_scorecard(tables: Tables) -> DataFrame:
