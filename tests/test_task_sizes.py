@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.frames import assert_matches_sql, configured, write_folder
-from tillbook.queries import quality
+from tillbook.queries import quality, stock
 from tillbook.session import TASK_ROWS_SETTING
 
 ITEMS = 12_000
@@ -53,3 +53,9 @@ def test_orphans_are_found_in_small_tasks(spark, busy_data):
     found = quality.check_foreign_keys(spark, busy_data)
     assert_matches_sql(found, busy_data, quality.CHECK_FOREIGN_KEYS_SQL)
     assert largest_task(found) <= TASK_ROWS
+
+
+def test_stock_is_balanced_in_small_tasks(spark, busy_data):
+    balances = stock.monthly_stock_balance(spark, busy_data)
+    assert_matches_sql(balances, busy_data, stock.MONTHLY_STOCK_BALANCE_SQL)
+    assert largest_task(balances) <= TASK_ROWS

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_revenue, or_zero, total
 from tillbook.operators.balance import guarded_balance
+from tillbook.operators.bounded import dealt_for_sums, join_parents
 from tillbook.operators.ordered import with_running
 from tillbook.quality.rules import bad_value
 from tillbook.schema import RETAIL_TABLES
@@ -131,11 +132,15 @@ def monthly_stock_balance(
         return rows.select("product_id", month_start, F.col("quantity").alias(direction))
 
     received = shipments.where(F.isnotnull("shipment_date")).distinct()
-    sold = items.where(F.col("quantity") > 0).join(orders, "order_id")
+    dates = orders.select("order_id", "order_date")
+    sold = join_parents(items.where(F.col("quantity") > 0), dates, "order_id")
+    moved = movements(received, "shipment_date", "units_in").unionByName(
+        movements(sold, "order_date", "units_out"), allowMissingColumns=True
+    )
+    keys = ["product_id", "month_start"]
     monthly = (
-        movements(received, "shipment_date", "units_in")
-        .unionByName(movements(sold, "order_date", "units_out"), allowMissingColumns=True)
-        .groupBy("product_id", "month_start")
+        dealt_for_sums(moved, keys, items.select(keys[0]).union(shipments.select(keys[0])))
+        .groupBy(keys)
         .agg(F.sum("units_in").alias("units_in"), F.sum("units_out").alias("units_out"))
         .fillna(0, ["units_in", "units_out"])
     )
