@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_matches_sql, configured, write_folder
-from tillbook.queries import quality, stock
-from tillbook.session import TASK_ROWS_SETTING
+from tests.support.frames import assert_matches_sql, assert_rows, configured, write_folder
+from tillbook.models import forecasts
+from tillbook.queries import estimates, quality, stock
+from tillbook.session import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 
 ITEMS = 12_000
 TASK_ROWS = 800
@@ -59,3 +60,17 @@ def test_stock_is_balanced_in_small_tasks(spark, busy_data):
     balances = stock.monthly_stock_balance(spark, busy_data)
     assert_matches_sql(balances, busy_data, stock.MONTHLY_STOCK_BALANCE_SQL)
     assert largest_task(balances) <= TASK_ROWS
+
+
+def test_demand_is_summed_in_small_tasks(spark, busy_data, monkeypatch):
+    with configured(spark, {TASK_ROWS_SETTING: DEFAULT_TASK_ROWS}):
+        expected = estimates.forecast_product_demand(spark, busy_data).collect()
+    sizes, materialize = [], forecasts.materialize
+
+    def recording(rows):
+        sizes.append(largest_task(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(forecasts, "materialize", recording)
+    assert_rows(estimates.forecast_product_demand(spark, busy_data), expected)
+    assert max(sizes) <= TASK_ROWS

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_revenue
+from tillbook.operators.bounded import dealt_for_sums, join_parents
 from tillbook.sources.scratch import materialize
 
 # After this many months a figure counts half, for the chain's curve and for the shares of it.
@@ -47,7 +48,8 @@ def forecast_product_demand(
 ) -> DataFrame:
     """Every product's forecast_units, in total over `months` from the month of `start` on."""
     sales = _sales_before(start, orders, items.where(F.col("quantity") > 0))
-    sales = sales.withColumn("amount", F.col("quantity"))
+    keys = ["product_id", "month"]
+    sales = dealt_for_sums(sales.select(*keys, F.col("quantity").alias("amount")), keys, items)
     shares, curve = _fit(sales, "product_id", months, PRODUCT_HALF_LIFE)
     units = F.greatest(F.col("share") * sum(curve), F.lit(0.0)).alias("forecast_units")
     return products.join(shares, "product_id", "left").select("product_id", units)
@@ -57,7 +59,7 @@ def _sales_before(start: date, orders: DataFrame, items: DataFrame) -> DataFrame
     """Items with their order's `month`, counted from the start: -1 is the last one known."""
     month = (F.year("order_date") - start.year) * 12 + F.month("order_date") - start.month
     past = orders.where(F.col("order_date") < start.replace(day=1)).withColumn("month", month)
-    return items.join(past, "order_id")
+    return join_parents(items, past, "order_id")
 
 
 def _fit(
