@@ -1,15 +1,22 @@
 """Reports on all order items take more tasks for more rows, whatever the session's partitions."""
 
 import random
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.frames import assert_matches_sql, assert_rows, configured, write_folder
+from tests.support.frames import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    executed_plan,
+    write_folder,
+)
 from tillbook.models import forecasts
-from tillbook.queries import estimates, quality, stock
+from tillbook.queries import estimates, quality, sales, stock
 from tillbook.session import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 
 ITEMS = 12_000
@@ -74,3 +81,12 @@ def test_demand_is_summed_in_small_tasks(spark, busy_data, monkeypatch):
     monkeypatch.setattr(forecasts, "materialize", recording)
     assert_rows(estimates.forecast_product_demand(spark, busy_data), expected)
     assert max(sizes) <= TASK_ROWS
+
+
+def test_store_rankings_are_joined_and_summed_in_small_tasks(spark, busy_data):
+    ranked = sales.top_products_per_store(spark, busy_data)
+    assert_matches_sql(ranked, busy_data, sales.TOP_PRODUCTS_PER_STORE_SQL)
+    plan = executed_plan(ranked)
+    for key in ("order_id", "product_id"):
+        tasks = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\)", plan)
+        assert max(map(int, tasks)) >= ITEMS / TASK_ROWS

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import MONTH_LABELS, in_month, month_label
 from tillbook.functions.money import TOTAL, line_revenue, or_zero, total
+from tillbook.operators.bounded import dealt_for_sums, join_parents
 from tillbook.operators.joins import id_range
 
 
@@ -128,10 +129,12 @@ def top_products_per_store(
     Spark cuts every task's rows down to the top of each store before it ranks them, so a store
     that sells the whole catalogue sends only a few rows per task to its window.
     """
+    keys = ["product_id", "store_id"]
+    placed = orders.select("order_id", "store_id").join(stores, "store_id", "semi")
+    sold = join_parents(items.where(F.isnotnull("quantity")), placed, "order_id")
     units = (
-        items.where(F.isnotnull("quantity"))
-        .join(orders.join(stores, "store_id", "semi"), "order_id")
-        .groupBy("store_id", "product_id")
+        dealt_for_sums(sold.select(*keys, "quantity"), keys, items)
+        .groupBy(keys)
         .agg(F.sum("quantity").alias("units_sold"))
     )
     best_first = Window.partitionBy("store_id").orderBy(F.desc("units_sold"), "product_id")
