@@ -95,7 +95,8 @@ def rows_after(rows: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     calls = applied.select("request_id", "request_type", *rows.columns)
     last = last_per_key(calls, [key], "request_id")
     written = last.where(~_is_delete()).select(rows.columns)
-    return rows.join(last, key, "anti").unionByName(written)
+    named = materialize(distinct_ids(calls, key))
+    return rows.join(named, key, "anti").unionByName(written)
 
 
 def _is_delete() -> Column:

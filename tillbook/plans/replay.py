@@ -7,6 +7,7 @@ store, supplier or employee can be deleted does not depend on other requests, so
 goes is found first, and the other requests are compared with these moments.
 """
 
+from collections import ChainMap
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate, pairwise
@@ -15,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.jobs import calls, customers, deletes, employees, orders, stock, updates, uploads
+from tillbook.operators.bounded import task_count
 from tillbook.operators.cascade import Cascade
 from tillbook.operators.joins import with_match
 from tillbook.operators.rows import union_all
 from tillbook.schema import RETAIL_TABLES
 from tillbook.session import in_parallel
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, materialize_counted
 from tillbook.sources.tables import REQUEST_ARGUMENTS, requests_of
 from tillbook.sources.warehouse import Warehouse
 
@@ -62,9 +64,10 @@ def replay_all(
     _reserve_customer_ids(warehouse, feed, workbooks)
     for period in _periods(arrivals, period_days):
         if "request_id" in period or LOG not in warehouse:
-            _replay_requests(warehouse, feed.where(period.get("request_id", F.lit(False))))
+            due = _dealt_out(feed.where(period.get("request_id", F.lit(False))), "request_id")
+            _replay_requests(warehouse, due)
         if "file_id" in period or uploads.LOG not in warehouse:
-            due = workbooks.where(period.get("file_id", F.lit(False)))
+            due = _dealt_out(workbooks.where(period.get("file_id", F.lit(False))), "file_id")
             options = {"today": today, "guard_stock": True, "chained": True, "final": False}
             uploads.load_workbooks(warehouse, due, **options)
     fates = [
@@ -99,6 +102,11 @@ def _periods(arrivals: Mapping[str, Mapping[int, int]], days: int) -> list[dict[
     return [periods[number] for number in sorted(periods) if periods[number]] or [{}]
 
 
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Store a period's rows for all cores. Ids rise with arrival, so they come from few files."""
+    return materialize(rows.repartition(task_count(rows.sparkSession, rows.count()), key))
+
+
 def _reserve_customer_ids(warehouse: Warehouse, feed: DataFrame, workbooks: DataFrame) -> None:
     """Keep the ids that one period generates clear of those that a later one brings."""
     named = feed.select("customer_id").union(uploads.named_keys(workbooks, "customers"))
@@ -126,7 +134,7 @@ def _replay_requests(warehouse: Warehouse, feed: DataFrame) -> None:
     changed["products"] = stock.with_stock(warehouse["products"], new_stock)
     for name, rows in lives.items():
         gone = rows.where(F.isnotnull("gone_at")).select(RETAIL_TABLES[name].key)
-        changed |= Cascade({name: warehouse[name], **changed}, name, gone).new_tables()
+        changed |= _after_deleting(ChainMap(changed, warehouse), name, gone)
 
     statuses = [*decided.values(), *_other_statuses(feed, lives, hired)]
     log = union_all(rows.select("request_id", "request_type", "status") for rows in statuses)
@@ -198,11 +206,22 @@ def _orders_after(warehouse: Warehouse, decisions: DataFrame) -> dict[str, DataF
     kind = F.col("request_type")
     applied = decisions.where((F.col("status") == "applied") & kind.isin(*calls.ORDER_CALLS))
     deleted = applied.where(kind == "delete_order").select("order_id").distinct()
-    tables = Cascade(warehouse, "store_orders", deleted).new_tables()
+    tables = _after_deleting(warehouse, "store_orders", deleted)
     tables["store_orders"] = calls.rows_after(warehouse["store_orders"], "order_id", applied)
     return tables
 
 
+def _after_deleting(
+    tables: Mapping[str, DataFrame], table: str, ids: DataFrame
+) -> dict[str, DataFrame]:
+    """The tables to write anew, which are none without ids.
+
+    The ids are stored first. Spark then knows how few they are, and shuffles no table for them.
+    """
+    ids, size = materialize_counted(ids)
+    return Cascade(tables, table, ids, reused=True).new_tables() if size else {}
+
+
 def _other_statuses(
     feed: DataFrame, lives: Mapping[str, DataFrame], hired: DataFrame
 ) -> list[DataFrame]:
